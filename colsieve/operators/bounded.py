@@ -1,0 +1,32 @@
+"""Moving small things, such as class lists and masks, between tables and Python values."""
+
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import batched
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
+    """Collect a result that has to be small, and refuse it if it is not."""
+    collected = rows.limit(limit + 1).collect()
+    if len(collected) > limit:
+        raise ValueError(f"found more than {limit} {what}")
+    return collected
+
+
+def in_batches(rows: DataFrame, size: int) -> Iterator[tuple[Row, ...]]:
+    """Go through a table of work items, holding one partition and one batch at a time."""
+    return batched(rows.toLocalIterator(), size)
+
+
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
+    """A DataFrame of a few rows. It lives in the plan, so the optimizer knows its size."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

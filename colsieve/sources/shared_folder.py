@@ -1,0 +1,79 @@
+"""The folder that all machines of the cluster share, and small files on any Hadoop file system."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by `spark.checkpoint.dir`; only a local session may go without one."""
+    folder = spark.conf.get(SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {SETTING} to a folder that all executors can reach")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="colsieve-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+def fresh_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    application = spark.sparkContext.applicationId
+    return f"{shared_folder(spark).rstrip('/')}/colsieve/{application}/{purpose}-{uuid.uuid4().hex}"
+
+
+def stage(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once, into the shared folder, and return them as read from there.
+
+    This cuts the lineage in a way that outlives any executor, and later passes read only the
+    columns that they need.
+    """
+    return write_and_read(rows, fresh_folder(rows.sparkSession, purpose))
+
+
+def write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    """Write the rows as a new Parquet table and return that table."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path with the scheme and authority under which Spark resolves it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, sorted; none if the folder does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small new file; an existing one is never replaced."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read a small file whole."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
