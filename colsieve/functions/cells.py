@@ -70,11 +70,12 @@ def scaled(number: Column, low: float, high: float) -> Column:
     return (number - low) / (high - low or 1.0)
 
 
-def content_digest(fields: Sequence[T.StructField]) -> Column:
-    """32 bytes that stand for a row's content in `fields`, with nulls equal to each other."""
-    parts = []
-    for position, field in enumerate(fields):
-        # Adding zero folds -0.0 into 0.0, which it equals although it is spelled differently.
-        is_float = isinstance(field.dataType, FLOAT_TYPES)
-        parts += [F.lit(str(position)), column(field.name) + 0 if is_float else as_category(field)]
-    return F.unhex(F.sha2(F.to_json(F.named_struct(*parts)), 256))
+def content_digest(columns: Sequence[str]) -> Column:
+    """A 128-bit hash of a row's content in these columns, with nulls equal to each other.
+
+    Among a trillion different rows, the chance that any two share a digest is about 1e-15.
+    """
+    # `xxhash64` skips nulls, so a flag per column keeps a value from passing for its neighbour's.
+    parts = [part for cell in map(column, columns) for part in (F.isnull(cell), cell)]
+    halves = [F.lpad(F.hex(F.xxhash64(F.lit(half), *parts)), 16, "0") for half in ("high", "low")]
+    return F.unhex(F.concat(*halves))

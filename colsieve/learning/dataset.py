@@ -175,7 +175,8 @@ class TrainingSet:
         while n_partials > FAN_IN:
             n_partials = math.ceil(n_partials / FAN_IN)
             partials = partials.groupBy("branch").applyInArrow(add_branch, _PARTIAL_SUM)
-        return _add(row.total for row in partials.collect())
+        totals = [row.total for row in partials.collect()]
+        return _add(totals) if totals else measure([]).ravel()
 
     def broadcast_blocks(self) -> Broadcast:
         """All blocks as one broadcast value of plain tuples; refused unless `fits_broadcast`."""

@@ -109,7 +109,7 @@ def distinct_labelled_rows(
     distinct = drop_duplicate_rows(labelled, spec.identity, count_as)
     if spec.identity:
         return distinct
-    return distinct.withColumn(ROW_DIGEST, content_digest(raw.schema.fields))
+    return distinct.withColumn(ROW_DIGEST, content_digest(raw.columns))
 
 
 def clean_rows(raw: DataFrame, spec: TableSpec, count_as: str | None = None) -> DataFrame:
@@ -126,10 +126,10 @@ def rejected_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     spec.check(raw)
     if not spec.identity:
         raise ValueError("rejected rows can only be listed for a table with an identity")
-    content = [raw.schema[name] for name in spec.data_columns(raw)]
+    digest = content_digest(spec.data_columns(raw))
     digests = normalize_nulls(raw, spec.null_texts).select(
         F.struct(*map(column, spec.identity)).alias("row"),
-        F.when(F.isnotnull(column(spec.target)), content_digest(content)).alias("digest"),
+        F.when(F.isnotnull(column(spec.target)), digest).alias("digest"),
     )
     digests = stage(digests, "digests")
     unlabelled = digests.where(F.isnull("digest")).withColumn("reason", F.lit("unlabelled"))

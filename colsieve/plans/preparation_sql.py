@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 from colsieve.plans.catalog import CATEGORICAL_FEATURES, NUMERIC_FEATURES, RECORD_COLUMNS
-from colsieve.plans.records_sql import CANDIDATES, CLEANING, cells_of
+from colsieve.plans.records_sql import CANDIDATES, CLEANING, WITHOUT_GAPS, cells_of
 
 
 def _typed(names: Iterable[str]) -> dict[str, str]:
@@ -129,13 +129,8 @@ FROM scaled WHERE kept
 _DELIVERY_CELLS = cells_of("deliveries", "delivery_id, record_id, label_cid", _typed(CANDIDATES))
 
 PREPARED_DELIVERIES = f"""{_FITTED},
-deliveries AS (SELECT DISTINCT * FROM record_deliveries),
-arrived AS (
-    SELECT * REPLACE (
-        if(isnan(num), NULL, nullif(txt, 'NULL')) AS txt, nullif(num, 'NaN'::DOUBLE) AS num
-    )
-    FROM ({_DELIVERY_CELLS})
-),
+deliveries AS (SELECT DISTINCT delivery_id, record_id, {WITHOUT_GAPS} FROM record_deliveries),
+arrived AS ({_DELIVERY_CELLS}),
 {_scaling("arrived", "label_cid")}
 SELECT delivery_id, record_id, label, count(*) FILTER (is_unknown)::INT AS n_unknown,
     {_spread("x", CANDIDATES)}

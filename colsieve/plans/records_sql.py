@@ -4,11 +4,12 @@ from colsieve.plans.catalog import DENY_LIST, RECORD_COLUMNS, TARGET
 
 CANDIDATES = [name for name in RECORD_COLUMNS if name not in (*DENY_LIST, TARGET)]
 
-_GAP = {"string": "'NULL'", "double": "'NaN'::DOUBLE"}
+# NaN is always tested by function: DuckDB settles comparisons from file statistics that omit it.
+_VALUE = {"string": "nullif({0}, 'NULL')", "double": "if(isnan({0}), NULL, {0})"}
 _DATA = ", ".join(RECORD_COLUMNS)
 _DENIED = ", ".join(DENY_LIST)
 WITHOUT_GAPS = ", ".join(
-    f"nullif({name}, {_GAP[data_type]}) AS {name}" if data_type in _GAP else name
+    f"{_VALUE[data_type].format(name)} AS {name}" if data_type in _VALUE else name
     for name, data_type in RECORD_COLUMNS.items()
 )
 

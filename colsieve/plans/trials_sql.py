@@ -1,13 +1,14 @@
 """The exact results of `trials` in DuckDB's SQL."""
 
 VALID_MASK = "regexp_full_match(mask_key, '[01]{24}')"
+VALID_F1 = "isfinite(f1) AND f1 BETWEEN 0 AND 1"
 N_SELECTED = "length(replace(mask_key, '0', ''))::INT"
 FITNESS = "if(n_selected = 0, 0, 0.9::DOUBLE * f1 + 0.1::DOUBLE * (1 - n_selected / 24))"
 
 WINNING = f"""
 trials AS (
     SELECT DISTINCT * EXCLUDE (logged_at), {N_SELECTED} AS n_selected, {FITNESS} AS fitness
-    FROM subset_trials WHERE {VALID_MASK} AND f1 BETWEEN 0 AND 1
+    FROM subset_trials WHERE {VALID_MASK} AND {VALID_F1}
 ),
 winners AS (
     FROM trials
@@ -21,7 +22,7 @@ holdings AS (
 
 PENALIZED_FITNESS = f"""
 SELECT DISTINCT study_id, run_id, trial_no, if({VALID_MASK}, {N_SELECTED}, NULL) AS n_selected,
-    if(f1 BETWEEN 0 AND 1, {FITNESS}, NULL) AS fitness
+    if({VALID_F1}, {FITNESS}, NULL) AS fitness
 FROM subset_trials
 """
 
@@ -100,7 +101,7 @@ FITNESS_SUMMARY = f"SELECT study_id, runs, mean_fitness, std_fitness FROM ({STUD
 MERGED_SCORES = f"""WITH {WINNING},
 stored AS (
     SELECT study_id, mask_key, first(f1 ORDER BY stored_at, f1) AS f1, 'stored' AS origin
-    FROM stored_scores WHERE {VALID_MASK} AND f1 BETWEEN 0 AND 1 GROUP BY study_id, mask_key
+    FROM stored_scores WHERE {VALID_MASK} AND {VALID_F1} GROUP BY study_id, mask_key
 )
 FROM stored
 UNION ALL

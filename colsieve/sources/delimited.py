@@ -1,6 +1,7 @@
 """CSV files from which every value reads back exactly as it was written."""
 
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +14,7 @@ _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]",
@@ -39,11 +41,9 @@ def read_csv(
     does not fit its type, fails the read instead of turning into nulls. Pass `line_end=None` for
     files whose line ends are unknown.
     """
+    reader = spark.read.options(**_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
     # The reader takes any value equal to its null marker for a gap, so no text may equal it.
-    reader = spark.read.options(**_DIALECT, nullValue=uuid.uuid4().hex, emptyValue="")
-    rows = reader.csv(
-        path, schema, multiLine=True, enforceSchema=False, mode="FAILFAST", lineSep=line_end
-    )
-    if target is not None and target not in rows.columns:
-        raise ValueError(f"target {target!r} is not a column of {path}")
-    return rows
+    read = partial(reader.csv, path, nullValue=uuid.uuid4().hex, emptyValue="", lineSep=line_end)
+    if target is not None and target not in read().columns:
+        raise ValueError(f"target {target!r} is not in the header of {path}")
+    return read(schema)

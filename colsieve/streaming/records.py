@@ -55,12 +55,12 @@ def clean_records(
 ) -> StreamJob:
     """Append each labelled content once, unless the raw table `known` holds it already."""
     spec.check(known)
-    fields = [known.schema[name] for name in spec.data_columns(known)]
+    columns = spec.data_columns(known)
 
     def labelled(raw: DataFrame) -> DataFrame:
-        content = raw.select([column(field.name) for field in fields])
+        content = raw.select([column(name) for name in columns])
         rows = drop_unlabelled(normalize_nulls(content, spec.null_texts), spec.target)
-        return rows.withColumn("_digest", content_digest(fields))
+        return rows.withColumn("_digest", content_digest(columns))
 
     # Every micro-batch reads this side again, so it is cut down to its digests once.
     known_digests = stage(labelled(known).select("_digest").distinct(), "known")
