@@ -37,9 +37,15 @@ def without_gaps(field: T.StructField, null_texts: Sequence[str] = (NULL_TEXT,))
     return cell
 
 
+def spells_number(text: Column) -> Column:
+    """Whether the text is a plain decimal number."""
+    # Digits and the minus sign sort before a colon, which spares most words the costly pattern.
+    return (text < ":") & text.rlike(NUMBER_PATTERN)
+
+
 def parse_number(text: Column) -> Column:
     """The number that plain decimal text spells, or null for any other text."""
-    return F.when(text.rlike(NUMBER_PATTERN), finite(text.try_cast("double")))
+    return F.when(spells_number(text), finite(text.try_cast("double")))
 
 
 def as_number(field: T.StructField) -> Column:

@@ -12,7 +12,7 @@ THRIFT_WEIGHT = 0.1
 
 def is_mask(text: Column, n_features: int) -> Column:
     """Whether the text is exactly `n_features` zeros and ones."""
-    return (F.octet_length(text) == n_features) & (F.ltrim(text, F.lit("01")) == "")
+    return text.rlike(rf"\A[01]{{{n_features}}}\z")
 
 
 def is_score(f1: Column) -> Column:

@@ -19,7 +19,7 @@ from colsieve.functions.vectors import is_finite_vector
 from colsieve.operators.splitting import SPLITS
 
 # A block's activations fit a core's cache at this many cases.
-BLOCK_ROWS = 1280
+BLOCK_ROWS = 1808
 
 # A cached partition holds at most this much, and is not worth a task below this many rows.
 PARTITION_BYTES = 128 * 2**20
@@ -183,10 +183,7 @@ class TrainingSet:
         if not self.fits_broadcast:
             raise ValueError(f"{self.n_bytes} bytes of training rows are too many to broadcast")
         if "broadcast" not in self._cached:
-            # A fixed order makes the sums, and so the scores, independent of the table's layout.
-            table = self.rows.withColumn("order", F.xxhash64("label", "features")).toArrow()
-            batches = table.sort_by("order").combine_chunks().to_batches()
-            blocks = [tuple(block) for block in _cut_into_blocks(batches)]
+            blocks = [tuple(block) for block in _cut_into_blocks(self.rows.toArrow().to_batches())]
             self._cached["broadcast"] = self.spark.sparkContext.broadcast(blocks)
         return self._cached["broadcast"]
 

@@ -24,11 +24,14 @@ class Network:
     weights: np.ndarray
 
     @classmethod
-    def random(cls, mask: str, n_classes: int, seed: int) -> "Network":
-        """An untrained network, uniform within 1/sqrt(inputs). Seed and mask determine it."""
+    def random(cls, mask: str, n_classes: int, seed: int, purpose: str = "") -> "Network":
+        """An untrained network, uniform within 1/sqrt(inputs).
+
+        The arguments determine it, and each mask and purpose draws independently.
+        """
         if "1" not in mask:
             raise ValueError("a network needs at least one selected feature")
-        generator = np.random.default_rng([seed, zlib.crc32(mask.encode())])
+        generator = np.random.default_rng([seed, zlib.crc32(f"{purpose}{mask}".encode())])
         layers = [
             generator.uniform(-1, 1, units * (inputs + 1)) / np.sqrt(inputs)
             for inputs, units in layer_sizes(mask.count("1"), n_classes)

@@ -91,13 +91,9 @@ class EstimatorScorer:
     def __call__(self, data: TrainingSet, masks: Sequence[str]) -> list[float]:
         if not data.can_validate:
             return [0.0] * len(masks)
-        weight = F.get(F.lit(data.class_weights.tolist()), "label")
-        vectors = data.cached(
-            "vectors",
-            lambda rows: rows.select(
-                "held_out", "label", weight.alias("weight"), array_to_vector("features").alias("all")
-            ),
-        )
+        weight = F.get(F.lit(data.class_weights.tolist()), "label").alias("weight")
+        columns = ["held_out", "label", weight, array_to_vector("features").alias("all")]
+        vectors = data.cached("vectors", lambda rows: rows.select(columns))
         fits = [partial(self._score, vectors, mask, data.n_classes) for mask in masks]
         return run_together(data.spark, *fits, at_once=self.at_once)
 

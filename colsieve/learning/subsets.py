@@ -13,7 +13,7 @@ from colsieve.learning.dataset import TrainingSet
 from colsieve.learning.scorers import Scorer
 from colsieve.operators.bounded import in_batches, local_table
 from colsieve.sources.commits import Commits
-from colsieve.sources.shared_folder import fresh_folder
+from colsieve.sources.shared_folder import fresh_folder, stage
 from colsieve.sources.stores import ScoreStore
 
 SCORE_SCHEMA = "mask_key string, n_selected int, f1 double, fitness double"
@@ -56,11 +56,12 @@ def score_with_store(
     score is stored for the studies that asked. With `reuse` off, all masks are scored afresh.
     """
     key = list(ScoreStore.KEY)
-    stored = store.read().where(F.lit(reuse)).select(*key, F.col("f1").alias("stored_f1"))
-    asked = requests.where(is_mask(F.col("mask_key"), data.n_features)).join(stored, key, "left")
+    valid = requests.where(is_mask(F.col("mask_key"), data.n_features))
+    stored = store.lookup(valid).where(F.lit(reuse)).select(*key, F.col("f1").alias("stored_f1"))
+    asked = stage(valid.join(stored, key, "left"), "requests")
     unknown = asked.where(F.isnull("stored_f1")).select(key).distinct()
     fresh = score_subsets(data, unknown, scorer).select("mask_key", "f1")
-    store.merge(unknown.join(fresh, "mask_key"))
+    store.merge(unknown.join(fresh, "mask_key"), few=True)
     return asked.join(fresh, "mask_key", "left").select(
         *requests.columns,
         "stored_f1",

@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from colsieve.learning.dataset import Block, TrainingSet
+from colsieve.learning.dataset import BLOCK_ROWS, Block, TrainingSet
 from colsieve.learning.network import Network, logits, loss, loss_and_gradient
 
 # Adam's decay rates for the gradient and its square, and its guard against division by zero.
@@ -95,10 +95,7 @@ def train_many(
         blocks = [Block(*block) for block in shared.value]
         for number in (number for batch in batches for number in batch["id"].to_pylist()):
             descent = _Descent(starts[number], settings)
-            cases = [
-                (held_out, inputs[descent.network.positions], targets)
-                for held_out, inputs, targets in _weighted(blocks, loss_weights, settings.precision)
-            ]
+            cases = list(_merged(blocks, descent.network, loss_weights, settings.precision))
             while not descent.finished:
                 descent.advance(_measure(descent.network.layers(settings.precision), cases))
             fit = descent.fit(_count_outcomes(blocks, [descent.best])[0])
@@ -171,6 +168,28 @@ def _weighted(blocks: Iterable[Block], loss_weights: np.ndarray, precision: str)
         yield held_out, inputs.astype(precision, copy=False), targets
 
 
+def _merged(
+    blocks: Sequence[Block], network: Network, loss_weights: np.ndarray, precision: str
+) -> Iterator[tuple]:
+    """`_weighted` for one network, with the cases that it cannot tell apart merged into one.
+
+    Merging leaves loss and gradient as they are, and often shrinks a small subset's cases many
+    times over. It also sorts them, so that scores do not depend on the table's layout.
+    """
+    for held_out in {block.held_out for block in blocks}:
+        split = [block for block in blocks if block.held_out == held_out]
+        labels = np.concatenate([block.labels for block in split])
+        inputs = np.hstack([block.inputs[network.positions] for block in split], dtype=precision)
+        as_bytes = np.ascontiguousarray(inputs.T).view(f"V{inputs[:, 0].nbytes}").ravel()
+        _, distinct, case = np.unique(as_bytes, return_index=True, return_inverse=True)
+        counts = np.zeros((network.n_classes, len(distinct)))
+        np.add.at(counts, (labels, case), 1)
+        targets = counts * loss_weights[int(held_out), :, None]
+        for start in range(0, len(distinct), BLOCK_ROWS):
+            part = slice(start, start + BLOCK_ROWS)
+            yield held_out, inputs.take(distinct[part], axis=1), targets[:, part].astype(precision)
+
+
 def _measure(layers: list[np.ndarray], cases: Iterable[tuple]) -> np.ndarray:
     sums = np.zeros(_GRADIENT + sum(layer.size for layer in layers))
     for held_out, inputs, targets in cases:

@@ -1,7 +1,8 @@
 """Categorical columns: commonest values, ordinal dictionaries of any size, and class codes."""
 
+import json
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import accumulate as running_totals
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,11 +12,14 @@ from colsieve.functions.cells import as_category, column
 from colsieve.operators.bounded import collect_at_most, local_table
 from colsieve.operators.running import accumulate, with_position
 from colsieve.operators.skew import salted_lookup
-from colsieve.sources.shared_folder import stage
+from colsieve.sources.shared_folder import read_text, stage, write_text
 
 # Dictionaries are broadcast, smallest first, while together they stay within this size.
 BROADCAST_BYTES = 32 * 2**20
-_BYTES_PER_ENTRY = 96
+_BYTES_PER_ENTRY = 64
+
+# Searching a list of up to this many values is cheaper than a join.
+_SHORT_LIST = 32
 
 # A column with more values than this is no classification target.
 MAX_CLASSES = 100_000
@@ -39,19 +43,22 @@ class CategoryStats:
 class Dictionary:
     """Ordinal codes for the values of several features, in code point order from 0.
 
-    `entries` stays a table, with the columns of `ENTRY_SCHEMA`, since a feature may have as many
-    values as there are rows. Its `n_rows` counts the gaps towards the mode, which fills them.
+    Attributes:
+        entries: All codes, as a table of `ENTRY_SCHEMA`, since a feature may have as many values
+            as there are rows. Its `n_rows` counts the gaps towards the mode, which fills them.
+        stats: Each feature in brief.
+        small: The features whose entries have passed the size check for a broadcast.
+        at_hand: Some codes by feature and value: that of the mode, or all if they are very few.
     """
 
     entries: DataFrame
     stats: Mapping[str, CategoryStats]
-    broadcast_bytes: int = BROADCAST_BYTES
+    small: Sequence[str]
+    at_hand: Mapping[str, Mapping[str, int]]
 
     def mode_codes(self) -> dict[str, int]:
-        """Look up the code of each feature's mode."""
-        modes = _modes(self.entries.sparkSession, self.stats)
-        found = self.entries.join(modes, ["feature", "category"])
-        return dict(found.select("feature", "code").collect())
+        """The code of each feature's mode."""
+        return {name: codes[self.stats[name].mode] for name, codes in self.at_hand.items()}
 
     def encode(self, rows: DataFrame, columns: Mapping[str, str], spread_by: Column) -> DataFrame:
         """Replace text by codes, or by null where the dictionary lacks the text.
@@ -59,29 +66,44 @@ class Dictionary:
         `columns` maps each text column to the feature whose codes it takes. `spread_by` should
         differ from row to row; it splits frequent values where a dictionary has to be shuffled.
         """
-        small = _small_features(self.stats, self.broadcast_bytes)
-        # All lookups use the same table under one compound key, so it is broadcast only once.
-        shared = F.broadcast(
-            self.entries.where(F.col("feature").isin(small)).select(
-                F.array("feature", "category"), "code"
-            )
-        )
+        # All small features are looked up in the same table, so that it is broadcast only once.
+        number = F.array_position(F.lit([*self.small, ""]), F.col("feature")) - 1
+        small_entries = self.entries.where(F.col("feature").isin(*self.small))
+        shared = F.broadcast(small_entries.select(F.concat_ws(":", number, "category"), "code"))
+
         coded, codes = rows, {}
         for i, (name, feature) in enumerate(columns.items()):
-            key, code = f"_key{i}", f"_code{i}"
-            if feature in small:
-                matches = F.array(F.lit(feature), column(name)) == column(key)
-                coded = coded.join(shared.toDF(key, code), matches, "left")
+            key, code, known = f"_key{i}", f"_code{i}", self.at_hand.get(feature, {})
+            codes[name] = column(code)
+            if not known or len(known) == self.stats[feature].n_categories:
+                codes[name] = _position_in(sorted(known), column(name))
+            elif feature in self.small:
+                text = F.concat(F.lit(f"{self.small.index(feature)}:"), column(name))
+                coded = coded.join(shared.toDF(key, code), text == column(key), "left")
             else:
                 share = F.col("n_rows") / self.stats[feature].n_rows
                 own = self.entries.where(F.col("feature") == feature)
                 table = own.select("category", "code", share).toDF(key, code, "_share")
                 keyed = coded.withColumn(key, column(name))
                 coded = salted_lookup(keyed, table, key, "_share", spread_by)
-            codes[name] = code
-        in_place = [column(codes.get(name, name)) for name in rows.columns]
+        in_place = [codes[name] if name in codes else column(name) for name in rows.columns]
         return coded.select(in_place).toDF(*rows.columns)
 
+    def save(self, folder: str) -> None:
+        """Write everything that `load` needs to a new folder."""
+        self.entries.write.parquet(f"{folder}/entries")
+        stats = {name: asdict(brief) for name, brief in self.stats.items()}
+        document = {"stats": stats, "small": self.small, "at_hand": self.at_hand}
+        write_text(self.entries.sparkSession, f"{folder}/features.json", json.dumps(document))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Dictionary":
+        """Read a dictionary that `save` wrote."""
+        entries = spark.read.schema(ENTRY_SCHEMA).parquet(f"{folder}/entries")
+        document = json.loads(read_text(spark, f"{folder}/features.json"))
+        stats = {name: CategoryStats(**brief) for name, brief in document["stats"].items()}
+        return cls(entries, stats, document["small"], document["at_hand"])
+
 
 def count_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`n_rows` per `feature` and `category`, null included, for all columns in one shuffle."""
@@ -95,12 +117,11 @@ def count_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def category_stats(counts: DataFrame) -> dict[str, CategoryStats]:
     """Sum up the result of `count_categories` per feature."""
     n_rows, is_value = F.col("n_rows"), F.isnotnull("category")
-    entry_bytes = F.octet_length("feature") + F.octet_length("category") + _BYTES_PER_ENTRY
     per_feature = counts.groupBy("feature").agg(
         F.sum(n_rows),
         F.sum(F.when(is_value, 0).otherwise(n_rows)),
         F.count("category"),
-        F.sum(F.coalesce(entry_bytes, F.lit(0))),
+        F.sum(F.when(is_value, F.octet_length("category") + _BYTES_PER_ENTRY).otherwise(0)),
         F.min_by("category", F.when(is_value, F.struct(-n_rows, "category"))),
     )
     return {feature: CategoryStats(*figures) for feature, *figures in per_feature.collect()}
@@ -115,27 +136,36 @@ def fit_dictionary(
     rows: DataFrame, columns: Sequence[str], broadcast_bytes: int = BROADCAST_BYTES
 ) -> Dictionary:
     """Build the columns' dictionaries. Those too large to broadcast are numbered in parallel."""
+    spark = rows.sparkSession
     if not columns:
-        return Dictionary(local_table(rows.sparkSession, [], ENTRY_SCHEMA), {})
+        return Dictionary(local_table(spark, [], ENTRY_SCHEMA), {}, [], {})
     counts = stage(count_categories(rows, columns), "categories")
     stats = category_stats(counts)
     small = _small_features(stats, broadcast_bytes)
-    is_small = F.col("feature").isin(small)
+
+    # One row per feature, so no more than the table has columns.
+    modes = [(feature, brief.mode, brief.n_missing) for feature, brief in stats.items()]
+    modes = F.broadcast(local_table(spark, modes, "feature string, category string, gaps bigint"))
     values = (
         counts.where(F.isnotnull("category"))
-        .join(_modes(rows.sparkSession, stats), ["feature", "category"], "left")
-        .select("feature", "category", F.expr("n_rows + coalesce(gaps, 0) AS n_rows"))
+        .join(modes, ["feature", "category"], "left")
+        .withColumn("n_rows", F.col("n_rows") + F.coalesce("gaps", F.lit(0)))
     )
-
+    is_small = F.col("feature").isin(small)
     code = F.row_number().over(Window.partitionBy("feature").orderBy("category")) - 1
-    entries = values.where(is_small).withColumn("code", code.cast("bigint"))
+    numbered = values.where(is_small).withColumn("code", code.cast("bigint"))
     if len(small) < len(stats):
         ordered = with_position(values.where(~is_small), ["feature", "category"], "position")
         counted = accumulate(ordered, ["feature"], "position", F.lit(1), F.sum)
-        large = counted.withColumn("code", F.col("through") - 1).select(entries.columns)
-        entries = stage(entries.union(large), "dictionary")
-    entries = entries.select("feature", "category", "code", "n_rows")
-    return Dictionary(entries, stats, broadcast_bytes)
+        large = counted.withColumn("code", F.col("through") - 1).select(numbered.columns)
+        numbered = stage(numbered.union(large), "dictionary")
+
+    short = [feature for feature in small if stats[feature].n_categories <= _SHORT_LIST]
+    at_hand = {}
+    for entry in numbered.where(F.isnotnull("gaps") | F.col("feature").isin(short)).collect():
+        at_hand.setdefault(entry.feature, {})[entry.category] = entry.code
+    entries = numbered.select("feature", "category", "code", "n_rows")
+    return Dictionary(entries, stats, small, at_hand)
 
 
 def encode_categories(
@@ -143,8 +173,7 @@ def encode_categories(
 ) -> DataFrame:
     """Fill the columns' nulls with their modes and put codes in place of their values."""
     filled = _filled(rows, dictionary.stats, columns)
-    features = {name: name for name in columns if name in dictionary.stats}
-    return dictionary.encode(filled, features, F.struct(*map(column, key)))
+    return dictionary.encode(filled, {name: name for name in columns}, F.struct(*map(column, key)))
 
 
 def class_sizes(rows: DataFrame, label: Column) -> dict:
@@ -162,10 +191,17 @@ def find_classes(rows: DataFrame, target: str) -> list[str]:
 
 def with_label(rows: DataFrame, classes: Sequence[str]) -> DataFrame:
     """Add `label`, the code of each row's `class_name`, or null if it is not among `classes`."""
+    if len(classes) <= _SHORT_LIST:
+        return rows.withColumn("label", _position_in(classes, F.col("class_name")).cast("int"))
     codes = local_table(rows.sparkSession, enumerate(classes), CLASS_SCHEMA)
     return rows.join(F.broadcast(codes), "class_name", "left")
 
 
+def _position_in(values: Sequence[str], text: Column) -> Column:
+    listed = F.lit(list(values)).cast("array<string>")
+    return F.nullif(F.array_position(listed, text), F.lit(0)) - 1
+
+
 def _filled(
     rows: DataFrame, stats: Mapping[str, CategoryStats], columns: Sequence[str]
 ) -> DataFrame:
@@ -182,9 +218,3 @@ def _small_features(stats: Mapping[str, CategoryStats], budget: int) -> list[str
     by_size = sorted(stats, key=lambda feature: (stats[feature].n_bytes, feature))
     used = running_totals(stats[feature].n_bytes for feature in by_size)
     return [feature for feature, total in zip(by_size, used) if total <= budget]
-
-
-def _modes(spark: SparkSession, stats: Mapping[str, CategoryStats]) -> DataFrame:
-    """Each feature's mode and the gaps that it fills; one row per column, so fit to broadcast."""
-    modes = [(feature, brief.mode, brief.n_missing) for feature, brief in stats.items()]
-    return F.broadcast(local_table(spark, modes, "feature string, category string, gaps bigint"))

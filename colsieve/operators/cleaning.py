@@ -134,8 +134,9 @@ def rejected_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     digests = stage(digests, "digests")
     unlabelled = digests.where(F.isnull("digest")).withColumn("reason", F.lit("unlabelled"))
     labelled = digests.where(F.isnotnull("digest"))
+    totals = {"kept": F.min("row"), "copies": F.count("*")}
     duplicates = (
-        with_group_totals(labelled, ["digest"], {"kept": F.min("row")}, spread_by=F.col("row"))
+        with_group_totals(labelled, ["digest"], totals, F.col("row"), having="copies > 1")
         .where(F.col("row") != F.col("kept"))
         .withColumn("reason", F.lit("duplicate"))
     )

@@ -5,28 +5,27 @@ Which columns survive depends on the data, so fitting runs jobs at once. What it
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, astuple, dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from colsieve.functions.cells import as_category, as_number, column, scaled
+from colsieve.functions.cells import NUMBER_TYPES, as_category, as_number, column, scaled
 from colsieve.functions.randomness import DEFAULT_SEED
 from colsieve.operators.bounded import local_table
 from colsieve.operators.categories import (
     BROADCAST_BYTES,
     CLASS_SCHEMA,
-    ENTRY_SCHEMA,
     CategoryStats,
     Dictionary,
-    find_classes,
+    class_sizes,
     fit_dictionary,
     with_label,
 )
 from colsieve.operators.cleaning import TableSpec, clean_rows, normalize_nulls
 from colsieve.operators.numeric import NumberStats, number_stats
-from colsieve.operators.profiling import column_gaps, numeric_candidates
+from colsieve.operators.profiling import column_gaps, column_kinds, is_too_sparse
 from colsieve.operators.splitting import stratified_split
 from colsieve.session import run_together
 from colsieve.sources.shared_folder import read_text, stage, write_text
@@ -39,12 +38,16 @@ COLUMN_FIT_SCHEMA = """
 
 @dataclass(frozen=True)
 class CleanTable:
-    """A table's clean rows, written down once, with its numeric columns and its classes."""
+    """A table's clean rows, written down once, and what a first pass over them has found.
+
+    That is the `numeric` candidates, the rows per class, and the values per candidate.
+    """
 
     rows: DataFrame
     spec: TableSpec
     numeric: set[str]
-    classes: list[str]
+    class_sizes: dict[str, int]
+    n_filled: dict[str, int]
 
 
 @dataclass(frozen=True)
@@ -71,7 +74,6 @@ class Preparation:
     columns: Sequence[ColumnFit]
     classes: Sequence[str]
     dictionary: Dictionary
-    fill_codes: Mapping[str, int]
 
     @property
     def features(self) -> list[str]:
@@ -89,20 +91,26 @@ class Preparation:
         cells = self._filled_cells(normalize_nulls(rows, self.spec.null_texts), keep, inputs)
         texts = {name: fit.name for name, fit in inputs.items() if fit.kind == "categorical"}
         coded = self.dictionary.encode(cells, texts, F.struct(*map(column, keep)))
-        features = [
-            scaled(
-                F.coalesce(name, F.lit(self.fill_codes.get(fit.name, fit.fill_number))),
-                fit.min_value,
-                fit.max_value,
+        kept, mode_codes = inputs.values(), self.dictionary.mode_codes()
+        lows = _doubles(fit.min_value for fit in kept)
+        spans = _doubles(fit.max_value - fit.min_value or 1 for fit in kept)
+        fills = _doubles(
+            scaled(mode_codes.get(fit.name, fit.fill_number), fit.min_value, fit.max_value)
+            for fit in kept
+        )
+        # The vector is scaled as a whole. An expression per feature would swell the stage's
+        # generated method beyond what the JVM compiles, and run several times slower.
+        vector = F.array(*inputs).cast("array<double>")
+        known = F.transform(vector, lambda value, i: (value - lows[i]) / spans[i])
+        return (
+            with_label(coded, self.classes)
+            .withColumn("_known", known)
+            .select(
+                *map(column, keep),
+                "label",
+                F.size(F.filter("_known", F.isnull)).alias("n_unknown"),
+                F.zip_with("_known", fills, F.nvl).alias("features"),
             )
-            for name, fit in inputs.items()
-        ]
-        unknown = F.array_remove(F.array(F.lit(False), *map(F.isnull, inputs)), False)
-        return with_label(coded, self.classes).select(
-            *map(column, keep),
-            "label",
-            F.size(unknown).alias("n_unknown"),
-            F.array(features).cast("array<double>").alias("features"),
         )
 
     def as_columns(self, prepared: DataFrame) -> DataFrame:
@@ -127,29 +135,18 @@ class Preparation:
 
     def save(self, folder: str) -> None:
         """Write everything that `load` needs to a new folder."""
-        self.dictionary.entries.write.parquet(f"{folder}/categories")
-        document = {
-            "spec": asdict(self.spec),
-            "columns": [asdict(fit) for fit in self.columns],
-            "classes": self.classes,
-            "categories": {name: asdict(stats) for name, stats in self.dictionary.stats.items()},
-            "fill_codes": self.fill_codes,
-            "broadcast_bytes": self.dictionary.broadcast_bytes,
-        }
+        self.dictionary.save(f"{folder}/categories")
+        columns = [asdict(fit) for fit in self.columns]
+        document = {"spec": asdict(self.spec), "columns": columns, "classes": self.classes}
         write_text(self._spark, f"{folder}/preparation.json", json.dumps(document, indent=1))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Preparation":
         """Read a preparation that `save` wrote."""
         document = json.loads(read_text(spark, f"{folder}/preparation.json"))
-        dictionary = Dictionary(
-            spark.read.schema(ENTRY_SCHEMA).parquet(f"{folder}/categories"),
-            {name: CategoryStats(**stats) for name, stats in document["categories"].items()},
-            document["broadcast_bytes"],
-        )
         columns = [ColumnFit(**fit) for fit in document["columns"]]
-        spec = TableSpec(**document["spec"])
-        return cls(spec, columns, document["classes"], dictionary, document["fill_codes"])
+        dictionary = Dictionary.load(spark, f"{folder}/categories")
+        return cls(TableSpec(**document["spec"]), columns, document["classes"], dictionary)
 
     @property
     def _spark(self) -> SparkSession:
@@ -178,23 +175,30 @@ class Preparation:
 
 def clean_table(raw: DataFrame, spec: TableSpec) -> CleanTable:
     """Clean a raw table. Column kinds are judged on all its rows, unlabelled ones too."""
-    spec.check(raw)
-    rows, numeric = run_together(
+    rows = stage(clean_rows(raw, spec), "clean")
+    sizes, kinds = run_together(
         raw.sparkSession,
-        lambda: stage(clean_rows(raw, spec), "clean"),
-        lambda: numeric_candidates(raw, spec),
+        lambda: class_sizes(rows, as_category(rows.schema[spec.target])),
+        lambda: _kinds(rows, spec.candidates(rows)),
     )
-    return CleanTable(rows, spec, numeric, find_classes(rows, spec.target))
+    numeric = {name for name in kinds if kinds[name].kind == "numeric"} - {*spec.categorical}
+
+    # Copies hold no new values, so only unlabelled rows can still make a column categorical.
+    in_doubt = [name for name in sorted(numeric) if not _holds_numbers(raw, name)]
+    unlabelled = normalize_nulls(raw, spec.null_texts).where(F.isnull(column(spec.target)))
+    numeric -= {name for name, row in _kinds(unlabelled, in_doubt).items() if row.kind != "numeric"}
+    return CleanTable(rows, spec, numeric, sizes, {name: kinds[name].n_values for name in kinds})
 
 
 def fit_preparation(
     table: CleanTable, on: DataFrame | None = None, broadcast_bytes: int = BROADCAST_BYTES
 ) -> Preparation:
     """Drop sparse candidates and fit the others, on all clean rows or just `on` some of them."""
-    rows = table.rows if on is None else on
-    candidates = table.spec.candidates(table.rows)
-    gaps = column_gaps(rows, candidates).collect() if candidates else []
-    kept = [gap.column_name for gap in gaps if gap.n_filled and not gap.too_sparse]
+    rows, n_rows, n_filled = table.rows, sum(table.class_sizes.values()), table.n_filled
+    if on is not None and n_filled:
+        gaps = column_gaps(on, list(n_filled)).collect()
+        rows, n_rows, n_filled = on, gaps[0].n_rows, {gap.column_name: gap.n_filled for gap in gaps}
+    kept = [name for name, n in n_filled.items() if n and not is_too_sparse(n, n_rows)]
     numeric = [name for name in kept if name in table.numeric]
     categorical = [name for name in kept if name not in table.numeric]
     numbers, dictionary = run_together(
@@ -204,11 +208,10 @@ def fit_preparation(
     )
     stats = {**numbers, **dictionary.stats}
     columns = []
-    for gap in gaps:
-        name = gap.column_name
-        fit = ColumnFit(name, "numeric" if name in table.numeric else "categorical", gap.n_missing)
+    for name, n in n_filled.items():
+        fit = ColumnFit(name, "numeric" if name in table.numeric else "categorical", n_rows - n)
         columns.append(_keep(fit, kept.index(name), stats[name]) if name in kept else fit)
-    return Preparation(table.spec, columns, table.classes, dictionary, dictionary.mode_codes())
+    return Preparation(table.spec, columns, list(table.class_sizes), dictionary)
 
 
 def prepare(raw: DataFrame, spec: TableSpec) -> tuple[DataFrame, Preparation]:
@@ -229,7 +232,7 @@ def prepare_and_split(
 
     def split() -> DataFrame:
         named = table.rows.withColumn("_class_name", as_category(table.rows.schema[spec.target]))
-        return stratified_split(named, "_class_name", spec.key, seed)
+        return stratified_split(named, "_class_name", spec.key, seed, table.class_sizes)
 
     if fit_on_train:
         rows = split()
@@ -239,6 +242,19 @@ def prepare_and_split(
     return preparation.transform(rows, [*spec.key, "split_name"]).drop("n_unknown"), preparation
 
 
+def _doubles(values: Iterable[float]) -> Column:
+    return F.lit([float(value) for value in values]).cast("array<double>")
+
+
+def _holds_numbers(rows: DataFrame, name: str) -> bool:
+    return isinstance(rows.schema[name].dataType, NUMBER_TYPES)
+
+
+def _kinds(rows: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
+    found = column_kinds(rows, columns).collect() if columns else []
+    return {row.column_name: row for row in found}
+
+
 def _keep(fit: ColumnFit, feature_idx: int, stats: NumberStats | CategoryStats) -> ColumnFit:
     kept = replace(fit, kept=True, feature_idx=feature_idx)
     if isinstance(stats, NumberStats):

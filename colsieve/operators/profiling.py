@@ -7,9 +7,9 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StructField
 
-from colsieve.functions.cells import NUMBER_TYPES, as_number, column, group_name
+from colsieve.functions.cells import as_number, column, group_name
 from colsieve.operators.bounded import local_table
 from colsieve.operators.cleaning import TableSpec, drop_columns, normalize_nulls
 
@@ -44,18 +44,20 @@ def per_column(
     return totals.select("*", F.inline("_entries")).drop("_entries")
 
 
-def column_gaps(rows: DataFrame, columns: Sequence[str], by: str | None = None) -> DataFrame:
-    """Per column: `n_rows`, `n_filled`, `n_missing`, `missing_pct` and `too_sparse`.
+def is_too_sparse(n_filled: Column | int, n_rows: Column | int) -> Column | bool:
+    """Whether more than half of a column is missing. Exactly half is not too much."""
+    return 2 * n_filled < n_rows
 
-    A column is too sparse if more than half of it is missing; exactly half is not.
-    """
+
+def column_gaps(rows: DataFrame, columns: Sequence[str], by: str | None = None) -> DataFrame:
+    """Per column: `n_rows`, `n_filled`, `n_missing`, `missing_pct` and `too_sparse`."""
     filled = per_column(rows, columns, {"n_filled": count_values}, by)
     n_rows, n_missing = F.col("n_rows"), F.col("n_rows") - F.col("n_filled")
     return filled.withColumns(
         {
             "n_missing": n_missing,
             "missing_pct": F.try_divide(100.0 * n_missing, n_rows),
-            "too_sparse": 2 * n_missing > n_rows,
+            "too_sparse": is_too_sparse(F.col("n_filled"), n_rows),
         }
     )
 
@@ -83,17 +85,6 @@ def column_kinds(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return per_column(rows, columns, measures).select("column_name", *measures, kind.alias("kind"))
 
 
-def numeric_candidates(raw: DataFrame, spec: TableSpec) -> set[str]:
-    """The candidates of numeric kind. Only text columns need a scan; types settle the others."""
-    fields = [raw.schema[name] for name in spec.candidates(raw) if name not in spec.categorical]
-    numeric = {field.name for field in fields if isinstance(field.dataType, NUMBER_TYPES)}
-    texts = [field.name for field in fields if isinstance(field.dataType, StringType)]
-    if texts:
-        kinds = column_kinds(normalize_nulls(raw, spec.null_texts), texts).collect()
-        numeric |= {row.column_name for row in kinds if row.kind == "numeric"}
-    return numeric
-
-
 def class_distribution(rows: DataFrame, target: str, by: Sequence[str] = ()) -> DataFrame:
     """Per group and class, unlabelled rows included: `n_rows`, `share` and `rank_no`."""
     groups = [group_name(rows.schema[name]).alias(name) for name in (*by, target)]
@@ -179,7 +170,7 @@ def table_shape(raw: DataFrame, spec: TableSpec) -> DataFrame:
         F.array(clean_filled).alias("n_features"),
         F.count("label").cast("int").alias("n_classes"),
     )
-    dense = F.filter("n_features", lambda n_filled: 2 * n_filled >= F.col("clean_rows"))
+    dense = F.filter("n_features", lambda n_filled: ~is_too_sparse(n_filled, F.col("clean_rows")))
     return totals.withColumn("n_features", F.size(dense))
 
 

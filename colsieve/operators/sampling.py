@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colsieve.functions.randomness import DEFAULT_SEED, uniform
@@ -12,17 +12,20 @@ from colsieve.operators.running import accumulate, with_position
 from colsieve.operators.skew import with_group_totals
 
 
-def with_probability(rows: DataFrame, score: str, by: Sequence[str], spread_by: str) -> DataFrame:
+def with_probability(
+    rows: DataFrame, score: str, by: Sequence[str], spread_by: Column
+) -> DataFrame:
     """Add `probability`: a row's lead over its group's lowest score, as a share of all leads.
 
     If a whole group ties, its rows are equally likely. The leads are summed in a pass of their
-    own, since `sum - n * lowest` loses all precision when scores nearly tie.
+    own, since `sum - n * lowest` loses all precision when scores nearly tie. `spread_by` splits
+    a large group as in `with_group_totals`.
     """
     lead = F.col(score) - F.col("_lowest")
-    based = with_group_totals(rows, by, {"_lowest": F.min(score)}, F.col(spread_by))
+    based = with_group_totals(rows, by, {"_lowest": F.min(score)}, spread_by)
     totals = {"_leads": F.sum(lead), "_size": F.count("*")}
     probability = F.coalesce(F.try_divide(lead, "_leads"), 1 / F.col("_size"))
-    totalled = with_group_totals(based, by, totals, F.col(spread_by))
+    totalled = with_group_totals(based, by, totals, spread_by)
     return totalled.select(*rows.columns, probability.alias("probability"))
 
 
@@ -76,5 +79,6 @@ def stratified_sample(
     rate = F.greatest(F.lit(float(fraction)), at_least / F.count("*"))
     rates = rows.groupBy(*strata).agg(rate.alias("_rate"))
     known = collect_at_most(rates, MAX_CLASSES, "strata")
-    rated = rows.join(F.broadcast(local_table(rows.sparkSession, known, rates.schema)), list(strata))
+    few = local_table(rows.sparkSession, known, rates.schema)
+    rated = rows.join(F.broadcast(few), list(strata))
     return rated.where(uniform(seed, "sample", *key) < F.col("_rate")).select(rows.columns)

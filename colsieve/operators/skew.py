@@ -1,4 +1,4 @@
-"""Many-to-one joins that stay balanced when one key holds a large share of the rows."""
+"""Keeping tasks balanced, above all in joins where one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
 
@@ -9,18 +9,29 @@ from pyspark.sql import functions as F
 LANES = 8192
 
 
+def use_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread out a scan that is too small to give every core a task; a large one is left as is."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+
+
 def with_group_totals(
-    rows: DataFrame, by: Sequence[str], totals: Mapping[str, Column], spread_by: Column
+    rows: DataFrame,
+    by: Sequence[str],
+    totals: Mapping[str, Column],
+    spread_by: Column,
+    having: str = "true",
 ) -> DataFrame:
     """Add its group's aggregates to every row, as a window would, but with no task per group.
 
     Rows are dealt into lanes by `spread_by`, and a group's totals are copied to just the lanes
     in which it has rows. Keys must not be null; without keys the whole table is one group.
+    Only the groups whose totals meet the condition `having` are returned.
     """
     dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(spread_by), F.lit(LANES)))
     aggregates = [total.alias(name) for name, total in totals.items()]
     per_group = dealt.groupBy(*by).agg(*aggregates, F.collect_set("_lane").alias("_lane"))
-    per_lane = per_group.withColumn("_lane", F.explode("_lane"))
+    per_lane = per_group.where(having).withColumn("_lane", F.explode("_lane"))
     return dealt.join(per_lane, [*by, "_lane"]).drop("_lane")
 
 

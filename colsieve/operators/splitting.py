@@ -1,6 +1,6 @@
 """Splitting labelled rows 70/15/15 into train, validation and test sets."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,19 +30,26 @@ def split_quotas(sizes: Sequence[int]) -> list[tuple[int, int, int]]:
 
 
 def stratified_split(
-    rows: DataFrame, label: str, key: Sequence[str], seed: int = DEFAULT_SEED
+    rows: DataFrame,
+    label: str,
+    key: Sequence[str],
+    seed: int = DEFAULT_SEED,
+    sizes: Mapping | None = None,
 ) -> DataFrame:
     """Add `split_name` so that every class meets its `split_quotas` exactly.
 
     Each row draws a ticket from its unique `key`, and the lowest tickets of a class go to the
     train set. The rows themselves are neither sorted nor shuffled: narrow passes find the two
-    tickets at which each class is cut, and every row compares its own with those.
+    tickets at which each class is cut, and every row compares its own with those. A caller that
+    knows the `class_sizes` can pass them as `sizes`.
     """
+    if "split_name" in rows.columns:
+        raise ValueError("the table already has a column 'split_name'; rename or drop it first")
     spark = rows.sparkSession
     draw = random_bits(seed, "split", *map(column, key)).alias("_draw")
     ticket = F.struct(draw, *map(column, key))
     tickets = rows.select(column(label).alias("_class"), ticket.alias("ticket"))
-    sizes = class_sizes(tickets, F.col("_class"))
+    sizes = sizes or class_sizes(tickets, F.col("_class"))
 
     ranks = []
     for name, (n_train, n_val, _) in zip(sizes, split_quotas(list(sizes.values()))):

@@ -62,11 +62,11 @@ def run_winners(trials: DataFrame) -> DataFrame:
 
 def mark_study_best(winners: DataFrame) -> DataFrame:
     """Add `study_best`, true for the fittest winner of each study; the earliest run on ties."""
-    best = winners.groupBy("study_id").agg(
-        fittest("run_id")["run_id"].alias("run_id"), F.lit(True).alias("study_best")
-    )
-    # Joining on the whole run key, not the study, spreads a large study over all tasks.
-    return winners.join(best, list(RUN), "left").fillna({"study_best": False})
+    best = winners.groupBy("study_id").agg(fittest("run_id")["run_id"]).toDF("_study", "_run")
+    # Joining on the whole run key spreads a large study over all tasks. A null-safe join adds no
+    # filter to either side, so both can read the same shuffle of the winners.
+    is_best = F.equal_null("study_id", "_study") & F.equal_null("run_id", "_run")
+    return winners.join(best, is_best, "left").withColumn("study_best", is_best).drop(*best.columns)
 
 
 def fittest_mask(trials: DataFrame) -> str | None:
@@ -170,8 +170,9 @@ def search_histories(trials: DataFrame) -> DataFrame:
             fittest("generation", "trial_no", "mask_key").alias("best"),
         )
     )
-    so_far = F.col("through")
-    return accumulate(generations, RUN, "generation", F.col("best"), F.min).select(
+    # Carrying the count along lets both passes of `accumulate` read the same shuffle.
+    entry, so_far = F.struct("best", "n_trials"), F.col("through.best")
+    return accumulate(generations, RUN, "generation", entry, F.min).select(
         *RUN,
         "generation",
         "n_trials",

@@ -89,11 +89,9 @@ def diagnose_subset(spark: SparkSession, data_dir: str) -> DataFrame:
     predicted = [f"predicted_{code}" for code in range(N_CLASSES)]
     by_label = tables["confusion_matrix"].groupBy("label")
     matrix = by_label.pivot("prediction", list(range(N_CLASSES))).sum("n_rows")
-    return (
-        tables["class_report"]
-        .join(matrix.toDF("label", *predicted), "label")
-        .select("label", "class_name", "support", *predicted, "precision_score", "recall_score", "f1")
-    )
+    report = tables["class_report"].join(matrix.toDF("label", *predicted), "label")
+    measures = ["precision_score", "recall_score", "f1"]
+    return report.select("label", "class_name", "support", *predicted, *measures)
 
 
 def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:

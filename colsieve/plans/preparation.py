@@ -42,8 +42,8 @@ def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
     classes = categories.find_classes(rows, "class_name")
     dictionary = local_table(spark, enumerate(classes), categories.CLASS_SCHEMA)
     publish(fresh_folder(spark, "classes"), {"classes": dictionary.coalesce(1)})
-    labelled = categories.with_label(rows, classes)
-    return labelled.select("record_id", "class_name", "label", F.lit(len(classes)).alias("n_classes"))
+    labelled = categories.with_label(rows, classes).select("record_id", "class_name", "label")
+    return labelled.withColumn("n_classes", F.lit(len(classes)))
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:

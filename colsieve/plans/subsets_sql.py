@@ -29,7 +29,9 @@ mentions AS (
     SELECT mask_key, split_name, label = min(class) AS is_hit, unnest([label, min(class)]) AS named
     FROM distances GROUP BY mask_key, split_name, sample_id, label
 ),
-class_scores AS (SELECT mask_key, split_name, named, avg(is_hit::INT) AS f1 FROM mentions GROUP BY ALL),
+class_scores AS (
+    SELECT mask_key, split_name, named, avg(is_hit::INT) AS f1 FROM mentions GROUP BY ALL
+),
 scores AS (
     SELECT mask_key, {N_SELECTED} AS n_selected,
         coalesce(avg(f1) FILTER (split_name = 'val'), 0) AS f1,

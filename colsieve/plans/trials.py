@@ -1,6 +1,7 @@
 """What the log of earlier searches says: winners, rankings, trade-offs and histories."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from colsieve import study
 from colsieve.operators import sampling, trials
@@ -84,7 +85,8 @@ def merge_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that roulette selection within its run would pick each trial."""
     scored = trials.distinct_trials(usable_trials(spark, data_dir), "fitness")
-    return sampling.with_probability(scored, "fitness", by=RUN, spread_by="trial_no")
+    # A run of usual length stays in one piece; a longer one is split every 1024 trials.
+    return sampling.with_probability(scored, "fitness", RUN, spread_by=F.shiftright("trial_no", 10))
 
 
 def weighted_sample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,21 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# No result depends on these.
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Wide tables can yield generated methods too long for the JVM to compile; Spark then does
+    # better without whole-stage code generation.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Noting the Python line behind every expression makes plans for wide tables slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def start_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master and resources come from `settings` or from spark-submit."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    builder = SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})})
+    builder = SparkSession.builder.appName(name).config(map={**DEFAULTS, **(settings or {})})
     return builder.getOrCreate()
 
 

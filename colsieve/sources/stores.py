@@ -34,12 +34,20 @@ class ScoreStore:
         """All stored scores."""
         return self._merges.read(self.SCHEMA)
 
-    def merge(self, scores: DataFrame, origin: str = "added") -> None:
-        """Insert those of the scores, one per key, that the store lacks. The first score stays."""
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The scores of some keys. If those are few, the store is scanned but not shuffled."""
+        return self.read().join(keys, list(self.KEY), "left_semi")
+
+    def merge(self, scores: DataFrame, origin: str = "added", few: bool = False) -> None:
+        """Insert those of the scores, one per key, that the store lacks. The first score stays.
+
+        `few` says that the scores are few next to the store, so that a `lookup` pays.
+        """
         offered = scores.select(
             F.col("study_id").cast("long"), "mask_key", "f1", F.lit(origin).alias("origin")
         )
-        self._merges.append(offered.join(self.read(), list(self.KEY), "left_anti"))
+        known = self.lookup(offered) if few else self.read()
+        self._merges.append(offered.join(known, list(self.KEY), "left_anti"))
 
 
 class RecordStore:
@@ -69,7 +77,7 @@ class RecordStore:
             self._base.append(records)
 
     def merge(self, revisions: DataFrame) -> None:
-        """Update known records and insert new ones. Outdated and repeated revisions are left out."""
+        """Update known records and insert new ones. Outdated and resent revisions are skipped."""
         offered = latest_per_key(revisions, self._key, self._version).alias("offered")
         stored = self._revisions.read(self._schema).alias("stored")
 

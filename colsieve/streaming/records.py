@@ -64,7 +64,8 @@ def clean_records(
 
     # Every micro-batch reads this side again, so it is cut down to its digests once.
     known_digests = stage(labelled(known).select("_digest").distinct(), "known")
-    unknown = first_arrivals(labelled(feed), ["_digest"]).join(known_digests, "_digest", "left_anti")
+    distinct = first_arrivals(labelled(feed), ["_digest"])
+    unknown = distinct.join(known_digests, "_digest", "left_anti")
     return append_rows(unknown.drop("_digest"), folder, trigger)
 
 

@@ -30,6 +30,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -94,8 +95,10 @@ def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, folder: str, trigger: Trigger):
-    """Start a query with its checkpoint under `folder`, leaving the session's settings as they are."""
+def start(
+    spark: SparkSession, writer: DataStreamWriter, folder: str, trigger: Trigger
+) -> StreamingQuery:
+    """Start a query with its checkpoint under `folder`. The session's settings are kept."""
     unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
     try:
         for name in unset:
@@ -109,7 +112,8 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, trigger: T
 def append_rows(stream: DataFrame, folder: str, trigger: Trigger) -> StreamJob:
     """Append a stream to a Parquet table."""
     spark, table = stream.sparkSession, f"{folder}/table"
-    query = start(spark, stream.writeStream.format("parquet").option("path", table), folder, trigger)
+    writer = stream.writeStream.format("parquet").option("path", table)
+    query = start(spark, writer, folder, trigger)
     return StreamJob(query, lambda: spark.read.schema(stream.schema).parquet(table))
 
 

@@ -48,6 +48,7 @@ def workbook(rows: list[list], shared: str = "", properties: str = "", tail: str
         f'<row r="{n}">{"".join(cell(f"{c}{n}", v) for c, v in zip(ascii_uppercase, row))}</row>'
         for n, row in enumerate(rows, start=1)
     )
+    data = f"<sheetData>{body}{tail}</sheetData>"
     tabs = '<sheets><sheet name="Data" r:id="a"/><sheet name="Notes" r:id="b"/></sheets>'
     parts = {
         "_rels/.rels": links(a=("officeDocument", "xl/workbook.xml")),
@@ -59,7 +60,7 @@ def workbook(rows: list[list], shared: str = "", properties: str = "", tail: str
             d=("sharedStrings", "sharedStrings.xml"),
         ),
         "xl/worksheets/sheet1.xml": f"<worksheet {MAIN}><sheetData/></worksheet>",
-        "xl/worksheets/sheet2.xml": f"<worksheet {MAIN}><sheetData>{body}{tail}</sheetData></worksheet>",
+        "xl/worksheets/sheet2.xml": f"<worksheet {MAIN}>{data}</worksheet>",
         "xl/styles.xml": STYLES,
         "xl/sharedStrings.xml": f"<sst {MAIN}>{shared}</sst>",
     }

@@ -48,7 +48,8 @@ def test_absent_classes_weigh_nothing(spark, labels, weights):
 
 
 def test_damaged_outputs_are_left_out_and_the_first_logit_wins_ties(spark):
-    damaged = [None, [], [1.0, 2.0], [0.0] * 4, *([0.0, bad, 1.0] for bad in (None, NAN, INF, -INF))]
+    damaged = [None, [], [1.0, 2.0], [0.0] * 4]
+    damaged += [[0.0, bad, 1.0] for bad in (None, NAN, INF, -INF)]
     rows = [(0, "val", 0, logits) for logits in damaged]
     rows += [(0, "val", label, [-1.0, 2.0, 2.0]) for label in (None, -1, 2, 3, 2**40)]
     rows += [(0, "val", 1, [-0.0, 0.0, -1.0])]
@@ -59,7 +60,8 @@ def test_damaged_outputs_are_left_out_and_the_first_logit_wins_ties(spark):
 def test_every_split_is_weighted_as_the_train_rows_are(spark):
     even, extreme = [5.0, 5.0, 5.0], [3000.0, 0.0, -3000.0]
     rows = [(1, "train", label, even) for label in (0, 0, 0, 1)]
-    rows += [(1, "val", 0, extreme), (1, "val", 1, extreme), (1, "test", 2, even), (2, "val", 0, even)]
+    rows += [(1, "val", 0, extreme), (1, "val", 1, extreme)]
+    rows += [(1, "test", 2, even), (2, "val", 0, even)]
     cases = metrics.usable_outputs(local_table(spark, rows, OUTPUTS), 3)
     assert tuples(metrics.weighted_log_loss(cases, ["model"], 3)) == [
         (1, "test", 1, 0.0, None),

@@ -49,10 +49,11 @@ def fitted(patients):
 def test_medians_are_exact_on_awkward_columns(spark):
     generator = np.random.default_rng(1)
     size = 30_000
+    signs = generator.choice([-1, 1, 1], size)
     values = {
         "smooth": generator.normal(size=size),
         "nearly_equal": 1e9 + generator.integers(0, 5000, size) * 2.0**-23,
-        "all_magnitudes": generator.choice([-1, 1, 1], size) * 10 ** generator.uniform(-320, 308, size),
+        "all_magnitudes": signs * 10 ** generator.uniform(-320, 308, size),
         "one_third_equal": np.where(generator.random(size) < 1 / 3, 0.5, generator.random(size)),
         "far_apart": np.repeat([-1e300, 1e300], size // 2),
         "zeros": generator.choice([-0.0, 0.0, 5e-324], size),
@@ -85,7 +86,8 @@ def test_mode_is_the_smallest_of_the_commonest_and_never_null(spark):
     texts = ["b", "b", "a", "a", "", None, None, None]
     rows = local_table(spark, [(text, None) for text in texts], "text string, nothing string")
     filled = categories.impute_mode(rows, rows.columns)
-    assert tuples(filled.groupBy(rows.columns).count()) == [("", None, 1), ("a", None, 5), ("b", None, 2)]
+    counts = tuples(filled.groupBy(rows.columns).count())
+    assert counts == [("", None, 1), ("a", None, 5), ("b", None, 2)]
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 2000, categories.BROADCAST_BYTES])
@@ -98,7 +100,8 @@ def test_codes_follow_code_points_whether_or_not_they_are_broadcast(spark, broad
     few, many = sorted(words[:-1]), sorted({cell[2] for cell in cells})
     assert tuples(coded) == [(i, few.index(a or ""), many.index(b)) for i, a, b in cells]
     assert dictionary.mode_codes() == {"few": 0, "many": many.index("hot")}
-    assert tuples(dictionary.entries.groupBy("feature").sum("n_rows")) == [("few", 3000), ("many", 3000)]
+    totals = dictionary.entries.groupBy("feature").sum("n_rows")
+    assert tuples(totals) == [("few", 3000), ("many", 3000)]
 
 
 def test_classes_are_coded_as_text(spark):
@@ -148,7 +151,7 @@ def test_numbers_can_be_declared_categories(patients):
 def test_awkward_names_and_types(spark):
     times = [datetime(2021, 1, 1, 0, 0, 0, micro, UTC) for micro in (500_000, 450_000, 0)]
     cells = [(time, Decimal(i), "cab"[i], i, i % 2) for i, time in enumerate(times)]
-    schema = "`a.b c` timestamp, `back``tick` decimal(5,2), class_name string, features int, label int"
+    schema = "`a.b c` timestamp, `back``tick` decimal, class_name string, features int, label int"
     rows, preparation = prepare(local_table(spark, cells, schema), TableSpec("label"))
     assert preparation.features == ["a.b c", "back`tick", "class_name", "features"]
     assert tuples(rows, "features", "label") == [
@@ -164,7 +167,8 @@ def test_table_without_labelled_rows_prepares_to_nothing(patients):
 
 
 def test_transform_is_one_broadcast_and_no_shuffle_of_rows(spark, tmp_path):
-    raw = spark.range(500).selectExpr("id", "id % 2 AS class", *(f"'v' || id % {n} AS c{n}" for n in (3, 5, 7)))
+    texts = [f"'v' || id % {n} AS c{n}" for n in (3, 50, 70, 90)]
+    raw = spark.range(500).selectExpr("id", "id % 2 AS class", *texts)
     table = clean_table(raw, SPEC)
     fit_preparation(table).save(str(tmp_path))
     plan = plan_of(Preparation.load(spark, str(tmp_path)).transform(table.rows, ["id"]))
@@ -200,6 +204,11 @@ def test_summary_of_the_written_sets_adds_up(spark, data_dir):
     """
     parts = " + ".join(f"n_{name} * coalesce(mean_{name}, 0)" for name in ("train", "val", "test"))
     totals = summary.selectExpr(
-        "label", "feature_idx", "feature", "n_train + n_val + n_test AS n", "mean_all", f"({parts}) / n AS weighted"
+        "label",
+        "feature_idx",
+        "feature",
+        "n_train + n_val + n_test AS n",
+        "mean_all",
+        f"({parts}) / n AS weighted",
     )
     assert_same_table(totals.toArrow(), run_sql(data_dir, statement))

@@ -38,7 +38,8 @@ def test_one_word_makes_a_column_categorical(spark):
         "newline": "1\n",
         "other_digits": "١",
     }
-    rows = local_table(spark, [["7"] * len(odd), odd.values()], ", ".join(f"{n} string" for n in odd))
+    schema = ", ".join(f"{name} string" for name in odd)
+    rows = local_table(spark, [["7"] * len(odd), odd.values()], schema)
     kinds = profiling.column_kinds(normalize_nulls(rows), list(odd)).collect()
     assert {row.column_name for row in kinds if row.kind == "numeric"} == {"gap", "signed"}
 

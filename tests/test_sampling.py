@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from colsieve.operators import sampling
@@ -24,7 +25,7 @@ def scored(spark, scores):
     ],
 )
 def test_chances_follow_the_lead_over_the_lowest(spark, scores, chances):
-    rows = sampling.with_probability(scored(spark, scores), "score", by=[], spread_by="id")
+    rows = sampling.with_probability(scored(spark, scores), "score", by=[], spread_by=F.col("id"))
     assert [row[-1] for row in tuples(rows)] == approx(chances)
 
 
@@ -37,7 +38,8 @@ def test_chances_follow_the_lead_over_the_lowest(spark, scores, chances):
     ],
 )
 def test_spin_takes_the_first_row_that_reaches_it(spark, scores, taken):
-    spins = local_table(spark, enumerate([0.0, 0.25, 0.26, 1 - 2**-53]), "draw_no long, spin double")
+    numbers = enumerate([0.0, 0.25, 0.26, 1 - 2**-53])
+    spins = local_table(spark, numbers, "draw_no long, spin double")
     drawn = sampling.roulette_sample(scored(spark, scores), ["id"], "score", spins)
     assert [row[-1] for row in tuples(drawn)] == taken
 

@@ -28,7 +28,8 @@ def as_on_a_cluster(spark):
 
 @pytest.fixture
 def rows(spark, as_on_a_cluster):
-    return spark.range(SIZE).selectExpr("id", "if(id % 2 = 0, 0, id % 999) AS key", "hash(id) % 50 AS x")
+    key = "if(id % 2 = 0, 0, id % 999) AS key"
+    return spark.range(SIZE).selectExpr("id", key, "hash(id) % 50 AS x")
 
 
 def largest_task_share(rows):
@@ -75,4 +76,5 @@ def test_oversized_results_are_refused_rather_than_cut(spark):
 
 
 def test_batches_cover_the_table(spark):
-    assert [[row.id for row in batch] for batch in in_batches(spark.range(5), 2)] == [[0, 1], [2, 3], [4]]
+    batches = in_batches(spark.range(5), 2)
+    assert [[row.id for row in batch] for batch in batches] == [[0, 1], [2, 3], [4]]

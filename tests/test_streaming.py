@@ -67,7 +67,11 @@ def assert_matches(result, data_dir, statement):
 
 def test_cleaning(spark, data_dir, trickle):
     known = catalog.table(spark, data_dir, "death_records")
-    result = trickle("record_deliveries", lambda feed, to: records.clean_records(feed, known, RECORDS, to))
+
+    def start(feed, folder):
+        return records.clean_records(feed, known, RECORDS, folder)
+
+    result = trickle("record_deliveries", start)
     assert_matches(result, data_dir, streams_sql.NEW_CLEAN_RECORDS)
 
 
@@ -84,7 +88,8 @@ def test_missing_profile(data_dir, trickle):
     def start(feed, folder):
         return records.missing_profile(feed, list(RECORD_COLUMNS), DELIVERY, folder)
 
-    assert_matches(trickle("record_deliveries", start), data_dir, streams_sql.DELIVERY_MISSING_PROFILE)
+    result = trickle("record_deliveries", start)
+    assert_matches(result, data_dir, streams_sql.DELIVERY_MISSING_PROFILE)
 
 
 def test_preparation_is_fitted_only_at_the_first_start(spark, data_dir, trickle):
@@ -97,7 +102,8 @@ def test_preparation_is_fitted_only_at_the_first_start(spark, data_dir, trickle)
     def start(feed, folder):
         return records.prepare_records(feed, fit, DELIVERY, ["record_id"], folder)
 
-    assert_matches(trickle("record_deliveries", start), data_dir, preparation_sql.PREPARED_DELIVERIES)
+    result = trickle("record_deliveries", start)
+    assert_matches(result, data_dir, preparation_sql.PREPARED_DELIVERIES)
 
 
 def test_predictions(spark, data_dir, trickle):
@@ -116,10 +122,11 @@ def test_macro_f1(data_dir, trickle):
 
 
 def test_plateau_cutoff(data_dir, trickle):
-    assert_matches(trickle("metric_log", models.plateau_cutoff), data_dir, progress_sql.PLATEAU_CUTOFF)
+    result = trickle("metric_log", models.plateau_cutoff)
+    assert_matches(result, data_dir, progress_sql.PLATEAU_CUTOFF)
 
 
-def test_ranking_recovers_from_a_crash_between_its_two_tables(spark, data_dir, trickle, monkeypatch):
+def test_ranking_survives_a_crash_between_its_two_tables(spark, data_dir, trickle, monkeypatch):
     features, write_text = catalog.feature_names(spark, data_dir), commits.write_text
 
     def fail_on_ranking(spark, path, text):
@@ -144,7 +151,9 @@ def test_watched_folder_loads_each_file_once(spark, tmp_path):
     def arrive(**contents):
         for name, content in contents.items():
             (inbox / f"{name}.xlsx").write_bytes(content)
-        job = records.ingest_workbooks(spark, str(inbox), schema, "class", str(folder), files_per_batch=2)
+        job = records.ingest_workbooks(
+            spark, str(inbox), schema, "class", str(folder), files_per_batch=2
+        )
         return job.finish().count()
 
     # The cut-off and the empty file are made up for this test.
@@ -153,7 +162,10 @@ def test_watched_folder_loads_each_file_once(spark, tmp_path):
     assert arrive(third=good) == 3
     assert arrive(empty=b"") == 3
     quarantine = WorkbookTable(spark, str(folder / "table"), schema, "class").quarantine()
-    assert tuples(quarantine, "file_name", "status") == [("cut.xlsx", "unreadable"), ("empty.xlsx", "unreadable")]
+    assert tuples(quarantine, "file_name", "status") == [
+        ("cut.xlsx", "unreadable"),
+        ("empty.xlsx", "unreadable"),
+    ]
 
 
 def test_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
@@ -164,5 +176,6 @@ def test_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
     arrivals = runner.first_arrivals(runner.read_feed(spark, str(inbox), "id long"), ["id"])
     job = runner.append_rows(arrivals, str(tmp_path / "job"), runner.CATCH_UP)
     assert tuples(job.finish()) == [(0,), (1,), (2,)]
-    assert job.query.recentProgress[0].stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+    (deduplication,) = job.query.recentProgress[0].stateOperators
+    assert deduplication.customMetrics["numDroppedDuplicateRows"] < 10
     assert dict(spark.conf.getAll) == settings

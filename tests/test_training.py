@@ -44,7 +44,8 @@ def test_gradient_matches_finite_differences():
 
     nudges = 1e-6 * np.eye(len(start.weights))
     slopes = [(loss_at(start.weights + d) - loss_at(start.weights - d)) / 2e-6 for d in nudges]
-    assert_allclose(network.loss_and_gradient(start.layers(), inputs, targets)[1], slopes, atol=1e-7)
+    _, gradient = network.loss_and_gradient(start.layers(), inputs, targets)
+    assert_allclose(gradient, slopes, atol=1e-7)
 
 
 def test_starting_weights_have_the_right_shape_and_bounds():
@@ -88,8 +89,8 @@ def test_partial_sums_meet_in_a_tree_and_networks_in_batches(rows, monkeypatch):
 
 
 def test_oversized_rows_are_never_broadcast(rows):
-    with training_set(rows, broadcast_bytes=1000) as data, pytest.raises(ValueError, match="too many"):
-        data.broadcast_blocks()
+    with pytest.raises(ValueError, match="too many"):
+        training_set(rows, broadcast_bytes=1000).broadcast_blocks()
 
 
 def test_training_stops_early_and_keeps_the_best_epoch(rows):
@@ -114,7 +115,8 @@ def test_test_rows_and_unselected_features_have_no_influence(spark, rows):
 
 def test_single_precision_stays_close(rows):
     with training_set(rows) as data:
-        exact, quick = (train_many(data, STARTS[:1], TrainingSettings(precision=p))[0] for p in ("float64", "float32"))
+        (exact,) = train_many(data, STARTS[:1])
+        (quick,) = train_many(data, STARTS[:1], TrainingSettings(precision="float32"))
     assert_allclose(quick.losses, exact.losses, rtol=1e-3)
 
 
@@ -150,8 +152,9 @@ def test_damaged_rows_are_not_usable(spark):
     whole = [0.5] * N_FEATURES
     vectors = [None, whole[1:], *([bad, *whole[1:]] for bad in (None, np.nan, np.inf, -np.inf))]
     cells = [(1, "train", 0, vector) for vector in vectors]
-    cells += [(1, "Train", 0, whole), (1, "val", None, whole), (1, "val", 4, whole), (2, "test", 3, whole)]
-    assert tuples(usable_rows(local_table(spark, cells, SCHEMA), N_FEATURES, N_CLASSES), "sample_id") == [(2,)]
+    cells += [(1, "Train", 0, whole), (1, "val", None, whole), (1, "val", 4, whole)]
+    rows = local_table(spark, [*cells, (2, "test", 3, whole)], SCHEMA)
+    assert tuples(usable_rows(rows, N_FEATURES, N_CLASSES), "sample_id") == [(2,)]
 
 
 @pytest.mark.parametrize(
@@ -172,7 +175,8 @@ def test_unsound_networks_predict_nothing(rows, stored, name, damage):
 
 def test_networks_beyond_one_batch_are_applied_too_without_a_shuffle(rows, stored):
     at_once, one_by_one = (
-        inference.apply_stored_networks(rows, stored, N_FEATURES, N_CLASSES, size) for size in (9, 1)
+        inference.apply_stored_networks(rows, stored, N_FEATURES, N_CLASSES, batch_size)
+        for batch_size in (9, 1)
     )
     assert tuples(at_once) == tuples(one_by_one) and at_once.count() == 2 * rows.count()
     assert count_shuffles(plan_of(at_once)) == 0

@@ -45,7 +45,8 @@ def test_invalid_masks_and_scores_have_no_fitness(spark):
     scores = [("101", f1) for f1 in (None, float("nan"), -0.1, 1.1)]
     rows = local_table(spark, masks + scores, "mask_key string, f1 double")
     assert trials.usable_scores(rows, 3).count() == 0
-    assert set(tuples(trials.with_fitness(rows, 3), "n_selected", "fitness")) == {(None, None), (2, None)}
+    found = tuples(trials.with_fitness(rows, 3), "n_selected", "fitness")
+    assert found == [(None, None)] * len(masks) + [(2, None)] * len(scores)
 
 
 def test_earliest_trial_and_run_win_ties(usable):
@@ -82,7 +83,8 @@ def test_only_a_strict_gain_changes_the_history(usable):
 
 
 def test_equal_f1_with_more_features_is_off_the_frontier(spark):
-    log = [(1, 1, i, 0, mask, f1) for i, (mask, f1) in enumerate([("100", 0.6), ("110", 0.6), ("011", 0.6), ("111", 0.7)])]
+    scores = [("100", 0.6), ("110", 0.6), ("011", 0.6), ("111", 0.7)]
+    log = [(1, 1, number, 0, *score) for number, score in enumerate(scores)]
     sizes = trials.size_tradeoff(trials.usable_scores(local_table(spark, log, SCHEMA), 3))
     assert tuples(sizes, "n_selected", "n_masks", "best_mask", "on_frontier") == [
         (1, 1, "100", True),
@@ -93,7 +95,8 @@ def test_equal_f1_with_more_features_is_off_the_frontier(spark):
 
 def test_elite_is_cut_before_a_study_is_gathered(usable):
     elite = trials.elite_subsets(usable, top=2)
-    assert tuples(elite, "study_id", "mask_key", "n_runs") == [(1, "011", 1), (1, "101", 1), (2, "000", 2)]
+    found = tuples(elite, "study_id", "mask_key", "n_runs")
+    assert found == [(1, "011", 1), (1, "101", 1), (2, "000", 2)]
     assert "row_number(), 2, Partial" in plan_of(elite)
 
 
