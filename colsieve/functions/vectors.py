@@ -1,4 +1,6 @@
-"""Expressions on arrays of doubles: feature vectors and the logits of a classifier."""
+"""Expressions on feature vectors and logits, and on the names of their positions."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,3 +24,8 @@ def log_loss(logits: Column, label: Column) -> Column:
     peak = F.array_max(logits)
     mass = F.aggregate(logits, F.lit(0.0), lambda total, logit: total + F.exp(logit - peak))
     return F.log(mass) + (peak - F.get(logits, label))
+
+
+def name_at(names: Iterable[str], position: Column | str) -> Column:
+    """The name at a position, from 0, in a short list such as the features or the classes."""
+    return F.get(F.lit(list(names)).cast("array<string>"), position)

@@ -156,7 +156,9 @@ class TrainingSet:
             self._cached[name] = derive(self.rows.repartition(self.partitions)).persist()
         return self._cached[name]
 
-    def sum_over_blocks(self, measure: Callable[[Iterable[Block]], np.ndarray]) -> np.ndarray:
+    def sum_over_blocks(
+        self, measure: Callable[[Iterable[Block]], np.ndarray], held_out_only: bool = False
+    ) -> np.ndarray:
         """One pass: `measure` each partition's blocks, and add the flattened results in a tree."""
         height = self.n_features + 1
 
@@ -170,7 +172,11 @@ class TrainingSet:
             branch = partials["branch"][0].as_py() // FAN_IN
             return pa.table({"branch": [branch], "total": [total.tobytes()]})
 
-        partials = self.cached("blocks", _pack).mapInArrow(measure_partition, _PARTIAL_SUM)
+        if held_out_only:
+            blocks = self.cached("held-out blocks", lambda rows: _pack(rows.where("held_out")))
+        else:
+            blocks = self.cached("blocks", _pack)
+        partials = blocks.mapInArrow(measure_partition, _PARTIAL_SUM)
         n_partials = self.partitions
         while n_partials > FAN_IN:
             n_partials = math.ceil(n_partials / FAN_IN)

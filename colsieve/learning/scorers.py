@@ -20,18 +20,15 @@ from colsieve.functions.masks import positions_of
 from colsieve.functions.randomness import DEFAULT_SEED
 from colsieve.learning.dataset import Block, TrainingSet
 from colsieve.learning.network import Network
+from colsieve.learning.tallies import macro_f1_of, tally
 from colsieve.learning.training import TrainingSettings, train_many
+from colsieve.operators.metrics import macro_f1
 from colsieve.session import run_together
 
 Scorer = Callable[[TrainingSet, Sequence[str]], Sequence[float]]
 
-
-def macro_f1_of(confusion: np.ndarray) -> float:
-    """The mean F1 of the classes that occur in a confusion matrix; 0 if it is empty."""
-    mentions = confusion.sum(axis=0) + confusion.sum(axis=1)
-    occurs = mentions > 0
-    scores = 2 * confusion.diagonal()[occurs] / mentions[occurs]
-    return float(scores.mean()) if len(scores) else 0.0
+# Distances are taken for this many pairs of a mask and a class at a time.
+_PAIRS_AT_ONCE = 128
 
 
 @dataclass(frozen=True)
@@ -45,7 +42,7 @@ class NetworkScorer:
         if not data.can_validate:
             return [0.0] * len(masks)
         starts = [Network.random(mask, data.n_classes, self.seed) for mask in masks]
-        return [macro_f1_of(fit.confusion) for fit in train_many(data, starts, self.training)]
+        return [fit.val_f1 for fit in train_many(data, starts, self.training)]
 
 
 @dataclass(frozen=True)
@@ -63,19 +60,21 @@ class CentroidScorer:
         labels = np.flatnonzero(data.class_sizes[0])
         centres, n_classes, tolerance = data.class_means[labels], data.n_classes, self.tolerance
         bits = np.array([[bit == "1" for bit in mask] for mask in masks])
-        first_cells = np.arange(len(masks))[:, None] * n_classes**2
+        step = max(1, _PAIRS_AT_ONCE // len(labels))
 
-        def count_outcomes(blocks: Iterable[Block]) -> np.ndarray:
-            counts, selection = np.zeros(len(masks) * n_classes**2), bits.astype(float)
-            for block in (block for block in blocks if block.held_out):
-                distances = selection @ (block.inputs[:-1] - centres[:, :, None]) ** 2
-                nearest = (distances <= distances.min(axis=0) + tolerance).argmax(axis=0)
-                cells = first_cells + block.labels * n_classes + labels[nearest]
-                counts += np.bincount(cells.ravel(), minlength=len(counts))
-            return counts
+        def tally_masks(blocks: Iterable[Block]) -> np.ndarray:
+            totals = np.zeros((len(bits), 2, n_classes))
+            for block in blocks:
+                squares = (block.inputs[:-1] - centres[:, :, None]) ** 2
+                for start in range(0, len(bits), step):
+                    distances = bits[start : start + step].astype(float) @ squares
+                    nearest = (distances <= distances.min(axis=0) + tolerance).argmax(axis=0)
+                    for total, predictions in zip(totals[start:], labels[nearest]):
+                        total += tally(block.labels, predictions, n_classes)
+            return totals
 
-        confusions = data.sum_over_blocks(count_outcomes).reshape(-1, n_classes, n_classes)
-        return [macro_f1_of(confusion) for confusion in confusions]
+        tallies = data.sum_over_blocks(tally_masks, held_out_only=True)
+        return [macro_f1_of(totals) for totals in tallies.reshape(len(masks), 2, n_classes)]
 
 
 @dataclass(frozen=True, repr=False)
@@ -110,8 +109,4 @@ class EstimatorScorer:
             if self.classifier.hasParam(f"{role}Col")
         }
         model = self.classifier.fit(cases.where(~held_out), columns)
-        counts = model.transform(cases.where(held_out)).groupBy("label", "prediction").count()
-        confusion = np.zeros((n_classes, n_classes))
-        for label, prediction, count in counts.collect():
-            confusion[label, int(prediction)] = count
-        return macro_f1_of(confusion)
+        return macro_f1(model.transform(cases.where(held_out)), [], n_classes).first().macro_f1

@@ -11,7 +11,7 @@ from colsieve.functions.masks import fitness_of, is_mask, mask_of, positions_of
 from colsieve.functions.randomness import DEFAULT_SEED, random_bits
 from colsieve.learning.dataset import TrainingSet
 from colsieve.learning.scorers import Scorer
-from colsieve.operators.bounded import in_batches, local_table
+from colsieve.operators.bounded import collect_at_most, in_batches, local_table
 from colsieve.sources.commits import Commits
 from colsieve.sources.shared_folder import fresh_folder, stage
 from colsieve.sources.stores import ScoreStore
@@ -121,7 +121,7 @@ def ranking_cutoffs(
 ) -> DataFrame:
     """Score the top 1, 2, ... features of a ranking, and choose a cut on validation rows alone."""
     width = validation.n_features
-    ranked = ranking.orderBy("rank_no").take(width)
+    ranked = collect_at_most(ranking.orderBy("rank_no"), width, "ranked features")
     masks = [mask_of({row.feature_idx for row in ranked[: i + 1]}, width) for i in range(width)]
     val_f1, test_f1 = (score_masks(data, masks, scorer) for data in (validation, test))
     fitness = {mask: fitness_of(mask, f1) for mask, f1 in val_f1.items()}

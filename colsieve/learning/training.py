@@ -8,6 +8,7 @@ broadcast, and trains them over the partitioned rows if not.
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from itertools import batched
 from typing import NamedTuple
 
@@ -16,6 +17,7 @@ import pyarrow as pa
 
 from colsieve.learning.dataset import BLOCK_ROWS, Block, TrainingSet
 from colsieve.learning.network import Network, logits, loss, loss_and_gradient
+from colsieve.learning.tallies import macro_f1_of, tally
 
 # Adam's decay rates for the gradient and its square, and its guard against division by zero.
 BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
@@ -48,12 +50,12 @@ class Fit(NamedTuple):
     """A trained network with the weights of its best epoch.
 
     `losses` has a row per epoch: the train loss before its step and the validation loss after
-    it. `confusion` counts the held-out rows by true and by predicted class.
+    it. `val_f1` is the network's macro-F1 on the held-out rows.
     """
 
     network: Network
     losses: np.ndarray
-    confusion: np.ndarray
+    val_f1: float
 
     @property
     def best_epoch(self) -> int:
@@ -78,8 +80,8 @@ def train_over_rows(
             measured = _measure_all(data, [descent.network for descent in live], settings.precision)
             for descent, sums in zip(live, measured):
                 descent.advance(sums)
-        confusions = _confusions(data, [descent.best for descent in descents])
-        fits += [descent.fit(confusion) for descent, confusion in zip(descents, confusions)]
+        tallies = data.sum_over_blocks(partial(_tally, [descent.best for descent in descents]))
+        fits += map(_Descent.fit, descents, tallies.reshape(len(group), 2, -1))
     return fits
 
 
@@ -98,20 +100,19 @@ def train_many(
             cases = list(_merged(blocks, descent.network, loss_weights, settings.precision))
             while not descent.finished:
                 descent.advance(_measure(descent.network.layers(settings.precision), cases))
-            fit = descent.fit(_count_outcomes(blocks, [descent.best])[0])
-            arrays = {"weights": fit.network.weights, "losses": fit.losses, "counts": fit.confusion}
-            packed = {name: [array.tobytes()] for name, array in arrays.items()}
-            yield pa.record_batch({"id": [number], **packed})
+            best, losses, f1 = descent.fit(_tally([descent.best], blocks)[0])
+            packed = {"weights": [best.weights.tobytes()], "losses": [losses.tobytes()]}
+            yield pa.record_batch({"id": [number], **packed, "f1": [f1]})
 
     tasks = min(len(starts), 4 * data.spark.sparkContext.defaultParallelism)
     trained = data.spark.range(len(starts), numPartitions=tasks).mapInArrow(
-        train_share, "id long, weights binary, losses binary, counts binary"
+        train_share, "id long, weights binary, losses binary, f1 double"
     )
     return [
         Fit(
             replace(starts[row.id], weights=np.frombuffer(row.weights)),
             np.frombuffer(row.losses).reshape(-1, 2),
-            np.frombuffer(row.counts).reshape(data.n_classes, data.n_classes),
+            row.f1,
         )
         for row in sorted(trained.collect())
     ]
@@ -140,8 +141,9 @@ class _Descent:
             self._train_loss = sums[_TRAIN_LOSS]
             self._step(sums[_GRADIENT:])
 
-    def fit(self, confusion: np.ndarray) -> Fit:
-        return Fit(self.best, np.array(self._losses), confusion)
+    def fit(self, tallies: np.ndarray) -> Fit:
+        """The result, given the held-out tallies of the best weights."""
+        return Fit(self.best, np.array(self._losses), macro_f1_of(tallies))
 
     def _end_epoch(self, val_loss: float) -> None:
         self._losses.append((self._train_loss, val_loss))
@@ -218,16 +220,10 @@ def _measure_all(data: TrainingSet, networks: list[Network], precision: str) ->
     return np.split(data.sum_over_blocks(measure), ends[:-1])
 
 
-def _count_outcomes(blocks: Iterable[Block], networks: Sequence[Network]) -> np.ndarray:
-    n_classes = networks[0].n_classes
-    counts = np.zeros((len(networks), n_classes, n_classes))
+def _tally(networks: Sequence[Network], blocks: Iterable[Block]) -> np.ndarray:
+    totals = np.zeros((len(networks), 2, networks[0].n_classes))
     for block in (block for block in blocks if block.held_out):
-        for confusion, network in zip(counts, networks):
+        for total, network in zip(totals, networks):
             outputs = logits(network.layers(), block.inputs[network.positions])
-            np.add.at(confusion, (block.labels, outputs.argmax(axis=0)), 1)
-    return counts
-
-
-def _confusions(data: TrainingSet, networks: Sequence[Network]) -> np.ndarray:
-    counts = data.sum_over_blocks(lambda blocks: _count_outcomes(blocks, networks))
-    return counts.reshape(len(networks), data.n_classes, data.n_classes)
+            total += tally(block.labels, outputs.argmax(axis=0), network.n_classes)
+    return totals

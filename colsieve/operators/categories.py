@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from colsieve.functions.cells import as_category, column
+from colsieve.functions.vectors import name_at
 from colsieve.operators.bounded import collect_at_most, local_table
 from colsieve.operators.running import accumulate, with_position
 from colsieve.operators.skew import salted_lookup
@@ -110,7 +111,7 @@ def count_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     cells = F.array([as_category(rows.schema[name]) for name in columns])
     values = rows.select(F.posexplode(cells).alias("i", "category"))
     counts = values.groupBy("i", "category").count()
-    feature = F.get(F.lit(list(columns)), "i")
+    feature = name_at(columns, "i")
     return counts.select(feature, "category", "count").toDF("feature", "category", "n_rows")
 
 

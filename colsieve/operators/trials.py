@@ -18,6 +18,7 @@ from colsieve.functions.masks import (
     selected_items,
     selects,
 )
+from colsieve.functions.vectors import name_at
 from colsieve.operators.running import accumulate
 from colsieve.operators.sketches import estimate_distinct
 
@@ -121,7 +122,7 @@ def rank_features(winners: DataFrame, by: Sequence[str], features: Sequence[str]
     return selection_frequency(winners, by, len(features)).select(
         *by,
         "feature_idx",
-        F.get(F.lit(list(features)), "feature_idx").alias("feature_name"),
+        name_at(features, "feature_idx").alias("feature_name"),
         "n_winners",
         "selection_frequency",
         F.row_number().over(ranked).alias("rank_no"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colsieve.functions.vectors import name_at
 from colsieve.operators import categories, numeric, preparation
 from colsieve.operators.bounded import local_table
 from colsieve.operators.cleaning import TableSpec, clean_rows
@@ -74,7 +75,7 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, fitted = preparation.prepare(table(spark, data_dir, "death_records"), RECORDS)
     position = F.posexplode("features").alias("feature_idx", "feature_value")
     cells = rows.select("record_id", "label", position)
-    return cells.withColumn("feature", F.get(F.lit(fitted.features), "feature_idx"))
+    return cells.withColumn("feature", name_at(fitted.features, "feature_idx"))
 
 
 def prepare_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,8 +94,8 @@ def prepare_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
     rows, fitted = preparation.prepare_and_split(table(spark, data_dir, "death_records"), RECORDS)
     summary = summarize_splits(publish_training_table(fresh_folder(spark, "sets"), rows, fitted))
     return summary.select(
-        F.get(F.lit(fitted.classes), "label").alias("class_name"),
-        F.get(F.lit(fitted.features), "feature_idx").alias("feature"),
+        name_at(fitted.classes, "label").alias("class_name"),
+        name_at(fitted.features, "feature_idx").alias("feature"),
         "*",
     )
 

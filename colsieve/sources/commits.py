@@ -23,9 +23,14 @@ class Commits:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def folders(self) -> list[str]:
-        """The folder of every finished write, oldest first."""
-        return [f"{self.path}/{name}" for name in self._finished().values()]
+    def last_number(self) -> int:
+        """The number of the newest finished write, or -1 if there is none."""
+        return max(self._finished(), default=-1)
+
+    def folders(self, since: int = 0) -> list[str]:
+        """The folder of every finished write from number `since` on, oldest first."""
+        finished = self._finished()
+        return [f"{self.path}/{finished[number]}" for number in finished if number >= since]
 
     def latest(self) -> str:
         """The folder of the newest finished write, which replaces all earlier editions."""
@@ -41,7 +46,7 @@ class Commits:
         Writes that share a `number`, such as the replays of a micro-batch, count once.
         """
         if number is None:
-            number = max(self._finished(), default=-1) + 1
+            number = self.last_number() + 1
         name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
         yield f"{self.path}/{name}"
         write_text(self.spark, f"{self.path}/_finished/{name}", "")
@@ -51,9 +56,9 @@ class Commits:
         with self.new(number) as folder:
             rows.write.parquet(folder)
 
-    def read(self, schema: StructType | str, part: str = "") -> DataFrame:
-        """The Parquet rows of all finished writes, or of the subfolder `part` in each of them."""
-        paths = [f"{folder}/{part}" for folder in self.folders()]
+    def read(self, schema: StructType | str, part: str = "", since: int = 0) -> DataFrame:
+        """The Parquet rows in the `folders`, or in the subfolder `part` of each."""
+        paths = [f"{folder}/{part}" for folder in self.folders(since)]
         if not paths:
             return local_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*paths)

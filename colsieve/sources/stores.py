@@ -1,12 +1,12 @@
 """Tables that are kept current by merges.
 
 A merge adds only what has changed, in one commit, so repeating or interrupting it loses and
-doubles nothing, and no merge rewrites the table.
+doubles nothing.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -81,7 +81,7 @@ class RecordStore:
         offered = latest_per_key(revisions, self._key, self._version).alias("offered")
         stored = self._revisions.read(self._schema).alias("stored")
 
-        def version(side: str):
+        def version(side: str) -> Column:
             return F.struct([f"{side}.{name}" for name in self._version])
 
         same_key = [F.col(f"stored.{name}") == F.col(f"offered.{name}") for name in self._key]
@@ -93,3 +93,47 @@ class RecordStore:
         revisions = self._revisions.read(self._schema)
         untouched = self._base.read(self._schema).join(revisions, self._key, "left_anti")
         return latest_per_key(revisions, self._key, self._version).unionByName(untouched)
+
+
+class CurrentRows:
+    """A table in which each micro-batch of a stream replaces the rows of the keys it has changed.
+
+    A batch writes only its changes, but every `snapshot_every`-th writes all rows. Readers start
+    at the last of those, so reading does not slow down however long the stream has run.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        snapshot_every: int = 32,
+    ):
+        self._batches = Commits(spark, path)
+        self._schema = StructType([*schema]).add("_batch", "long")
+        self._key = key
+        self._snapshot_every = snapshot_every
+
+    def update(self, changed: DataFrame, batch_id: int) -> None:
+        """Store a batch's rows. Batch ids must count up from 0; the replays of one count once."""
+        rows = changed.withColumn("_batch", F.lit(batch_id).cast("long"))
+        if batch_id > 0 and batch_id % self._snapshot_every == 0:
+            rows = latest_per_key(self._versions().unionByName(rows), self._key, ["_batch"])
+        self._batches.append(rows, batch_id)
+
+    def changes(self, batch_id: int) -> DataFrame:
+        """The rows that the newest batch, which has this id, has changed."""
+        rows = self._batches.read(self._schema, since=batch_id)
+        return rows.where(F.col("_batch") == batch_id).drop("_batch")
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows; only those that agree with a row of `matching`, if that is given."""
+        rows = self._versions()
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        return latest_per_key(rows, self._key, ["_batch"]).drop("_batch")
+
+    def _versions(self) -> DataFrame:
+        last = self._batches.last_number()
+        return self._batches.read(self._schema, since=last - last % self._snapshot_every)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from colsieve.learning.inference import apply_stored_networks, name_predictions
 from colsieve.operators import histories, metrics, trials
+from colsieve.sources.stores import CurrentRows
 from colsieve.streaming.runner import (
     CATCH_UP,
-    CurrentRows,
     StreamJob,
     Trigger,
     append_rows,

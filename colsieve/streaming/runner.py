@@ -10,13 +10,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from colsieve.operators.bounded import local_table
-from colsieve.sources.commits import Commits
-from colsieve.sources.stores import latest_per_key
+from colsieve.sources.stores import CurrentRows
 
 # The arguments of `DataStreamWriter.trigger`.
 Trigger = Mapping[str, object]
@@ -46,30 +44,6 @@ class StreamJob(NamedTuple):
         return self.result()
 
 
-class CurrentRows:
-    """A table in which each micro-batch replaces the rows of the keys that it has changed."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str]):
-        self._batches = Commits(spark, path)
-        self._schema = StructType([*schema]).add("_batch", "long")
-        self._key = key
-
-    def update(self, changed: DataFrame, batch_id: int) -> None:
-        """Store a batch's rows. The replays of a batch count once."""
-        self._batches.append(changed.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id)
-
-    def changes(self, batch_id: int) -> DataFrame:
-        """The rows that one batch has stored."""
-        return self._batches.read(self._schema).where(F.col("_batch") == batch_id).drop("_batch")
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows; only those that agree with a row of `matching`, if that is given."""
-        rows = self._batches.read(self._schema)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        return latest_per_key(rows, self._key, ["_batch"]).drop("_batch")
-
-
 def read_feed(
     spark: SparkSession, path: str, schema: StructType | str, bytes_per_batch: int = 64 * 2**30
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from colsieve.operators.bounded import local_table
 from colsieve.sources import shared_folder
 from colsieve.sources.commits import Commits
 from colsieve.sources.delimited import read_csv, write_csv
-from colsieve.sources.stores import RecordStore, ScoreStore
+from colsieve.sources.stores import CurrentRows, RecordStore, ScoreStore
 from tests.helpers import assert_same_table, tuples
 
 SCORES = "study_id long, mask_key string, f1 double"
@@ -100,6 +100,18 @@ def test_latest_revision_wins_in_any_order_of_arrival(spark, tmp_path, batches):
     assert tuples(store.read()) == [(1, 7, 11, None), (2, None, None, "base"), (3, 2, 3, "NULL")]
 
 
+def test_current_rows_are_read_from_the_last_snapshot_on(spark, tmp_path):
+    def batch(number):
+        return local_table(spark, [(-1, number), (number, number)], "key int, value int")
+
+    table = CurrentRows(spark, str(tmp_path), batch(0).schema, ["key"], snapshot_every=2)
+    for number in (0, 1, 2, 2, 3):
+        table.update(batch(number), number)
+        assert tuples(table.changes(number)) == tuples(batch(number))
+        assert tuples(table.read()) == [(-1, number), *((n, n) for n in range(number + 1))]
+    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 2
+
+
 def test_staged_rows_lie_in_the_shared_folder(spark):
     staged = shared_folder.stage(spark.range(3), "test")
     root = shared_folder.shared_folder(spark).removeprefix("file:")

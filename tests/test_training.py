@@ -1,10 +1,12 @@
 """The network's arithmetic, its distributed training, and its application."""
 
+import os
 from dataclasses import replace
 
 import numpy as np
 import pytest
 from numpy.testing import assert_allclose
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from colsieve.learning import dataset, inference, network, training
@@ -14,7 +16,7 @@ from colsieve.learning.network import Network
 from colsieve.learning.training import TrainingSettings, train_many, train_over_rows
 from colsieve.operators.bounded import local_table
 from tests.cohorts import N_CLASSES, N_FEATURES, SCHEMA, as_rows, planted_cohort, train_by_hand
-from tests.helpers import count_shuffles, plan_of, tuples
+from tests.helpers import count_shuffles, macro_f1, plan_of, tuples
 
 SHORT = TrainingSettings(max_epochs=5)
 STARTS = [Network.random(mask, N_CLASSES, seed=1) for mask in ("111111", "101000")]
@@ -73,8 +75,8 @@ def test_every_way_of_training_matches_training_in_one_piece(rows, stored, train
         expected = train_by_hand(start.asDict(), *planted_cohort(), max_epochs=5)
         assert_allclose(fit.losses, expected.curve, rtol=1e-10)
         outputs = inference.apply_networks(rows.where("split_name = 'val'"), {0: fit.network})
-        cells = inference.name_predictions(outputs, "abcd").groupBy("label", "prediction").count()
-        assert tuples(cells) == [(*at, n) for at, n in np.ndenumerate(fit.confusion) if n]
+        cases = inference.name_predictions(outputs, "abcd").toPandas()
+        assert_allclose(fit.val_f1, macro_f1(cases.label, cases.prediction), rtol=1e-12)
 
 
 def test_partial_sums_meet_in_a_tree_and_networks_in_batches(rows, monkeypatch):
@@ -120,6 +122,26 @@ def test_single_precision_stays_close(rows):
     assert_allclose(quick.losses, exact.losses, rtol=1e-3)
 
 
+def test_pass_survives_lost_blocks_and_dying_workers(spark, rows):
+    def count_labels(blocks):
+        counts = sum(np.bincount(block.labels, minlength=N_CLASSES) for block in blocks)
+        task = TaskContext.get()
+        if task.partitionId() == 1 and task.attemptNumber() == 0:
+            os._exit(1)
+        return counts
+
+    context = spark.sparkContext._jsc
+    with training_set(rows, partitions=3) as data:
+        first = data.sum_over_blocks(count_labels)
+        storage, cache = context.sc().env().blockManager(), max(context.getPersistentRDDs())
+        block = spark._jvm.org.apache.spark.storage.RDDBlockId(cache, 0)
+        assert storage.getStatus(block).isDefined()
+        storage.removeRdd(cache)
+        assert storage.getStatus(block).isEmpty()
+        second = data.sum_over_blocks(count_labels)
+        assert first.tolist() == second.tolist() == data.class_sizes.sum(axis=0).tolist()
+
+
 def test_cache_is_released(spark, rows):
     cached = spark.sparkContext._jsc.getPersistentRDDs
     before = set(cached())
