@@ -1,6 +1,8 @@
 """How a raw cell is read: as a gap, as a number or as a category."""
 
-from collections.abc import Sequence
+import json
+import zlib
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -71,9 +73,22 @@ def group_name(field: T.StructField) -> Column:
     return F.coalesce(as_category(field), F.lit(NULL_TEXT))
 
 
-def scaled(number: Column, low: float, high: float) -> Column:
+def look_up(codes: Mapping[str, int], text: Column) -> Column:
+    """The text's code in a small table, or null. The table becomes a constant of the plan.
+
+    Spark searches a map entry by entry, so the table is hashed into many maps of a few entries.
+    """
+    buckets = [{} for _ in range(len(codes) // 8 + 1)]
+    for key, code in codes.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = code
+    table = F.from_json(F.lit(json.dumps(buckets)), "array<map<string, bigint>>")
+    bucket = (F.crc32(text) % len(buckets)).cast("int") if len(buckets) > 1 else 0
+    return F.try_element_at(F.get(table, bucket), text)
+
+
+def scaled(number: Column | float, low: float, high: float) -> Column | float:
     """Map `low` to 0 and `high` to 1 without clipping. An empty range only shifts the number."""
-    return (number - low) / (high - low or 1.0)
+    return (number - low) / ((high - low) or 1.0)
 
 
 def content_digest(columns: Sequence[str]) -> Column:
@@ -81,7 +96,8 @@ def content_digest(columns: Sequence[str]) -> Column:
 
     Among a trillion different rows, the chance that any two share a digest is about 1e-15.
     """
-    # `xxhash64` skips nulls, so a flag per column keeps a value from passing for its neighbour's.
-    parts = [part for cell in map(column, columns) for part in (F.isnull(cell), cell)]
-    halves = [F.lpad(F.hex(F.xxhash64(F.lit(half), *parts)), 16, "0") for half in ("high", "low")]
-    return F.unhex(F.concat(*halves))
+    cells = [column(name) for name in columns]
+    # `xxhash64` skips nulls, so without these flags a value could pass for its neighbour's.
+    gaps = F.array([F.isnull(cell) for cell in cells])
+    halves = [F.xxhash64(F.lit(half), gaps, *cells) for half in ("high", "low")]
+    return F.unhex(F.concat(*(F.lpad(F.hex(half), 16, "0") for half in halves)))

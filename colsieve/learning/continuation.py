@@ -4,10 +4,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from colsieve.bounded import local_table
 from colsieve.learning.dataset import TrainingSet
 from colsieve.learning.inference import NETWORK_SCHEMA, network_table, sound_networks
 from colsieve.learning.training import TrainingSettings, train_over_rows
-from colsieve.operators.bounded import local_table
 from colsieve.sources.commits import Commits
 from colsieve.sources.outputs import write_tables
 

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from colsieve.bounded import collect_at_most
 from colsieve.functions.vectors import is_finite_vector
 from colsieve.operators.splitting import SPLITS
 
@@ -97,7 +98,10 @@ class TrainingSet:
     def class_sizes(self) -> np.ndarray:
         """Rows per class: the train counts, then the held-out counts."""
         sizes = np.zeros((2, self.n_classes), np.int64)
-        for held_out, label, size in self.rows.groupBy("held_out", "label").count().collect():
+        counts = self.rows.groupBy("held_out", "label").count()
+        for held_out, label, size in collect_at_most(counts, sizes.size, "labels in two splits"):
+            if label not in range(self.n_classes):
+                raise ValueError(f"label {label} is no class code; see `usable_rows`")
             sizes[int(held_out), label] = size
         return sizes
 
@@ -157,13 +161,19 @@ class TrainingSet:
         return self._cached[name]
 
     def sum_over_blocks(
-        self, measure: Callable[[Iterable[Block]], np.ndarray], held_out_only: bool = False
+        self,
+        measure: Callable[[Iterable[Block]], np.ndarray],
+        precision: str = "float64",
+        held_out_only: bool = False,
     ) -> np.ndarray:
-        """One pass: `measure` each partition's blocks, and add the flattened results in a tree."""
+        """One pass: `measure` each partition's blocks, and add the flattened results in a tree.
+
+        Blocks are cached in the given `precision`, so single precision halves what a pass reads.
+        """
         height = self.n_features + 1
 
         def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = measure(_unpack(batches, height)).astype(np.float64)
+            total = measure(_unpack(batches, height, precision)).astype(np.float64)
             branch = TaskContext.get().partitionId() // FAN_IN
             yield pa.record_batch({"branch": [branch], "total": [total.tobytes()]})
 
@@ -172,10 +182,10 @@ class TrainingSet:
             branch = partials["branch"][0].as_py() // FAN_IN
             return pa.table({"branch": [branch], "total": [total.tobytes()]})
 
-        if held_out_only:
-            blocks = self.cached("held-out blocks", lambda rows: _pack(rows.where("held_out")))
-        else:
-            blocks = self.cached("blocks", _pack)
+        wanted = "held_out" if held_out_only else "true"
+        blocks = self.cached(
+            f"{precision} blocks where {wanted}", lambda rows: _pack(rows.where(wanted), precision)
+        )
         partials = blocks.mapInArrow(measure_partition, _PARTIAL_SUM)
         n_partials = self.partitions
         while n_partials > FAN_IN:
@@ -205,24 +215,24 @@ def _cut_into_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
                 yield Block(held_out, labels, input_matrix(part["features"]))
 
 
-def _pack(rows: DataFrame) -> DataFrame:
+def _pack(rows: DataFrame, precision: str) -> DataFrame:
     """One row per block. Its bytes cross to Python in every pass without any work per case."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held_out, labels, inputs in _cut_into_blocks(batches):
-            packed = {"labels": [labels.tobytes()], "inputs": [inputs.tobytes()]}
+            packed = {"labels": [labels.tobytes()], "inputs": [inputs.astype(precision).tobytes()]}
             yield pa.record_batch({"held_out": [held_out], **packed})
 
     return rows.mapInArrow(pack, "held_out boolean, labels binary, inputs binary")
 
 
-def _unpack(batches: Iterable[pa.RecordBatch], height: int) -> Iterator[Block]:
+def _unpack(batches: Iterable[pa.RecordBatch], height: int, precision: str) -> Iterator[Block]:
     for batch in batches:
         for held_out, labels, inputs in zip(*batch.columns):
             yield Block(
                 held_out.as_py(),
                 np.frombuffer(labels.as_buffer(), np.int64),
-                np.frombuffer(inputs.as_buffer()).reshape(height, -1),
+                np.frombuffer(inputs.as_buffer(), precision).reshape(height, -1),
             )
 
 

@@ -33,7 +33,7 @@ _PAIRS_AT_ONCE = 128
 
 @dataclass(frozen=True)
 class NetworkScorer:
-    """Trains the class-weighted network on each subset. A mask's start depends on `seed` alone."""
+    """Trains the class-weighted network on each subset. Its start follows from mask and seed."""
 
     training: TrainingSettings = TrainingSettings(precision="float32")
     seed: int = DEFAULT_SEED

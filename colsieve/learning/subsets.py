@@ -7,13 +7,13 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from colsieve.bounded import collect_at_most, in_batches, local_table
 from colsieve.functions.masks import fitness_of, is_mask, mask_of, positions_of
 from colsieve.functions.randomness import DEFAULT_SEED, random_bits
 from colsieve.learning.dataset import TrainingSet
 from colsieve.learning.scorers import Scorer
-from colsieve.operators.bounded import collect_at_most, in_batches, local_table
+from colsieve.shared_folder import fresh_folder, stage
 from colsieve.sources.commits import Commits
-from colsieve.sources.shared_folder import fresh_folder, stage
 from colsieve.sources.stores import ScoreStore
 
 SCORE_SCHEMA = "mask_key string, n_selected int, f1 double, fitness double"

@@ -34,6 +34,7 @@ class TrainingSettings:
     """Training ends after `max_epochs`, or `patience` epochs without a lower validation loss.
 
     `precision` applies within a block; sums over blocks and the weights are always doubles.
+    "float32" is twice as fast, but lets the order of the rows show in the last digits.
     """
 
     max_epochs: int = 150
@@ -80,7 +81,8 @@ def train_over_rows(
             measured = _measure_all(data, [descent.network for descent in live], settings.precision)
             for descent, sums in zip(live, measured):
                 descent.advance(sums)
-        tallies = data.sum_over_blocks(partial(_tally, [descent.best for descent in descents]))
+        best = [descent.best for descent in descents]
+        tallies = data.sum_over_blocks(partial(_tally, best), settings.precision)
         fits += map(_Descent.fit, descents, tallies.reshape(len(group), 2, -1))
     return fits
 
@@ -167,7 +169,7 @@ def _weighted(blocks: Iterable[Block], loss_weights: np.ndarray, precision: str)
     for held_out, labels, inputs in blocks:
         targets = np.zeros((loss_weights.shape[1], len(labels)), precision)
         targets[labels, np.arange(len(labels))] = loss_weights[int(held_out), labels]
-        yield held_out, inputs.astype(precision, copy=False), targets
+        yield held_out, inputs, targets
 
 
 def _merged(
@@ -217,7 +219,7 @@ def _measure_all(data: TrainingSet, networks: list[Network], precision: str) ->
                 part += _measure(layers, [(held_out, inputs[positions], targets)])
         return total
 
-    return np.split(data.sum_over_blocks(measure), ends[:-1])
+    return np.split(data.sum_over_blocks(measure, precision), ends[:-1])
 
 
 def _tally(networks: Sequence[Network], blocks: Iterable[Block]) -> np.ndarray:

@@ -8,20 +8,19 @@ from itertools import accumulate as running_totals
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from colsieve.functions.cells import as_category, column
+from colsieve.bounded import collect_at_most, local_table
+from colsieve.functions.cells import as_category, column, look_up
 from colsieve.functions.vectors import name_at
-from colsieve.operators.bounded import collect_at_most, local_table
 from colsieve.operators.running import accumulate, with_position
 from colsieve.operators.skew import salted_lookup
-from colsieve.sources.shared_folder import read_text, stage, write_text
+from colsieve.shared_folder import read_text, stage, write_text
 
-# Dictionaries are broadcast, smallest first, while together they stay within this size.
+# Smallest first, dictionaries become constants of the plan while together they stay within the
+# first size, and are broadcast while they stay within the second. The others are shuffled.
+CONSTANT_BYTES = 2 * 2**20
 BROADCAST_BYTES = 32 * 2**20
 _BYTES_PER_ENTRY = 64
 
-# Searching a list of up to this many values is cheaper than a join.
-_SHORT_LIST = 32
-
 # A column with more values than this is no classification target.
 MAX_CLASSES = 100_000
 
@@ -49,7 +48,7 @@ class Dictionary:
             as there are rows. Its `n_rows` counts the gaps towards the mode, which fills them.
         stats: Each feature in brief.
         small: The features whose entries have passed the size check for a broadcast.
-        at_hand: Some codes by feature and value: that of the mode, or all if they are very few.
+        at_hand: Some codes by feature and value: all of a constant dictionary, else the mode's.
     """
 
     entries: DataFrame
@@ -67,26 +66,15 @@ class Dictionary:
         `columns` maps each text column to the feature whose codes it takes. `spread_by` should
         differ from row to row; it splits frequent values where a dictionary has to be shuffled.
         """
-        # All small features are looked up in the same table, so that it is broadcast only once.
-        number = F.array_position(F.lit([*self.small, ""]), F.col("feature")) - 1
-        small_entries = self.entries.where(F.col("feature").isin(*self.small))
-        shared = F.broadcast(small_entries.select(F.concat_ws(":", number, "category"), "code"))
-
         coded, codes = rows, {}
         for i, (name, feature) in enumerate(columns.items()):
-            key, code, known = f"_key{i}", f"_code{i}", self.at_hand.get(feature, {})
-            codes[name] = column(code)
+            known = self.at_hand.get(feature, {})
             if not known or len(known) == self.stats[feature].n_categories:
-                codes[name] = _position_in(sorted(known), column(name))
-            elif feature in self.small:
-                text = F.concat(F.lit(f"{self.small.index(feature)}:"), column(name))
-                coded = coded.join(shared.toDF(key, code), text == column(key), "left")
+                codes[name] = look_up(known, column(name))
             else:
-                share = F.col("n_rows") / self.stats[feature].n_rows
-                own = self.entries.where(F.col("feature") == feature)
-                table = own.select("category", "code", share).toDF(key, code, "_share")
-                keyed = coded.withColumn(key, column(name))
-                coded = salted_lookup(keyed, table, key, "_share", spread_by)
+                keyed = coded.withColumn("_category", column(name))
+                coded = self._join(keyed, feature, f"_code{i}", spread_by).drop("_category")
+                codes[name] = column(f"_code{i}")
         in_place = [codes[name] if name in codes else column(name) for name in rows.columns]
         return coded.select(in_place).toDF(*rows.columns)
 
@@ -105,6 +93,14 @@ class Dictionary:
         stats = {name: CategoryStats(**brief) for name, brief in document["stats"].items()}
         return cls(entries, stats, document["small"], document["at_hand"])
 
+    def _join(self, rows: DataFrame, feature: str, code: str, spread_by: Column) -> DataFrame:
+        own = self.entries.where(F.col("feature") == feature)
+        share = F.col("n_rows") / self.stats[feature].n_rows
+        table = own.select("category", "code", share).toDF("_category", code, "_share")
+        if feature in self.small:
+            return rows.join(F.broadcast(table.drop("_share")), "_category", "left")
+        return salted_lookup(rows, table, "_category", "_share", spread_by)
+
 
 def count_categories(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`n_rows` per `feature` and `category`, null included, for all columns in one shuffle."""
@@ -161,9 +157,9 @@ def fit_dictionary(
         large = counted.withColumn("code", F.col("through") - 1).select(numbered.columns)
         numbered = stage(numbered.union(large), "dictionary")
 
-    short = [feature for feature in small if stats[feature].n_categories <= _SHORT_LIST]
+    constant = _small_features(stats, min(CONSTANT_BYTES, broadcast_bytes))
     at_hand = {}
-    for entry in numbered.where(F.isnotnull("gaps") | F.col("feature").isin(short)).collect():
+    for entry in numbered.where(F.isnotnull("gaps") | F.col("feature").isin(constant)).collect():
         at_hand.setdefault(entry.feature, {})[entry.category] = entry.code
     entries = numbered.select("feature", "category", "code", "n_rows")
     return Dictionary(entries, stats, small, at_hand)
@@ -190,17 +186,9 @@ def find_classes(rows: DataFrame, target: str) -> list[str]:
     return list(class_sizes(rows, as_category(rows.schema[target])))
 
 
-def with_label(rows: DataFrame, classes: Sequence[str]) -> DataFrame:
-    """Add `label`, the code of each row's `class_name`, or null if it is not among `classes`."""
-    if len(classes) <= _SHORT_LIST:
-        return rows.withColumn("label", _position_in(classes, F.col("class_name")).cast("int"))
-    codes = local_table(rows.sparkSession, enumerate(classes), CLASS_SCHEMA)
-    return rows.join(F.broadcast(codes), "class_name", "left")
-
-
-def _position_in(values: Sequence[str], text: Column) -> Column:
-    listed = F.lit(list(values)).cast("array<string>")
-    return F.nullif(F.array_position(listed, text), F.lit(0)) - 1
+def class_code(classes: Sequence[str], class_name: Column) -> Column:
+    """The code of a class name, or null if it is not among `classes`."""
+    return look_up({name: code for code, name in enumerate(classes)}, class_name).cast("int")
 
 
 def _filled(

@@ -7,13 +7,13 @@ are found while those columns are still there.
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from colsieve.functions.cells import NULL_TEXT, column, content_digest, without_gaps
 from colsieve.operators.skew import with_group_totals
-from colsieve.sources.shared_folder import stage
+from colsieve.shared_folder import stage
 
 # The identity given to the clean rows of a table that has none of its own.
 ROW_DIGEST = "row_digest"
@@ -81,41 +81,48 @@ def drop_columns(rows: DataFrame, names: Collection[str]) -> DataFrame:
 
 
 def drop_duplicate_rows(
-    rows: DataFrame, identity: Sequence[str] = (), count_as: str | None = None
+    rows: DataFrame,
+    identity: Sequence[str] = (),
+    keep: Sequence[str] | None = None,
+    count_as: str | None = None,
 ) -> DataFrame:
     """Of rows equal in all but their identity, keep the one with the lowest identity.
 
-    Copies are merged within each task before the one shuffle, so a row with very many copies
-    costs no more than any other. `count_as` names a column for how many rows each stands for.
+    Returns the identity and the `keep` columns, by default all. The others still tell rows apart;
+    where they are the majority, they cross the shuffle only as a 16-byte digest. Copies are merged
+    within each task first, so a row with very many copies costs no more than any other.
+    `count_as` names a column for how many rows each stands for.
     """
-    content = [column(name) for name in rows.columns if name not in identity]
-    lowest = F.struct(*map(column, identity))
-    if len(identity) == 1:
-        # The minimum of a plain number fits a hash aggregate; that of a struct needs a sort.
-        kept = F.struct(F.min(column(identity[0])).alias(identity[0]))
-    else:
-        kept = F.min(lowest) if identity else lowest
-    merged = rows.groupBy(content).agg(kept.alias("_kept"), F.count("*").alias("_copies"))
+    content = [name for name in rows.columns if name not in identity]
+    keep = content if keep is None else keep
+    others = [name for name in content if name not in keep]
+    if len(others) > len(keep):
+        rows, content = rows.withColumn("_others", content_digest(others)), [*keep, "_others"]
+    merged = rows.groupBy([column(name) for name in content]).agg(
+        _lowest(identity).alias("_identity"), F.count("*").alias("_copies")
+    )
     copies = [F.col("_copies").alias(count_as)] if count_as else []
-    return merged.select("_kept.*", *content, *copies)
+    return merged.select("_identity.*", *map(column, keep), *copies)
 
 
-def distinct_labelled_rows(
-    raw: DataFrame, spec: TableSpec, count_as: str | None = None
+def clean_rows(
+    raw: DataFrame,
+    spec: TableSpec,
+    keep: Sequence[str] | None = None,
+    count_as: str | None = None,
 ) -> DataFrame:
-    """The labelled rows without copies, with gaps as null and all columns still there."""
+    """The labelled rows without copies, with gaps as null and values still readable.
+
+    Returns the key and the `keep` columns: by default, all that are not denied.
+    """
     spec.check(raw)
+    if keep is None:
+        keep = [name for name in spec.data_columns(raw) if name not in spec.deny_list]
     labelled = drop_unlabelled(normalize_nulls(raw, spec.null_texts), spec.target)
-    distinct = drop_duplicate_rows(labelled, spec.identity, count_as)
-    if spec.identity:
-        return distinct
-    return distinct.withColumn(ROW_DIGEST, content_digest(raw.columns))
-
-
-def clean_rows(raw: DataFrame, spec: TableSpec, count_as: str | None = None) -> DataFrame:
-    """The labelled rows without copies and without the denied columns; values stay readable."""
-    denied = set(spec.deny_list) - set(spec.key)
-    return drop_columns(distinct_labelled_rows(raw, spec, count_as), denied)
+    if not spec.identity:
+        labelled = labelled.withColumn(ROW_DIGEST, content_digest(raw.columns))
+        keep = [ROW_DIGEST, *keep]
+    return drop_duplicate_rows(labelled, spec.identity, keep, count_as)
 
 
 def rejected_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
@@ -143,3 +150,11 @@ def rejected_rows(raw: DataFrame, spec: TableSpec) -> DataFrame:
     kept = [F.col("kept")[name].alias(f"kept_{name}") for name in spec.identity]
     rejected = duplicates.unionByName(unlabelled, allowMissingColumns=True)
     return rejected.select("row.*", "reason", *kept)
+
+
+def _lowest(identity: Sequence[str]) -> Column:
+    """Aggregate to the lowest identity, as a struct."""
+    if len(identity) > 1:
+        return F.min(F.struct(*map(column, identity)))
+    # The minimum of a plain number fits a hash aggregate, while that of a struct needs a sort.
+    return F.struct([F.min(column(name)).alias(name) for name in identity])

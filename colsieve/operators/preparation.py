@@ -11,24 +11,24 @@ from dataclasses import asdict, astuple, dataclass, replace
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from colsieve.bounded import local_table
 from colsieve.functions.cells import NUMBER_TYPES, as_category, as_number, column, scaled
 from colsieve.functions.randomness import DEFAULT_SEED
-from colsieve.operators.bounded import local_table
 from colsieve.operators.categories import (
     BROADCAST_BYTES,
     CLASS_SCHEMA,
     CategoryStats,
     Dictionary,
+    class_code,
     class_sizes,
     fit_dictionary,
-    with_label,
 )
 from colsieve.operators.cleaning import TableSpec, clean_rows, normalize_nulls
 from colsieve.operators.numeric import NumberStats, number_stats
 from colsieve.operators.profiling import column_gaps, column_kinds, is_too_sparse
 from colsieve.operators.splitting import stratified_split
 from colsieve.session import run_together
-from colsieve.sources.shared_folder import read_text, stage, write_text
+from colsieve.shared_folder import read_text, stage, write_text
 
 COLUMN_FIT_SCHEMA = """
     column_name string, kind string, n_missing bigint, kept boolean, feature_idx int,
@@ -78,7 +78,7 @@ class Preparation:
     @property
     def features(self) -> list[str]:
         """The names of the kept columns, in the order of the feature vector."""
-        return [fit.name for fit in self.columns if fit.kept]
+        return [fit.name for fit in self._kept]
 
     def transform(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         """Return the `keep` columns, `label`, `n_unknown` and the vector `features`.
@@ -87,30 +87,16 @@ class Preparation:
         or no number. Nothing is clipped. A missing or unseen class gives a null label, and the
         target need not be there at all.
         """
-        inputs = {f"_x{fit.feature_idx}": fit for fit in self.columns if fit.kept}
+        inputs = {f"_x{fit.feature_idx}": fit for fit in self._kept}
         cells = self._filled_cells(normalize_nulls(rows, self.spec.null_texts), keep, inputs)
         texts = {name: fit.name for name, fit in inputs.items() if fit.kind == "categorical"}
         coded = self.dictionary.encode(cells, texts, F.struct(*map(column, keep)))
-        kept, mode_codes = inputs.values(), self.dictionary.mode_codes()
-        lows = _doubles(fit.min_value for fit in kept)
-        spans = _doubles(fit.max_value - fit.min_value or 1 for fit in kept)
-        fills = _doubles(
-            scaled(mode_codes.get(fit.name, fit.fill_number), fit.min_value, fit.max_value)
-            for fit in kept
-        )
-        # The vector is scaled as a whole. An expression per feature would swell the stage's
-        # generated method beyond what the JVM compiles, and run several times slower.
         vector = F.array(*inputs).cast("array<double>")
-        known = F.transform(vector, lambda value, i: (value - lows[i]) / spans[i])
-        return (
-            with_label(coded, self.classes)
-            .withColumn("_known", known)
-            .select(
-                *map(column, keep),
-                "label",
-                F.size(F.filter("_known", F.isnull)).alias("n_unknown"),
-                F.zip_with("_known", fills, F.nvl).alias("features"),
-            )
+        return coded.withColumn("_known", self._scaled(vector)).select(
+            *map(column, keep),
+            class_code(self.classes, F.col("_class")).alias("label"),
+            F.size(F.filter("_known", F.isnull)).alias("n_unknown"),
+            F.zip_with("_known", self._scaled_fills(), F.nvl).alias("features"),
         )
 
     def as_columns(self, prepared: DataFrame) -> DataFrame:
@@ -125,13 +111,13 @@ class Preparation:
         """What was fitted, as one row per candidate."""
         return local_table(self._spark, map(astuple, self.columns), COLUMN_FIT_SCHEMA)
 
-    def feature_table(self) -> DataFrame:
-        """The feature dictionary: `feature_idx` and `feature`."""
-        return local_table(self._spark, enumerate(self.features), "feature_idx int, feature string")
-
-    def class_table(self) -> DataFrame:
-        """The class dictionary: `label` and `class_name`."""
-        return local_table(self._spark, enumerate(self.classes), CLASS_SCHEMA)
+    def name_tables(self) -> dict[str, DataFrame]:
+        """The dictionaries `features` and `classes`, which name vector positions and labels."""
+        schema = "feature_idx int, feature string"
+        return {
+            "features": local_table(self._spark, enumerate(self.features), schema).coalesce(1),
+            "classes": local_table(self._spark, enumerate(self.classes), CLASS_SCHEMA).coalesce(1),
+        }
 
     def save(self, folder: str) -> None:
         """Write everything that `load` needs to a new folder."""
@@ -152,6 +138,24 @@ class Preparation:
     def _spark(self) -> SparkSession:
         return self.dictionary.entries.sparkSession
 
+    @property
+    def _kept(self) -> list[ColumnFit]:
+        return [fit for fit in self.columns if fit.kept]
+
+    def _scaled(self, vector: Column) -> Column:
+        # The vector is scaled as a whole. An expression per feature would swell the stage's
+        # generated method beyond what the JVM compiles, and run several times slower.
+        lows = _doubles(fit.min_value for fit in self._kept)
+        spans = _doubles((fit.max_value - fit.min_value) or 1 for fit in self._kept)
+        return F.transform(vector, lambda value, i: (value - lows[i]) / spans[i])
+
+    def _scaled_fills(self) -> Column:
+        codes = self.dictionary.mode_codes()
+        return _doubles(
+            scaled(codes.get(fit.name, fit.fill_number), fit.min_value, fit.max_value)
+            for fit in self._kept
+        )
+
     def _filled_cells(
         self, rows: DataFrame, keep: Sequence[str], inputs: dict[str, ColumnFit]
     ) -> DataFrame:
@@ -170,11 +174,11 @@ class Preparation:
         else:
             class_name = F.lit(None).cast("string")
         selected = rows.select(*map(column, keep), class_name, *cells)
-        return selected.toDF(*keep, "class_name", *inputs)
+        return selected.toDF(*keep, "_class", *inputs)
 
 
 def clean_table(raw: DataFrame, spec: TableSpec) -> CleanTable:
-    """Clean a raw table. Column kinds are judged on all its rows, unlabelled ones too."""
+    """Clean a raw table. Column kinds follow from all its rows, unlabelled ones too."""
     rows = stage(clean_rows(raw, spec), "clean")
     sizes, kinds = run_together(
         raw.sparkSession,

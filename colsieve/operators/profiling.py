@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from colsieve.functions.cells import as_number, column, group_name
-from colsieve.operators.bounded import local_table
+from colsieve.bounded import local_table
+from colsieve.functions.cells import as_number, column, content_digest, group_name
+from colsieve.functions.masks import selects
 from colsieve.operators.cleaning import TableSpec, drop_columns, normalize_nulls
 
 Measure = Callable[[StructField], Column]
@@ -143,34 +144,26 @@ def exploratory_report(raw: DataFrame, spec: TableSpec) -> DataFrame:
 def table_shape(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """One row that says how many rows, columns and classes each stage of cleaning leaves."""
     spec.check(raw)
-    columns = spec.data_columns(raw)
+    columns, candidates = spec.data_columns(raw), spec.candidates(raw)
+    # A row crosses the shuffle as its label, a digest, and one character per candidate.
+    marks = [F.nvl2(column(name), F.lit("1"), F.lit("0")) for name in candidates]
     distinct = (
         normalize_nulls(raw, spec.null_texts)
-        .groupBy([column(name) for name in columns])
-        .agg(F.count("*").alias("_copies"))
-    )
-    filled = [F.count(column(name)) for name in spec.candidates(raw)]
-    per_class = distinct.groupBy(column(spec.target).alias("label")).agg(
-        F.sum("_copies").alias("n_raw"),
-        F.count("*").alias("n_distinct"),
-        F.array(filled).alias("filled"),
+        .groupBy(column(spec.target), content_digest(columns), F.concat(*marks))
+        .count()
+        .toDF("label", "digest", "filled", "copies")
     )
     labelled = F.isnotnull("label")
-
-    def total(count: Column) -> Column:
-        return F.coalesce(F.sum(count), F.lit(0))
-
-    clean = total(F.when(labelled, F.col("n_distinct")))
-    clean_filled = [total(F.when(labelled, F.get("filled", i))) for i in range(len(filled))]
-    totals = per_class.agg(
-        total(F.col("n_raw")).alias("raw_rows"),
+    n_filled = [F.count_if(labelled & selects(F.col("filled"), i)) for i in range(len(marks))]
+    totals = distinct.agg(
+        F.coalesce(F.sum("copies"), F.lit(0)).alias("raw_rows"),
         F.lit(len(columns)).alias("raw_columns"),
-        total(F.when(labelled, F.col("n_raw"))).alias("labelled_rows"),
-        clean.alias("clean_rows"),
-        F.array(clean_filled).alias("n_features"),
-        F.count("label").cast("int").alias("n_classes"),
+        F.coalesce(F.sum(F.when(labelled, F.col("copies"))), F.lit(0)).alias("labelled_rows"),
+        F.count("label").alias("clean_rows"),
+        F.array(n_filled).alias("n_features"),
+        F.count_distinct("label").cast("int").alias("n_classes"),
     )
-    dense = F.filter("n_features", lambda n_filled: ~is_too_sparse(n_filled, F.col("clean_rows")))
+    dense = F.filter("n_features", lambda n: ~is_too_sparse(n, F.col("clean_rows")))
     return totals.withColumn("n_features", F.size(dense))
 
 

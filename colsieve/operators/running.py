@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from colsieve.sources.shared_folder import stage
+from colsieve.shared_folder import stage
 
 # A block spans 2**16 consecutive positions.
 BLOCK_BITS = 16

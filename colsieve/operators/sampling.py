@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from colsieve.bounded import collect_at_most, local_table
 from colsieve.functions.randomness import DEFAULT_SEED, uniform
-from colsieve.operators.bounded import collect_at_most, local_table
 from colsieve.operators.categories import MAX_CLASSES
 from colsieve.operators.running import accumulate, with_position
 from colsieve.operators.skew import with_group_totals

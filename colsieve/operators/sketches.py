@@ -1,41 +1,38 @@
 """Estimates of what preparation would fit, from one scan with fixed memory per column."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from colsieve.functions.cells import as_category, as_number, column
-from colsieve.operators.profiling import count_values, per_column
+from colsieve.operators.profiling import per_column
 
 
 def estimate_distinct(value: Column, register_bits: int = 14) -> Column:
-    """Aggregate the number of distinct non-null values, with a standard error under 1%."""
-    # Hashing first admits every type, and empty text, which the sketch would otherwise skip.
-    hashed = F.when(F.isnotnull(value), F.xxhash64(value))
-    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, register_bits))
+    """Aggregate the number of distinct integers or non-empty texts; the standard error is < 1%."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(value, register_bits))
 
 
 def estimate_dictionary_sizes(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: the exact `n_values` and a `distinct_estimate`."""
-    measures = {
-        "n_values": count_values,
-        "distinct_estimate": lambda field: estimate_distinct(column(field.name)),
-    }
-    return per_column(rows, columns, measures).select("column_name", *measures)
+
+    def hashed(field: StructField) -> Column:
+        # Hashing admits every type, and also empty text, which the sketch would skip.
+        return F.when(F.isnotnull(column(field.name)), F.xxhash64(column(field.name)))
+
+    return _sketch(rows, columns, hashed, {"distinct_estimate": estimate_distinct})
 
 
 def estimate_medians(rows: DataFrame, columns: Sequence[str], accuracy: int = 5000) -> DataFrame:
     """Per column: exact count and range, and a median within 1/`accuracy` of the middle rank."""
-    measures = {
-        "n_values": lambda field: F.count(as_number(field)),
-        "min_value": lambda field: F.min(as_number(field)),
-        "max_value": lambda field: F.max(as_number(field)),
-        "median_estimate": lambda field: F.percentile_approx(as_number(field), 0.5, accuracy),
+    aggregates = {
+        "min_value": F.min,
+        "max_value": F.max,
+        "median_estimate": lambda number: F.percentile_approx(number, 0.5, accuracy),
     }
-    numbers = rows.select([as_number(rows.schema[name]) for name in columns]).toDF(*columns)
-    return per_column(numbers, columns, measures).select("column_name", *measures)
+    return _sketch(rows, columns, as_number, aggregates)
 
 
 def estimate_modes(rows: DataFrame, columns: Sequence[str], tracked: int = 10_000) -> DataFrame:
@@ -44,20 +41,31 @@ def estimate_modes(rows: DataFrame, columns: Sequence[str], tracked: int = 10_00
     A frequent-items sketch follows `tracked` values, so a count is off by at most 3.5/`tracked`
     of the values. If no value stands out from that error, any one will do.
     """
-
-    def leaders(field: StructField) -> Column:
+    aggregates = {
         # The sketch counts null apart and may report it, so the runner-up is needed as well.
-        return F.call_function("approx_top_k", as_category(field), F.lit(2), F.lit(tracked))
-
-    measures = {
-        "n_values": count_values,
-        "leaders": leaders,
-        "smallest": lambda field: F.min(as_category(field)),
+        "leaders": lambda text: F.call_function("approx_top_k", text, F.lit(2), F.lit(tracked)),
+        "smallest": F.min,
     }
     leader = F.get(F.filter("leaders", lambda entry: F.isnotnull(entry["item"])), 0)
-    return per_column(rows, columns, measures).select(
+    return _sketch(rows, columns, as_category, aggregates).select(
         "column_name",
         "n_values",
         F.coalesce(leader["item"], "smallest").alias("mode_estimate"),
         F.coalesce(leader["count"], F.when(F.col("n_values") > 0, 1)).alias("count_estimate"),
     )
+
+
+def _sketch(
+    rows: DataFrame,
+    columns: Sequence[str],
+    read: Callable[[StructField], Column],
+    aggregates: Mapping[str, Callable[[Column], Column]],
+) -> DataFrame:
+    """Per column: `n_values` and the `aggregates` of its cells, as `read` converts them."""
+    # A sketch interprets its argument row by row, so cells are converted in a step of their own.
+    cells = rows.select([read(rows.schema[name]) for name in columns]).toDF(*columns)
+    measures = {
+        name: lambda field, aggregate=aggregate: aggregate(column(field.name))
+        for name, aggregate in {"n_values": F.count, **aggregates}.items()
+    }
+    return per_column(cells, columns, measures).drop("n_rows")

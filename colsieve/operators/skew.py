@@ -42,6 +42,7 @@ def salted_lookup(
 
     The table's column `share` gives the fraction of rows expected to hold each key. A key gets
     lanes in proportion, so frequent keys are split while the table grows by under `LANES` rows.
+    Both sides stay plain shuffles, so Spark's skew join splits any key that is hot unexpectedly.
     """
     # Shares sum to at most 1, so fewer than LANES keys pass, each as two integers.
     frequent = F.broadcast(

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from colsieve.bounded import local_table
 from colsieve.functions.cells import column
 from colsieve.functions.randomness import DEFAULT_SEED, random_bits, uniform
-from colsieve.operators.bounded import local_table
 from colsieve.operators.categories import class_sizes
 
 SPLITS = ("train", "val", "test")
@@ -105,7 +105,7 @@ def _apportion(total: int, sizes: Sequence[int]) -> list[int]:
 
 
 def _tickets_at(tickets: DataFrame, ranks: DataFrame, largest_class: int) -> DataFrame:
-    """The ticket at each of `ranks`, which has two rows per class.
+    """The ticket at each of `ranks`. All that is broadcast has two rows per class.
 
     Draws are uniform, so their leading bits cut a class of n rows into about sqrt(n) buckets of
     sqrt(n) rows. One window runs over the bucket counts, the other within a single bucket.

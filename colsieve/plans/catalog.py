@@ -6,8 +6,8 @@ Each table is `<name>.parquet`, a file or a folder, under one data folder.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from colsieve.bounded import collect_at_most
 from colsieve.learning.dataset import TrainingSet, usable_rows
-from colsieve.operators.bounded import collect_at_most
 from colsieve.operators.cleaning import TableSpec
 from colsieve.operators.trials import usable_scores
 from colsieve.sources.workbooks import SHEET_ROW
@@ -36,8 +36,13 @@ DENY_LIST = (
 )
 
 RECORDS = TableSpec(TARGET, identity=("record_id",), deny_list=DENY_LIST)
-SHEETS = TableSpec(TARGET, identity=SHEET_ROW, deny_list=DENY_LIST)
-ORDERS = TableSpec("o_orderstatus", identity=("o_orderkey",))
+SHEETS = TableSpec(
+    TARGET,
+    identity=SHEET_ROW,
+    deny_list=DENY_LIST,
+    categorical=("escolaridade", "estado", "cirurgia"),
+)
+ORDERS = TableSpec("o_orderstatus", identity=("o_orderkey",), categorical=("o_orderpriority",))
 
 # The data columns of a death record, in table order.
 RECORD_COLUMNS = {

@@ -1,4 +1,4 @@
-"""Training, applying and judging neural classifiers on the prepared cohort."""
+"""Training, applying and measuring neural classifiers on the prepared cohort."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ from colsieve.plans.catalog import (
     training_set,
     usable_trials,
 )
+from colsieve.shared_folder import fresh_folder
 from colsieve.sources.outputs import publish
-from colsieve.sources.shared_folder import fresh_folder
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:

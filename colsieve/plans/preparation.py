@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from colsieve.bounded import local_table
 from colsieve.functions.vectors import name_at
 from colsieve.operators import categories, numeric, preparation
-from colsieve.operators.bounded import local_table
 from colsieve.operators.cleaning import TableSpec, clean_rows
 from colsieve.operators.preparation import Preparation
 from colsieve.operators.splitting import summarize_splits
@@ -17,8 +17,8 @@ from colsieve.plans.catalog import (
     TARGET,
     table,
 )
+from colsieve.shared_folder import fresh_folder, stage
 from colsieve.sources.outputs import publish, publish_training_table
-from colsieve.sources.shared_folder import fresh_folder, stage
 
 
 def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +43,8 @@ def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
     classes = categories.find_classes(rows, "class_name")
     dictionary = local_table(spark, enumerate(classes), categories.CLASS_SCHEMA)
     publish(fresh_folder(spark, "classes"), {"classes": dictionary.coalesce(1)})
-    labelled = categories.with_label(rows, classes).select("record_id", "class_name", "label")
-    return labelled.withColumn("n_classes", F.lit(len(classes)))
+    label = categories.class_code(classes, F.col("class_name"))
+    return rows.withColumns({"label": label, "n_classes": F.lit(len(classes))})
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,8 +92,8 @@ def prepare_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def prepare_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish train, validation and test sets, and compare each class's features across them."""
     rows, fitted = preparation.prepare_and_split(table(spark, data_dir, "death_records"), RECORDS)
-    summary = summarize_splits(publish_training_table(fresh_folder(spark, "sets"), rows, fitted))
-    return summary.select(
+    written = publish_training_table(fresh_folder(spark, "sets"), rows, fitted.name_tables())
+    return summarize_splits(written).select(
         name_at(fitted.classes, "label").alias("class_name"),
         name_at(fitted.features, "feature_idx").alias("feature"),
         "*",
@@ -117,9 +117,8 @@ def publish_prepared(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Prepare a raw table, publish it, and return it as written with a column per candidate."""
     rows, fitted = preparation.prepare(raw, spec)
     output = fresh_folder(raw.sparkSession, "training")
-    return fitted.as_columns(publish_training_table(output, rows, fitted))
+    return fitted.as_columns(publish_training_table(output, rows, fitted.name_tables()))
 
 
 def _clean(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    rows = clean_rows(table(spark, data_dir, "death_records"), RECORDS)
-    return stage(rows.select("record_id", *columns), "clean")
+    return stage(clean_rows(table(spark, data_dir, "death_records"), RECORDS, columns), "clean")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from colsieve.operators import cleaning, profiling, splitting
 from colsieve.plans.catalog import DENY_LIST, RECORD_COLUMNS, RECORDS, SCHEMAS, TARGET, table
+from colsieve.shared_folder import fresh_folder, stage
 from colsieve.sources.delimited import read_csv, write_csv
-from colsieve.sources.shared_folder import fresh_folder, stage
 from colsieve.sources.stores import RecordStore
 
 
@@ -43,7 +43,7 @@ def drop_unlabelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labelled record once, under its lowest id, so that no copy straddles two splits."""
-    return cleaning.distinct_labelled_rows(_raw(spark, data_dir), RECORDS)
+    return cleaning.clean_rows(_raw(spark, data_dir), RECORDS, keep=list(RECORD_COLUMNS))
 
 
 def drop_leakage_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,4 +85,4 @@ def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clean_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return drop_duplicate_rows(spark, data_dir).select("record_id", TARGET)
+    return cleaning.clean_rows(_raw(spark, data_dir), RECORDS, keep=[TARGET])

@@ -16,7 +16,7 @@ from colsieve.plans.catalog import (
 )
 from colsieve.plans.preparation import fit_on_records
 from colsieve.plans.workbooks import upload_folder
-from colsieve.sources.shared_folder import fresh_folder
+from colsieve.shared_folder import fresh_folder
 from colsieve.streaming import models, records
 
 DELIVERY = ["delivery_id"]

@@ -7,8 +7,8 @@ from colsieve import study
 from colsieve.operators import sampling, trials
 from colsieve.operators.trials import RUN, TRIAL
 from colsieve.plans.catalog import N_FEATURES, feature_names, table, usable_trials
+from colsieve.shared_folder import fresh_folder
 from colsieve.sources.outputs import in_rank_order, publish
-from colsieve.sources.shared_folder import fresh_folder
 from colsieve.sources.stores import ScoreStore
 
 STUDY = ["study_id"]

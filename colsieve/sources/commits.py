@@ -12,8 +12,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from colsieve.operators.bounded import local_table
-from colsieve.sources.shared_folder import list_names, write_text
+from colsieve.bounded import local_table
+from colsieve.shared_folder import list_names, write_text
 
 
 class Commits:

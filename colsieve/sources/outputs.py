@@ -5,11 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from colsieve.operators.preparation import Preparation
 from colsieve.session import run_together
+from colsieve.shared_folder import write_and_read
 from colsieve.sources.commits import Commits
 from colsieve.sources.delimited import read_csv, write_csv
-from colsieve.sources.shared_folder import write_and_read
 
 
 def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -35,13 +34,14 @@ def publish(path: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         return write_tables(folder, tables)
 
 
-def publish_training_table(path: str, rows: DataFrame, preparation: Preparation) -> DataFrame:
-    """Publish prepared `rows` with their `features` and `classes`; return the rows as read back.
+def publish_training_table(
+    path: str, rows: DataFrame, dictionaries: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Publish prepared `rows` with their dictionaries, and return the rows as read back.
 
     Rows that have a `split_name` are written to a subfolder per set.
     """
     spark, sets = rows.sparkSession, [name for name in rows.columns if name == "split_name"]
-    dictionaries = {"features": preparation.feature_table(), "classes": preparation.class_table()}
     with Commits(spark, path).new() as folder:
         run_together(
             spark,

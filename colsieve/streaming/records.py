@@ -13,13 +13,9 @@ from colsieve.functions.cells import as_category, column, content_digest, group_
 from colsieve.operators.cleaning import TableSpec, drop_unlabelled, normalize_nulls
 from colsieve.operators.preparation import Preparation
 from colsieve.operators.profiling import column_gaps, with_class_shares
+from colsieve.shared_folder import stage
 from colsieve.sources.commits import Commits
-from colsieve.sources.shared_folder import stage
-from colsieve.sources.workbooks import (
-    WorkbookTable,
-    arriving_workbook_files,
-    empty_workbook_files,
-)
+from colsieve.sources.workbooks import WorkbookTable, arriving_workbook_files, empty_workbook_files
 from colsieve.streaming.runner import (
     CATCH_UP,
     StreamJob,

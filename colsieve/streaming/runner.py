@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from colsieve.operators.bounded import local_table
+from colsieve.bounded import local_table
 from colsieve.sources.stores import CurrentRows
 
 # The arguments of `DataStreamWriter.trigger`.

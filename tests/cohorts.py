@@ -5,7 +5,7 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from colsieve.operators.bounded import local_table
+from colsieve.bounded import local_table
 
 N_FEATURES, N_CLASSES = 6, 4
 SCHEMA = "sample_id long, split_name string, label int, features array<double>"

@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from colsieve.bounded import local_table
 from colsieve.operators import cleaning
-from colsieve.operators.bounded import local_table
 from colsieve.operators.cleaning import TableSpec
 from tests.helpers import count_shuffles, plan_of, tuples
 
@@ -82,7 +82,8 @@ def test_digests_tell_apart_just_the_rows_that_differ(spark):
     rows = [(i, *content, "A") for i, content in enumerate(contents)]
     raw = local_table(spark, rows, "id long, p string, q string, x double, class string")
     assert tuples(cleaning.rejected_rows(raw, SPEC)) == [(9, "duplicate", 7)]
-    assert cleaning.clean_rows(raw, SPEC).count() == 9
+    for keep in (None, ["class"]):
+        assert tuples(cleaning.clean_rows(raw, SPEC, keep), "id") == [(i,) for i in range(9)]
 
 
 def test_compound_identity_keeps_the_lowest_as_a_whole(spark):

@@ -5,8 +5,8 @@ from math import log
 import pytest
 from pytest import approx
 
+from colsieve.bounded import local_table
 from colsieve.operators import metrics
-from colsieve.operators.bounded import local_table
 from tests.helpers import tuples
 
 NAN, INF = float("nan"), float("inf")

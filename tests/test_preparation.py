@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from colsieve.bounded import local_table
 from colsieve.operators import categories, numeric
-from colsieve.operators.bounded import local_table
 from colsieve.operators.cleaning import TableSpec
 from colsieve.operators.preparation import (
     Preparation,
@@ -90,8 +90,14 @@ def test_mode_is_the_smallest_of_the_commonest_and_never_null(spark):
     assert counts == [("", None, 1), ("a", None, 5), ("b", None, 2)]
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, 2000, categories.BROADCAST_BYTES])
-def test_codes_follow_code_points_whether_or_not_they_are_broadcast(spark, broadcast_bytes):
+@pytest.mark.parametrize(
+    ("constant_bytes", "broadcast_bytes", "joins"),
+    [(10**6, 10**6, 0), (2000, 10**6, 1), (0, 2000, 1 + 3), (0, 0, 3 + 3)],
+)
+def test_codes_follow_code_points_however_they_are_looked_up(
+    spark, monkeypatch, constant_bytes, broadcast_bytes, joins
+):
+    monkeypatch.setattr(categories, "CONSTANT_BYTES", constant_bytes)
     words = ["10", "2", "", "Z", "a", "é", "é", "ｚ", "\U0001d4cf", None]
     cells = [(i, words[i % 10], "hot" if i % 3 == 0 else f"v{i % 1000}") for i in range(3000)]
     rows = local_table(spark, cells, "id long, few string, many string")
@@ -99,6 +105,7 @@ def test_codes_follow_code_points_whether_or_not_they_are_broadcast(spark, broad
     coded = categories.encode_categories(rows, ["few", "many"], ["id"], dictionary)
     few, many = sorted(words[:-1]), sorted({cell[2] for cell in cells})
     assert tuples(coded) == [(i, few.index(a or ""), many.index(b)) for i, a, b in cells]
+    assert plan_of(coded).count("Join") - plan_of(coded).count("Join [feature") == joins
     assert dictionary.mode_codes() == {"few": 0, "many": many.index("hot")}
     totals = dictionary.entries.groupBy("feature").sum("n_rows")
     assert tuples(totals) == [("few", 3000), ("many", 3000)]
@@ -166,14 +173,14 @@ def test_table_without_labelled_rows_prepares_to_nothing(patients):
     assert (rows.count(), preparation.features, preparation.classes) == (0, [], [])
 
 
-def test_transform_is_one_broadcast_and_no_shuffle_of_rows(spark, tmp_path):
+def test_transform_with_small_dictionaries_is_a_plain_scan(spark, tmp_path):
     texts = [f"'v' || id % {n} AS c{n}" for n in (3, 50, 70, 90)]
     raw = spark.range(500).selectExpr("id", "id % 2 AS class", *texts)
     table = clean_table(raw, SPEC)
     fit_preparation(table).save(str(tmp_path))
     plan = plan_of(Preparation.load(spark, str(tmp_path)).transform(table.rows, ["id"]))
     assert count_shuffles(plan) == 0 and "Python" not in plan and "Arrow" not in plan
-    assert plan.count("FileScan") == 2
+    assert plan.count("FileScan") == 1 and "Join" not in plan
 
 
 def test_fitting_on_train_rows_ignores_the_held_out_ones(spark):

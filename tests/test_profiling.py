@@ -6,8 +6,8 @@ from datetime import date
 import numpy as np
 import pytest
 
+from colsieve.bounded import local_table
 from colsieve.operators import profiling, sketches
-from colsieve.operators.bounded import local_table
 from colsieve.operators.cleaning import TableSpec, normalize_nulls
 from colsieve.plans import profiles
 from colsieve.plans.profiles_sql import RAW_CELLS

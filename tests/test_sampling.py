@@ -5,8 +5,8 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
+from colsieve.bounded import local_table
 from colsieve.operators import sampling
-from colsieve.operators.bounded import local_table
 from colsieve.plans import trials
 from colsieve.plans.trials_sql import WINNING
 from tests.helpers import run_sql, tuples

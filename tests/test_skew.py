@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from colsieve.operators.bounded import collect_at_most, in_batches
+from colsieve.bounded import collect_at_most, in_batches
 from colsieve.operators.running import accumulate, with_position
 from colsieve.operators.skew import salted_lookup, with_group_totals
 from tests.helpers import tuples

@@ -8,8 +8,8 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from colsieve.operators.bounded import local_table
-from colsieve.sources import shared_folder
+from colsieve import shared_folder
+from colsieve.bounded import local_table
 from colsieve.sources.commits import Commits
 from colsieve.sources.delimited import read_csv, write_csv
 from colsieve.sources.stores import CurrentRows, RecordStore, ScoreStore

@@ -9,12 +9,12 @@ from numpy.testing import assert_allclose
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from colsieve.bounded import local_table
 from colsieve.learning import dataset, inference, network, training
 from colsieve.learning.continuation import continue_networks
 from colsieve.learning.dataset import TrainingSet, usable_rows
 from colsieve.learning.network import Network
 from colsieve.learning.training import TrainingSettings, train_many, train_over_rows
-from colsieve.operators.bounded import local_table
 from tests.cohorts import N_CLASSES, N_FEATURES, SCHEMA, as_rows, planted_cohort, train_by_hand
 from tests.helpers import count_shuffles, macro_f1, plan_of, tuples
 
@@ -170,6 +170,13 @@ def test_continued_networks_are_saved_with_their_best_weights(rows, stored, tmp_
     assert tuples(continued.curves.where("is_best"), "network_id", "epoch") == [(0, 5), (1, 5)]
 
 
+@pytest.mark.parametrize("label", [None, -1, N_CLASSES])
+def test_training_refuses_labels_that_are_no_class(spark, label):
+    rows = local_table(spark, [(1, "train", label, [0.5] * N_FEATURES)], SCHEMA)
+    with pytest.raises(ValueError, match="no class code"):
+        train_many(training_set(rows), STARTS)
+
+
 def test_damaged_rows_are_not_usable(spark):
     whole = [0.5] * N_FEATURES
     vectors = [None, whole[1:], *([bad, *whole[1:]] for bad in (None, np.nan, np.inf, -np.inf))]

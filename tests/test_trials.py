@@ -6,9 +6,9 @@ import pytest
 from pytest import approx
 
 from colsieve import study
+from colsieve.bounded import local_table
 from colsieve.functions.masks import fitness_of
 from colsieve.operators import trials
-from colsieve.operators.bounded import local_table
 from colsieve.sources.commits import Commits
 from tests.helpers import plan_of, tuples
 
