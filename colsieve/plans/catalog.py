@@ -139,24 +139,32 @@ def _ddl(columns: dict[str, str]) -> str:
 
 
 SCHEMAS = {
+    # The registry's raw export. Ids are unique, but contents repeat.
     "death_records": f"record_id bigint, {_ddl(RECORD_COLUMNS)}",
+    # New and revised records. Rows with the same delivery id are resends.
     "record_deliveries": (
         f"delivery_id bigint, record_id bigint, sent_at timestamp_ntz, {_ddl(RECORD_COLUMNS)}"
     ),
+    # Uploaded spreadsheets, some of them damaged.
     "workbooks": "file_id bigint, file_name string, file_bytes binary",
+    # A cohort that is already scaled and split, with its two dictionaries.
     "feature_rows": "sample_id bigint, split_name string, label bigint, features array<double>",
     "feature_names": "feature_name string, feature_idx bigint",
     "class_names": "class_name string, label bigint",
+    # Subsets that analysts want scored, and the scores that earlier studies have kept.
     "candidate_subsets": "candidate_id bigint, study_id bigint, mask_key string",
     "stored_scores": "study_id bigint, mask_key string, f1 double, stored_at timestamp_ntz",
+    # The subsets that searches have scored. Rows with the same trial number in a run are resends.
     "subset_trials": """
         study_id bigint, run_id bigint, trial_no int, generation int, mask_key string, f1 double,
         logged_at timestamp_ntz
     """,
+    # Progress of fits and searches, with steps from 0 to 199. A step's rows are resends.
     "metric_log": """
         study_id bigint, run_id bigint, metric_name string, step_no int, reading double,
         logged_at timestamp_ntz
     """,
+    # The logits of other classifiers. Rows with the same model and case are resends.
     "model_outputs": """
         model_id bigint, case_id bigint, split_name string, label bigint, logits array<double>,
         scored_at timestamp_ntz

@@ -10,17 +10,26 @@ MODEL_SPLIT = ["model_id", "split_name"]
 
 
 def weighted_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's log loss per split, with rare classes weighted up as in its training."""
+    """Each model's log loss per split, with rare classes weighted up as in its training.
+
+    The loss is null for a split whose classes all lack train rows.
+    """
     return metrics.weighted_log_loss(_cases(spark, data_dir, "loss"), MODEL, N_CLASSES)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which classes each model mistakes for which, per split."""
+    """Which classes each model mistakes for which, per split.
+
+    Returns every pair of a true and a predicted class, those without cases too.
+    """
     return metrics.confusion_matrix(_cases(spark, data_dir), MODEL_SPLIT, N_CLASSES)
 
 
 def macro_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's macro-F1 per split: the measure by which subsets are compared."""
+    """Each model's macro-F1 per split: the measure by which subsets are compared.
+
+    The mean covers only the classes that occur in the split as a label or a prediction.
+    """
     return metrics.macro_f1(_cases(spark, data_dir), MODEL_SPLIT, N_CLASSES)
 
 
@@ -35,7 +44,11 @@ def report_averages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def collapse_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which models have learnt nothing but to answer with their commonest class."""
+    """Which models have learnt nothing but to answer with their commonest class.
+
+    Returns a row per model with train and test rows. It sets the model's test F1 beside that of
+    always predicting the majority.
+    """
     return metrics.collapse_check(_cases(spark, data_dir), MODEL)
 
 

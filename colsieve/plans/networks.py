@@ -21,13 +21,19 @@ from colsieve.sources.outputs import publish
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weight of each class in the loss, without which rare classes would be ignored."""
+    """The weight of each class in the loss, without which rare classes would be ignored.
+
+    Returns a row per class. One without train rows weighs 0.
+    """
     train_rows = cohort(spark, data_dir).where(F.col("split_name") == "train")
     return metrics.class_weights(train_rows, class_names(spark, data_dir))
 
 
 def predict_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class that each saved network predicts for each row, labelled or not."""
+    """The class that each saved network predicts for each row, labelled or not.
+
+    Unsound networks and rows with a damaged vector are left out.
+    """
     rows = table(spark, data_dir, "feature_rows").select("sample_id", "features")
     named = inference.name_predictions(_outputs(rows, data_dir), class_names(spark, data_dir))
     return named.select("network_id", "sample_id", "prediction", "class_name")
@@ -41,7 +47,11 @@ def evaluate_networks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train a network on all features, and show what its best epoch makes of every row."""
+    """Train a network on all features, and show what its best epoch makes of every row.
+
+    Returns each usable row's prediction and the probability given to its true class. Every row
+    repeats the best epoch, the epochs run and the validation loss.
+    """
     with training_set(spark, data_dir) as data:
         fit = assessment.train_variants(data, {"all": "1" * N_FEATURES})["all"]
         val_loss = fit.val_loss if data.can_validate else None
@@ -59,14 +69,21 @@ def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def continue_training(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the saved networks onward, save their best weights, and return their loss curves."""
+    """Train the saved networks onward, save their best weights, and return their loss curves.
+
+    Returns a row per network and epoch, with the train loss before the step and the validation
+    loss after it.
+    """
     networks = table(spark, data_dir, "stored_networks")
     with training_set(spark, data_dir) as data:
         return continue_networks(data, networks, fresh_folder(spark, "networks")).curves
 
 
 def compare_to_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What keeping only the best logged subset does to F1 on rows that no search has seen."""
+    """What keeping only the best logged subset does to F1 on rows that no search has seen.
+
+    Returns a row each for the variants 'selected' and 'all', both trained from scratch.
+    """
     masks = assessment.against_baseline(_chosen_mask(spark, data_dir), N_FEATURES)
     with training_set(spark, data_dir) as data:
         fits = assessment.train_variants(data, masks)
@@ -95,7 +112,10 @@ def diagnose_subset(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Retrain subset and baseline twenty times, to tell a real gap from training noise."""
+    """Retrain subset and baseline twenty times, to tell a real gap from training noise.
+
+    Returns the test F1 of every repeat, with its variant's mean and standard deviation.
+    """
     masks = assessment.against_baseline(_chosen_mask(spark, data_dir), N_FEATURES)
     with training_set(spark, data_dir) as data:
         return assessment.score_stability(cohort(spark, data_dir), data, masks, repeats=20)

@@ -38,7 +38,10 @@ def minmax_scale(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each record's class as an integer; the dictionary that names the codes is published."""
+    """Each record's class as an integer; the dictionary that names the codes is published.
+
+    Codes follow the order of the labels as text, so 'T10' comes before 'T2'.
+    """
     rows = _clean(spark, data_dir, TARGET).withColumnRenamed(TARGET, "class_name")
     classes = categories.find_classes(rows, "class_name")
     dictionary = local_table(spark, enumerate(classes), categories.CLASS_SCHEMA)
@@ -48,7 +51,11 @@ def encode_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the rows with codes for categories, and return the dictionaries behind the codes."""
+    """Publish the rows with codes for categories, and return the dictionaries behind the codes.
+
+    Gaps are filled with the mode first. Returns a row per feature and value, with its code and its
+    number of rows.
+    """
     rows = _clean(spark, data_dir, *CATEGORICAL_FEATURES)
     dictionary = categories.fit_dictionary(rows, CATEGORICAL_FEATURES)
     coded = categories.encode_categories(rows, CATEGORICAL_FEATURES, RECORDS.key, dictionary)
@@ -57,14 +64,21 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save all that preparation learns from the records, and show it as loaded again."""
+    """Save all that preparation learns from the records, and show it as loaded again.
+
+    Returns a row per candidate: its kind, its gaps, whether it is kept, and its fill and range.
+    """
     folder = fresh_folder(spark, "preparation")
     fit_on_records(spark, data_dir).save(folder)
     return Preparation.load(spark, folder).column_table()
 
 
 def apply_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New deliveries on the scale that was fitted on the records, unknown values counted."""
+    """New deliveries on the scale that was fitted on the records, unknown values counted.
+
+    Returns each delivery once. Unknown values take the fill, and values beyond the fitted range
+    leave [0, 1].
+    """
     fitted = fit_on_records(spark, data_dir)
     deliveries = table(spark, data_dir, "record_deliveries").dropDuplicates(["delivery_id"])
     return fitted.as_columns(fitted.transform(deliveries, ["delivery_id", "record_id"]))
@@ -79,7 +93,10 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the records as a training table, and show it with a column per candidate."""
+    """Publish the records as a training table, and show it with a column per candidate.
+
+    Returns each clean record's class code and scaled features; a dropped candidate is null.
+    """
     return publish_prepared(table(spark, data_dir, "death_records"), RECORDS)
 
 
@@ -90,7 +107,11 @@ def prepare_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish train, validation and test sets, and compare each class's features across them."""
+    """Publish train, validation and test sets, and compare each class's features across them.
+
+    Returns a row per class and feature with the size and mean of each set. Means that differ much
+    would point to an unlucky split.
+    """
     rows, fitted = preparation.prepare_and_split(table(spark, data_dir, "death_records"), RECORDS)
     written = publish_training_table(fresh_folder(spark, "sets"), rows, fitted.name_tables())
     return summarize_splits(written).select(
@@ -101,7 +122,10 @@ def prepare_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def prepare_on_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All records prepared with what the train rows alone teach, so no held-out row leaks in."""
+    """All records prepared with what the train rows alone teach, so no held-out row leaks in.
+
+    Returns what `prepare_table` does, and each record's set. Held-out values can leave [0, 1].
+    """
     raw = table(spark, data_dir, "death_records")
     rows, fitted = preparation.prepare_and_split(raw, RECORDS, fit_on_train=True)
     return fitted.as_columns(rows.select("record_id", "label", "split_name", "features"))

@@ -16,7 +16,10 @@ from colsieve.plans.catalog import (
 
 
 def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A first look before cleaning: the table's size, its class balance and its gaps."""
+    """A first look before cleaning: the table's size, its class balance and its gaps.
+
+    Returns ranked items in the sections 'shape', 'class' and 'missing'.
+    """
     return profiling.exploratory_report(table(spark, data_dir, "death_records"), RECORDS)
 
 
@@ -26,7 +29,10 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def infer_column_kinds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each column is numeric or categorical, which decides its fill and its coding."""
+    """Whether each column is numeric or categorical, which decides its fill and its coding.
+
+    A text column is numeric only if every value is a plain decimal; gaps do not count.
+    """
     return profiling.column_kinds(_records(spark, data_dir), list(RECORD_COLUMNS))
 
 
@@ -36,7 +42,10 @@ def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def class_distribution_by_town(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The class balance within every town, to show where it departs from the whole."""
+    """The class balance within every town, to show where it departs from the whole.
+
+    Returns a row per town and class that occur together, with a missing one named 'NULL'.
+    """
     towns = profiling.class_distribution(_records(spark, data_dir), TARGET, by=["municipio"])
     return towns.withColumnRenamed("share", "town_share")
 
@@ -47,7 +56,10 @@ def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_profile_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The gaps of each column in each state, to trace them to where records are filled in."""
+    """The gaps of each column in each state, to trace them to where records are filled in.
+
+    Returns a row per state and column that has a gap there.
+    """
     gaps = profiling.column_gaps(_records(spark, data_dir), list(RECORD_COLUMNS), by="estado")
     return gaps.where(F.col("n_missing") > 0).select(
         F.col("group").alias("estado"), "column_name", "n_rows", "n_missing", "missing_pct"
@@ -55,17 +67,26 @@ def missing_profile_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Numeric fill values from a single scan, where exact medians would take several."""
+    """Numeric fill values from a single scan, where exact medians would take several.
+
+    Returns a row per numeric feature with its exact count and range beside the estimate.
+    """
     return sketches.estimate_medians(_records(spark, data_dir), NUMERIC_FEATURES)
 
 
 def approx_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Categorical fill values without counting every distinct value."""
+    """Categorical fill values without counting every distinct value.
+
+    Returns a row per categorical feature with a value that is commonest, or nearly so.
+    """
     return sketches.estimate_modes(_records(spark, data_dir), CATEGORICAL_FEATURES)
 
 
 def approx_dictionary_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How large each column's dictionary would be, known before any is built."""
+    """How large each column's dictionary would be, known before any is built.
+
+    Returns a row per column with its exact number of values and an estimate of the distinct ones.
+    """
     return sketches.estimate_dictionary_sizes(_records(spark, data_dir), list(RECORD_COLUMNS))
 
 

@@ -7,12 +7,19 @@ from colsieve.plans.catalog import table
 
 
 def plateau_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where early stopping ends each fit or search, and the step whose result it keeps."""
+    """Where early stopping ends each fit or search, and the step whose result it keeps.
+
+    A fit stalls after 10 readings without a lower loss, and a search after 20 without a higher
+    fitness. Returns a row per run and metric.
+    """
     return histories.plateau_cutoff(table(spark, data_dir, "metric_log"))
 
 
 def pad_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every run's history at the length of its study's longest, so that runs can be compared."""
+    """Every run's history at the length of its study's longest, so that runs can be compared.
+
+    A generation is `padded` if the run logged nothing there and its last value stands in.
+    """
     return histories.pad_histories(_fitness(spark, data_dir))
 
 

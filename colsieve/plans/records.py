@@ -11,14 +11,21 @@ from colsieve.sources.stores import RecordStore
 
 
 def read_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the records as CSV and load them under their schema, with every value intact."""
+    """Export the records as CSV and load them under their schema, with every value intact.
+
+    Null, empty text, the text 'NULL' and NaN remain four different things.
+    """
     export = fresh_folder(spark, "export")
     write_csv(_raw(spark, data_dir), export)
     return read_csv(spark, export, SCHEMAS["death_records"], TARGET)
 
 
 def merge_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring a stored copy of the records up to date with each record's latest delivery."""
+    """Bring a stored copy of the records up to date with each record's latest delivery.
+
+    The delivery sent last replaces the whole record, and the higher delivery id breaks a tie.
+    Returns the stored table, in which an untouched record has no delivery id.
+    """
     store = RecordStore(
         spark,
         fresh_folder(spark, "records"),
@@ -52,12 +59,19 @@ def drop_leakage_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All row cleaning at once, with values still readable and the copies of each row counted."""
+    """All row cleaning at once, with values still readable and the copies of each row counted.
+
+    Returns the labelled records without the denied columns, each under the lowest id among its
+    `n_copies`.
+    """
     return cleaning.clean_rows(_raw(spark, data_dir), RECORDS, count_as="n_copies")
 
 
 def rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An account of every record that cleaning removes: why, and which record stays for it."""
+    """An account of every record that cleaning removes: why, and which record stays for it.
+
+    The reason is 'unlabelled' or 'duplicate'. Every record is either here or in `clean_records`.
+    """
     return cleaning.rejected_rows(_raw(spark, data_dir), RECORDS)
 
 
@@ -70,13 +84,20 @@ def drop_sparse_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign the clean records to train, validation and test with exact class proportions."""
+    """Assign the clean records to train, validation and test with exact class proportions.
+
+    Returns each record's `split_name`. The sets hold 70%, 15% and 15%, and a rerun gives the same
+    ones.
+    """
     labels = stage(_clean_labels(spark, data_dir), "labels")
     return splitting.stratified_split(labels, TARGET, RECORDS.key)
 
 
 def approx_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign the clean records to the three sets in a way that survives the table's growth."""
+    """Assign the clean records to the three sets in a way that survives the table's growth.
+
+    A record's set follows from its id alone, so the class proportions hold only on average.
+    """
     return splitting.stable_split(_clean_labels(spark, data_dir), RECORDS.key)
 
 

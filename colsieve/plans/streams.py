@@ -23,19 +23,28 @@ DELIVERY = ["delivery_id"]
 
 
 def stream_ingest_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Watch the folder of uploads and load each spreadsheet once."""
+    """Watch the folder of uploads and load each spreadsheet once.
+
+    The final table is that of `workbooks.ingest_workbooks`; bad files do not stop the stream.
+    """
     source = upload_folder(spark, data_dir)
     return records.ingest_workbooks(spark, source, sheet_schema(), TARGET, _folder(spark)).finish()
 
 
 def stream_clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass on those deliveries that are labelled and that the registry does not hold yet."""
+    """Pass on those deliveries that are labelled and that the registry does not hold yet.
+
+    Returns each new content once, however far apart and under whatever ids its copies arrive.
+    """
     deliveries, known = _deliveries(spark, data_dir), table(spark, data_dir, "death_records")
     return records.clean_records(deliveries, known, RECORDS, _folder(spark)).finish()
 
 
 def stream_class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the deliveries' class mix by the day they were sent, so that drift shows early."""
+    """Follow the deliveries' class mix by the day they were sent, so that drift shows early.
+
+    Returns a row per UTC day and class. A resend counts once, and a late delivery on its own day.
+    """
     deliveries = _deliveries(spark, data_dir)
     job = records.class_distribution(deliveries, RECORDS, DELIVERY, "sent_at", _folder(spark))
     return job.finish().drop("rank_no").toDF("sent_day", TARGET, "n_rows", "day_share")
@@ -49,7 +58,10 @@ def stream_missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_prepare_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn deliveries into scaled features as they come, with a preparation fitted once."""
+    """Turn deliveries into scaled features as they come, with a preparation fitted once.
+
+    The final table is that of `preparation.apply_preparation`.
+    """
     return records.prepare_records(
         _deliveries(spark, data_dir),
         lambda: fit_on_records(spark, data_dir),
@@ -60,7 +72,10 @@ def stream_prepare_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_predict_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Classify feature rows with the saved networks as the rows come."""
+    """Classify feature rows with the saved networks as the rows come.
+
+    The final table is that of `networks.predict_classes`.
+    """
     rows = feed(spark, data_dir, "feature_rows").select("sample_id", "features")
     networks, classes = table(spark, data_dir, "stored_networks"), class_names(spark, data_dir)
     job = models.predict_classes(rows, networks, N_FEATURES, classes, _folder(spark))
@@ -68,19 +83,28 @@ def stream_predict_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_macro_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep every model's macro-F1 up to date over all its outputs so far."""
+    """Keep every model's macro-F1 up to date over all its outputs so far.
+
+    The final table is that of `evaluation.macro_f1`.
+    """
     outputs = feed(spark, data_dir, "model_outputs")
     return models.macro_f1(outputs, N_CLASSES, _folder(spark)).finish()
 
 
 def stream_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each study's feature ranking up to date while its searches still run."""
+    """Keep each study's feature ranking up to date while its searches still run.
+
+    The final table is that of `trials.write_ranking`; a winner that is beaten stops counting.
+    """
     log, features = feed(spark, data_dir, "subset_trials"), feature_names(spark, data_dir)
     return models.feature_ranking(log, features, _folder(spark)).finish()
 
 
 def stream_plateau_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say which running fits and searches have stalled and can be stopped."""
+    """Say which running fits and searches have stalled and can be stopped.
+
+    The final table is that of `progress.plateau_cutoff`, in whatever order readings arrive.
+    """
     return models.plateau_cutoff(feed(spark, data_dir, "metric_log"), _folder(spark)).finish()
 
 

@@ -15,7 +15,10 @@ STUDY = ["study_id"]
 
 
 def penalized_fitness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trial's fitness, in which F1 is traded against the number of features used."""
+    """Every trial's fitness, in which F1 is traded against the number of features used.
+
+    Returns each trial once. The fitness is null where the mask or the F1 is invalid.
+    """
     scored = trials.with_fitness(table(spark, data_dir, "subset_trials"), N_FEATURES)
     return trials.distinct_trials(scored, "n_selected", "fitness")
 
@@ -31,12 +34,18 @@ def elite_subsets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def size_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best F1 that each study reached at each subset size: the price of fewer features."""
+    """The best F1 that each study reached at each subset size: the price of fewer features.
+
+    A size is `on_frontier` if it beats every smaller one.
+    """
     return trials.size_tradeoff(usable_trials(spark, data_dir))
 
 
 def search_histories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each run's best subset improved from generation to generation."""
+    """How each run's best subset improved from generation to generation.
+
+    Returns a row per run and generation that has a trial.
+    """
     return trials.search_histories(usable_trials(spark, data_dir))
 
 
@@ -57,7 +66,10 @@ def fitness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish each study's feature ranking as CSV; what independent runs agree on, matters."""
+    """Publish each study's feature ranking as CSV; what independent runs agree on, matters.
+
+    Returns the rows as read back: one per study and feature, those never chosen too.
+    """
     ranking = trials.rank_features(winners(spark, data_dir), STUDY, feature_names(spark, data_dir))
     tables = {"ranking.csv": in_rank_order(ranking, STUDY)}
     return publish(fresh_folder(spark, "ranking"), tables)["ranking.csv"]
@@ -70,27 +82,40 @@ def write_study_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consolidate_studies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish every finished study's summary, ranking and convergence curve together."""
+    """Publish every finished study's summary, ranking and convergence curve together.
+
+    Returns the summaries as read back, one per study.
+    """
     log, features = table(spark, data_dir, "subset_trials"), feature_names(spark, data_dir)
     return study.consolidate(log, features, fresh_folder(spark, "studies"))["summary"]
 
 
 def merge_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the logged scores to the score store, which keeps one score per study and mask."""
+    """Add the logged scores to the score store, which keeps one score per study and mask.
+
+    The first score stays: the earliest stored one, or else that of the earliest trial. Returns the
+    store, with each score's `origin`.
+    """
     store = score_store(spark, data_dir)
     store.merge(trials.first_scores(usable_trials(spark, data_dir), ["run_id", "trial_no"]))
     return store.read()
 
 
 def score_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that roulette selection within its run would pick each trial."""
+    """The chance that roulette selection within its run would pick each trial.
+
+    A trial's chance is its lead over the run's least fit one, as a share of all leads.
+    """
     scored = trials.distinct_trials(usable_trials(spark, data_dir), "fitness")
     # A run of usual length stays in one piece; a longer one is split every 1024 trials.
     return sampling.with_probability(scored, "fitness", RUN, spread_by=F.shiftright("trial_no", 10))
 
 
 def weighted_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resample the whole log with replacement, favouring the fitter trials."""
+    """Resample the whole log with replacement, favouring the fitter trials.
+
+    Returns as many draws as there are trials, each with its `spin` and the trial that it hit.
+    """
     scored = trials.distinct_trials(usable_trials(spark, data_dir), "fitness")
     return sampling.roulette_sample(scored, TRIAL, "fitness")
 

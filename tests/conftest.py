@@ -19,6 +19,7 @@ def spark(tmp_path_factory):
         # A task gets a second attempt, as it would on a cluster.
         "spark.master": "local[*, 2]",
         "spark.driver.memory": "6g",
+        "spark.sql.crossJoin.enabled": "false",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
