@@ -8,6 +8,7 @@ passes over the rows.
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 from pyspark.ml import Estimator
@@ -27,6 +28,9 @@ from colsieve.session import run_together
 
 Scorer = Callable[[TrainingSet, Sequence[str]], Sequence[float]]
 
+# The networks in training at one time hold no more weights than this, however wide the table.
+_WEIGHTS_AT_ONCE = 4_000_000
+
 # Distances are taken for this many pairs of a mask and a class at a time.
 _PAIRS_AT_ONCE = 128
 
@@ -41,8 +45,12 @@ class NetworkScorer:
     def __call__(self, data: TrainingSet, masks: Sequence[str]) -> list[float]:
         if not data.can_validate:
             return [0.0] * len(masks)
-        starts = [Network.random(mask, data.n_classes, self.seed) for mask in masks]
-        return [fit.val_f1 for fit in train_many(data, starts, self.training)]
+        largest = len(Network.random("1" * data.n_features, data.n_classes, self.seed).weights)
+        scores = []
+        for group in batched(masks, max(1, _WEIGHTS_AT_ONCE // largest)):
+            starts = [Network.random(mask, data.n_classes, self.seed) for mask in group]
+            scores += [fit.val_f1 for fit in train_many(data, starts, self.training)]
+        return scores
 
 
 @dataclass(frozen=True)
