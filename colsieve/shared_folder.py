@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +36,21 @@ def stage(rows: DataFrame, purpose: str) -> DataFrame:
     return write_and_read(rows, fresh_folder(rows.sparkSession, purpose))
 
 
+@contextmanager
+def scratch(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like `stage` whose tables are removed when the block ends.
+
+    They lie in a new folder of their own, and only that folder is removed.
+    """
+    folder = fresh_folder(spark, purpose)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield lambda rows: write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
+    finally:
+        file_system.delete(location, True)
+
+
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
     """Write the rows as a new Parquet table and return that table."""
     rows.write.parquet(path)
