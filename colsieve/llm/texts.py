@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
+from pyspark.sql.types import StructType
 
 # Working arrays are some tens of times larger than their text, so batches are cut into chunks.
 CHUNK_BYTES = 2**19
@@ -43,17 +43,17 @@ def per_text(
 ) -> Column:
     """A column that `compute` fills, from a chunk of texts and the same rows of `others`."""
 
-    def over_chunks(*columns):
+    def over_chunks(*columns: pa.Array) -> pa.Array:
         parts = chunks(columns[0], CHUNK_BYTES, max_rows)
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
 
-    return F.arrow_udf(over_chunks, returns, ArrowUDFType.SCALAR)(F.make_valid_utf8(text), *others)
+    return F.arrow_udf(over_chunks, returns)(F.make_valid_utf8(text), *others)
 
 
 def map_texts(
     rows: DataFrame,
     compute: Callable[[pa.RecordBatch], pa.RecordBatch],
-    schema: str,
+    schema: StructType | str,
     max_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """The rows that `compute` makes of each chunk of a table with a column `text`."""
@@ -141,10 +141,14 @@ class Words:
         """The number of each word's text."""
         return owners_of(self.offsets)
 
+    def strings(self) -> pa.Array:
+        """The words themselves."""
+        words_and_gaps = self.between(np.append(self._edges, len(self.data)))
+        return words_and_gaps.take(np.arange(0, len(self._edges), 2))
+
     @cached_property
     def _encoded(self) -> pa.DictionaryArray:
-        words_and_gaps = self.between(np.append(self._edges, len(self.data)))
-        return words_and_gaps.take(np.arange(0, len(self._edges), 2)).dictionary_encode()
+        return self.strings().dictionary_encode()
 
     @property
     def vocabulary(self) -> pa.Array:
