@@ -11,7 +11,7 @@
 See Bawa, Condie and Ganesan, "LSH Forest: Self-Tuning Indexes for Similarity Search", 2005.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -102,7 +102,7 @@ def jaccard_join(
     which is spread over tiles.
     """
     rows = wrap(docs, id=F.col(doc_id), key=_text_key(doc_id, text))
-    classes = _classes(docs, forest, doc_id, text)
+    classes = _classes(docs, forest, doc_id, text, _all_links)
     found = salted_lookup(rows, classes, "key", "share", F.col("id"))
     result = F.struct(
         F.coalesce("class_id", "id").alias("class_id"),
@@ -116,9 +116,10 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep one row, with the least id, of each class of `jaccard_join`. Columns stay as they are.
 
-    Of rows without words, one stays per id.
+    Of rows without words, one stays per id. Texts that are known to be connected are not compared,
+    so a group of near copies costs time in proportion to its size.
     """
-    classes = _classes(docs, forest, doc_id, text)
+    classes = _classes(docs, forest, doc_id, text, _connecting_links)
     rows = wrap(docs, order=row_identity(doc_id, text), key=_text_key(doc_id, text))
     return (
         rows.groupBy("key")
@@ -134,7 +135,9 @@ def _text_key(doc_id: str, text: str) -> Column:
     return F.coalesce(digest, F.concat_ws("", F.col(doc_id).cast("string")).cast("binary"))
 
 
-def _classes(docs: DataFrame, forest: Forest, doc_id: str, text: str) -> DataFrame:
+def _classes(
+    docs: DataFrame, forest: Forest, doc_id: str, text: str, find_links: Callable[..., DataFrame]
+) -> DataFrame:
     """A staged row for each distinct text that has copies or links."""
     keyed = docs.select(
         F.col(doc_id).cast("long").alias("id"),
@@ -145,13 +148,12 @@ def _classes(docs: DataFrame, forest: Forest, doc_id: str, text: str) -> DataFra
         schema = "id long, key binary, shingles long, labels binary"
         signed = keep(map_texts(keyed, partial(_sign, forest), schema))
         entries = keep(_trie_entries(signed, forest))
-        placed = keep(_place(entries, forest))
-        verified = keep(_verify(keyed, _partner_blocks(entries, placed, forest), forest))
-        edges = verified.where(F.col("key") != F.col("root"))
-        roots = connected_components(edges.select(F.col("key").alias("node"), "root"), keep)
+        merged = keyed.groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("rows"))
+        placed = keep(merged.join(_place(entries, forest), "key"))
+        verified = find_links(entries, placed, forest, keep)
 
         facts = signed.select("key", "id", F.lit(1).alias("rows"))
-        for more in (verified.select("key", "links"), roots.withColumnRenamed("node", "key")):
+        for more in (verified.select("key", "links"), _roots(verified, keep)):
             facts = facts.unionByName(more, allowMissingColumns=True)
         texts = facts.groupBy("key").agg(
             F.min("id").alias("id"),
@@ -213,10 +215,11 @@ def _trie_entries(signed: DataFrame, forest: Forest) -> DataFrame:
 
 
 def _place(entries: DataFrame, forest: Forest) -> DataFrame:
-    """Each text that shares a leaf, with the depth it climbs to and its block.
+    """Each text that shares a leaf, with the depth it climbs to, its block, and the blocks `near`.
 
     Near copies nearly all share a leaf with the least of their group, which makes that text their
-    home. Where a text lives affects only how many tiles there are.
+    home. A home's blocks form a binary tree, in which a block is near itself, its parent and its
+    children. Where a text lives affects only how many tiles there are.
     """
     totals = {"members": F.count("*"), "least": F.min("key")}
     leaves = with_group_totals(entries, ["label"], totals, F.col("key"), having="members > 1")
@@ -228,29 +231,70 @@ def _place(entries: DataFrame, forest: Forest) -> DataFrame:
     )
     load = F.greatest(F.count("*") / forest.block_texts, F.sum("shingles") / forest.block_shingles)
     homes = with_group_totals(texts, ["home"], {"blocks": F.ceil(load)}, F.col("key"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("key"), F.col("blocks")))
-    return homes.select("key", "depth", block.alias("block"))
+    own = F.pmod(F.xxhash64("key"), F.col("blocks"))
+    near = F.array_distinct(F.array(own, F.shiftright(own, 1), 2 * own, 2 * own + 1))
+    near = F.filter(near, lambda number: number < F.col("blocks"))
+    near = F.transform(near, lambda number: F.xxhash64("home", number))
+    return homes.select("key", "depth", F.xxhash64("home", own).alias("block"), near.alias("near"))
 
 
-def _partner_blocks(entries: DataFrame, placed: DataFrame, forest: Forest) -> DataFrame:
-    """For each placed text, the blocks in which it has candidates."""
-    climbed = entries.join(placed, "key").withColumn(
-        "level", F.explode(F.sequence("depth", F.lit(forest.depths[0])))
-    )
-    prefix = F.col("label").substr(F.lit(1), forest.prefix_bytes(F.col("level")))
-    nodes = climbed.select(prefix.alias("prefix"), "key", "block")
-    totals = {"blocks": F.collect_set("block")}
-    mixed = with_group_totals(nodes, ["prefix"], totals, F.col("key"), having="size(blocks) > 1")
+def _all_links(entries: DataFrame, placed: DataFrame, forest: Forest, keep: Callable) -> DataFrame:
+    """Verify every candidate, each in exactly one tile."""
+    others = _other_blocks(entries, placed.withColumn("group", F.col("block")), forest, keep)
+    partners = F.array_append(F.coalesce("others", F.array()), F.col("block"))
+    return keep(_verify(placed.join(others, "key", "left"), partners, forest))
+
+
+def _connecting_links(
+    entries: DataFrame, placed: DataFrame, forest: Forest, keep: Callable
+) -> DataFrame:
+    """Verify near blocks first, and then only the candidates that are still not connected."""
+    first = keep(_verify(placed, F.col("near"), forest))
+    grouped = placed.join(_roots(first, keep), "key", "left")
+    grouped = grouped.withColumn("group", F.coalesce("root", "key"))
+    others = _other_blocks(entries, grouped, forest, keep)
+    return first.union(keep(_verify(placed.join(others, "key"), F.col("others"), forest)))
+
+
+def _roots(verified: DataFrame, keep: Callable) -> DataFrame:
+    edges = verified.where(F.col("key") != F.col("root")).selectExpr("key AS node", "root")
+    return connected_components(edges, keep).withColumnRenamed("node", "key")
+
+
+def _other_blocks(
+    entries: DataFrame, placed: DataFrame, forest: Forest, keep: Callable
+) -> DataFrame:
+    """Per text, the blocks besides its own in which it may have a candidate from another `group`.
+
+    The least group under a prefix is its main one, whose members need not meet each other. Groups
+    are named by hashes, so among components that is most likely the largest.
+    """
+    levels = F.explode(F.sequence("depth", F.lit(forest.depths[0])))
+    prefix = F.col("label").substr(F.lit(1), forest.prefix_bytes(F.col("level"))).alias("prefix")
+    climbed = entries.join(placed, "key").withColumn("level", levels)
+    nodes = keep(climbed.select(prefix, "key", "block", "group"))
+    groups = {"main": F.min("group"), "last": F.max("group")}
+    mixed = keep(with_group_totals(nodes, ["prefix"], groups, F.col("key"), having="main < last"))
+    is_outside = F.col("group") != F.col("main")
+    blocks = {
+        "all": F.collect_set("block"),
+        "outside": F.collect_set(F.when(is_outside, F.col("block"))),
+    }
+    wanted = F.when(is_outside, F.col("all")).otherwise(F.col("outside"))
     return (
-        mixed.select("key", "block", F.explode("blocks").alias("partner"))
-        .unionByName(placed.select("key", "block", F.col("block").alias("partner")))
+        with_group_totals(mixed, ["prefix"], blocks, F.col("key"))
+        .withColumn("other", F.explode(wanted))
+        .where(F.col("other") != F.col("block"))
         .groupBy("key")
-        .agg(F.min("block").alias("block"), F.collect_set("partner").alias("partners"))
+        .agg(F.collect_set("other").alias("others"))
     )
 
 
-def _verify(keyed: DataFrame, partners: DataFrame, forest: Forest) -> DataFrame:
-    """Per tile and linked text: its links there, and the least text that it is connected to."""
+def _verify(texts: DataFrame, partners: Column, forest: Forest) -> DataFrame:
+    """Send each text to a tile per partner block, and compare it with that block's texts there.
+
+    Gives, per tile and linked text, its links and the least text that it is connected to.
+    """
 
     def compare(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("key")
@@ -266,10 +310,8 @@ def _verify(keyed: DataFrame, partners: DataFrame, forest: Forest) -> DataFrame:
         roots = tile["key"].take(_least_connected(linked))
         return pa.table({"key": tile["key"], "links": links, "root": roots}).filter(links > 0)
 
-    texts = keyed.groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("rows"))
     return (
-        texts.join(partners, "key")
-        .withColumn("partner", F.explode("partners"))
+        texts.withColumn("partner", F.explode(partners))
         .select(
             F.least("block", "partner").alias("low"),
             F.greatest("block", "partner").alias("high"),
