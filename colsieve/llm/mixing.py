@@ -52,9 +52,10 @@ def mix_to_targets(
     repeated, so a value with too few tokens is kept whole, and the others make up for it. If the
     targets contradict each other, the last one prevails. Shares hold in expectation.
 
-    Null is a value like any other, and a null or negative token count is 0. Rows with equal `key`
-    get the same random number, on any partitioning. An empty table gives an empty one. Only the
-    totals per combination are shuffled, so a dominant source costs nothing extra.
+    Null is a value like any other. A null or negative token count is 0, and a value without tokens
+    is never selected. Rows with equal `key` get the same random number, on any partitioning. An
+    empty table gives an empty one. Only the totals per combination are shuffled, so a dominant
+    source costs nothing extra.
     """
     if not targets or not 0 < keep_share <= 1:
         raise ValueError("give at least one target, and a share to keep in (0, 1]")
