@@ -35,7 +35,8 @@ def cut_repeated_spans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     n_chars = F.when(was_cut, F.length(text)).otherwise(F.col("n_chars"))
     return (
         remove_repeated_spans(use_all_cores(docs), output=name)
-        .where(~was_cut | (text != ""))
+        # A filter would be pushed below the cutting, and repeat it.
+        .withColumn(name, F.explode(F.when(~was_cut | (text != ""), F.array(name))))
         .withColumns({"text": text, "n_chars": n_chars})
         .drop(name)
     )
