@@ -17,7 +17,7 @@ from colsieve.plans.catalog import (
     TARGET,
     table,
 )
-from colsieve.shared_folder import fresh_folder, stage
+from colsieve.shared_folder import fresh_folder, releasing_stages, stage
 from colsieve.sources.outputs import publish, publish_training_table
 
 
@@ -69,7 +69,8 @@ def fit_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns a row per candidate: its kind, its gaps, whether it is kept, and its fill and range.
     """
     folder = fresh_folder(spark, "preparation")
-    fit_on_records(spark, data_dir).save(folder)
+    with releasing_stages(spark):
+        fit_on_records(spark, data_dir).save(folder)
     return Preparation.load(spark, folder).column_table()
 
 
@@ -112,8 +113,10 @@ def prepare_and_split(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns a row per class and feature with the size and mean of each set. Means that differ much
     would point to an unlucky split.
     """
-    rows, fitted = preparation.prepare_and_split(table(spark, data_dir, "death_records"), RECORDS)
-    written = publish_training_table(fresh_folder(spark, "sets"), rows, fitted.name_tables())
+    raw = table(spark, data_dir, "death_records")
+    with releasing_stages(spark):
+        rows, fitted = preparation.prepare_and_split(raw, RECORDS)
+        written = publish_training_table(fresh_folder(spark, "sets"), rows, fitted.name_tables())
     return summarize_splits(written).select(
         name_at(fitted.classes, "label").alias("class_name"),
         name_at(fitted.features, "feature_idx").alias("feature"),
@@ -139,9 +142,10 @@ def fit_on_records(spark: SparkSession, data_dir: str) -> Preparation:
 
 def publish_prepared(raw: DataFrame, spec: TableSpec) -> DataFrame:
     """Prepare a raw table, publish it, and return it as written with a column per candidate."""
-    rows, fitted = preparation.prepare(raw, spec)
     output = fresh_folder(raw.sparkSession, "training")
-    return fitted.as_columns(publish_training_table(output, rows, fitted.name_tables()))
+    with releasing_stages(raw.sparkSession):
+        rows, fitted = preparation.prepare(raw, spec)
+        return fitted.as_columns(publish_training_table(output, rows, fitted.name_tables()))
 
 
 def _clean(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:

@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SETTING = "spark.checkpoint.dir"
 
+# A thread's local properties pass on to the threads of `run_together`.
+_STAGING_SCOPE = "colsieve.staging.scope"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; only a local session may go without one."""
@@ -27,28 +30,41 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/colsieve/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def output_folder(spark: SparkSession, job: str) -> str:
+    """Where a job publishes unless told otherwise: the same place in every run."""
+    return f"{shared_folder(spark).rstrip('/')}/colsieve/outputs/{job}"
+
+
 def stage(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, into the shared folder, and return them as read from there.
 
     This cuts the lineage in a way that outlives any executor, and later passes read only the
-    columns that they need.
+    columns that they need. The table stays, unless it is staged within `releasing_stages`.
     """
-    return write_and_read(rows, fresh_folder(rows.sparkSession, purpose))
+    spark = rows.sparkSession
+    scope = spark.sparkContext.getLocalProperty(_STAGING_SCOPE)
+    path = f"{scope}/{purpose}-{uuid.uuid4().hex}" if scope else fresh_folder(spark, purpose)
+    return write_and_read(rows, path)
 
 
 @contextmanager
-def scratch(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a function like `stage` whose tables are removed when the block ends.
+def releasing_stages(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that the block stages when it ends; it has to write its results itself."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_STAGING_SCOPE)
+    with _temporary_folder(spark, "staged") as folder:
+        context.setLocalProperty(_STAGING_SCOPE, folder)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_STAGING_SCOPE, outer)
 
-    They lie in a new folder of their own, and only that folder is removed.
-    """
-    folder = fresh_folder(spark, purpose)
-    file_system, location = _locate(spark, folder)
-    file_system.mkdirs(location)
-    try:
+
+@contextmanager
+def scratch(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Give a function like `stage` whose tables are removed when the block ends."""
+    with _temporary_folder(spark, purpose) as folder:
         yield lambda rows: write_and_read(rows, f"{folder}/{uuid.uuid4().hex}")
-    finally:
-        file_system.delete(location, True)
 
 
 def write_and_read(rows: DataFrame, path: str) -> DataFrame:
@@ -91,6 +107,18 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+@contextmanager
+def _temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Make a new folder, and remove it afterwards. The library removes nothing else."""
+    folder = fresh_folder(spark, purpose)
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

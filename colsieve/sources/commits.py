@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 from colsieve.bounded import local_table
 from colsieve.shared_folder import list_names, write_text
 
+_REPLACING = "-all"
+
 
 class Commits:
     """The finished writes under one path: additions to a table, or editions of an output."""
@@ -28,8 +30,12 @@ class Commits:
         return max(self._finished(), default=-1)
 
     def folders(self, since: int = 0) -> list[str]:
-        """The folder of every finished write from number `since` on, oldest first."""
+        """The folder of every finished write from number `since` on, oldest first.
+
+        Writes that a later one has replaced are left out.
+        """
         finished = self._finished()
+        since = max([since, *(n for n, name in finished.items() if name.endswith(_REPLACING))])
         return [f"{self.path}/{finished[number]}" for number in finished if number >= since]
 
     def latest(self) -> str:
@@ -40,14 +46,15 @@ class Commits:
         return folders[-1]
 
     @contextmanager
-    def new(self, number: int | None = None) -> Iterator[str]:
+    def new(self, number: int | None = None, replacing: bool = False) -> Iterator[str]:
         """Yield a folder to fill; it becomes visible if the block ends without an error.
 
-        Writes that share a `number`, such as the replays of a micro-batch, count once.
+        Writes that share a `number`, such as the replays of a micro-batch, count once. One that is
+        `replacing` takes the place of all earlier ones, whose folders may then be left to expire.
         """
         if number is None:
             number = self.last_number() + 1
-        name = f"{number:010d}-{uuid.uuid4().hex[:12]}"
+        name = f"{number:010d}-{uuid.uuid4().hex[:12]}{_REPLACING if replacing else ''}"
         yield f"{self.path}/{name}"
         write_text(self.spark, f"{self.path}/_finished/{name}", "")
 
@@ -56,6 +63,11 @@ class Commits:
         with self.new(number) as folder:
             rows.write.parquet(folder)
 
+    def replace(self, rows: DataFrame) -> None:
+        """Make these rows, in files of a good size, all that `read` returns."""
+        with self.new(replacing=True) as folder:
+            rows.hint("rebalance").write.parquet(folder)
+
     def read(self, schema: StructType | str, part: str = "", since: int = 0) -> DataFrame:
         """The Parquet rows in the `folders`, or in the subfolder `part` of each."""
         paths = [f"{folder}/{part}" for folder in self.folders(since)]

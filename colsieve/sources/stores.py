@@ -49,6 +49,10 @@ class ScoreStore:
         known = self.lookup(offered) if few else self.read()
         self._merges.append(offered.join(known, list(self.KEY), "left_anti"))
 
+    def compact(self) -> None:
+        """Gather all merges so far into one, so that reading opens few files again."""
+        self._merges.replace(self.read())
+
 
 class RecordStore:
     """A table of records under upserts: a base that is written once, and the revisions since.
@@ -94,6 +98,11 @@ class RecordStore:
         untouched = self._base.read(self._schema).join(revisions, self._key, "left_anti")
         return latest_per_key(revisions, self._key, self._version).unionByName(untouched)
 
+    def compact(self) -> None:
+        """Gather all merges so far into one, without the revisions that are outdated."""
+        revisions = self._revisions.read(self._schema)
+        self._revisions.replace(latest_per_key(revisions, self._key, self._version))
+
 
 class CurrentRows:
     """A table in which each micro-batch of a stream replaces the rows of the keys it has changed.

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from colsieve import shared_folder
 from colsieve.bounded import local_table
+from colsieve.session import run_together
 from colsieve.sources.commits import Commits
 from colsieve.sources.delimited import read_csv, write_csv
 from colsieve.sources.stores import CurrentRows, RecordStore, ScoreStore
@@ -79,6 +80,8 @@ def test_first_score_stays_through_repeated_and_failed_merges(spark, tmp_path):
         store.merge(failing(offered.coalesce(1), "f1"))
     assert store.read().count() == 1
     store.merge(offered)
+    store.compact()
+    assert len(store.read().inputFiles()) == 1
     store.merge(offered)
     assert tuples(store.read()) == [
         (1, "10", 0.5, "stored"),
@@ -97,7 +100,11 @@ def test_latest_revision_wins_in_any_order_of_arrival(spark, tmp_path, batches):
     for batch in batches:
         store.create(local_table(spark, [(1, "base"), (2, "base")], "id long, value string"))
         store.merge(local_table(spark, [revisions[i] for i in batch], REVISIONS))
-    assert tuples(store.read()) == [(1, 7, 11, None), (2, None, None, "base"), (3, 2, 3, "NULL")]
+    current = [(1, 7, 11, None), (2, None, None, "base"), (3, 2, 3, "NULL")]
+    assert tuples(store.read()) == current
+    store.compact()
+    store.merge(local_table(spark, revisions, REVISIONS))
+    assert tuples(store.read()) == current
 
 
 def test_current_rows_are_read_from_the_last_snapshot_on(spark, tmp_path):
@@ -118,6 +125,25 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert staged.count() == 3 and all(root in path for path in staged.inputFiles())
 
 
+def test_scratch_tables_go_when_their_block_ends_and_others_stay(spark):
+    with pytest.raises(ConnectionError), shared_folder.scratch(spark, "test") as keep:
+        passing = keep(spark.range(3))
+        lasting = shared_folder.stage(passing, "test")
+        raise ConnectionError
+    assert shared_folder.list_names(spark, passing.inputFiles()[0].rpartition("/")[0]) == []
+    assert lasting.count() == 3
+
+
+def test_stages_of_a_block_are_released_even_those_of_its_threads(spark):
+    def staged_file():
+        return shared_folder.stage(spark.range(1).coalesce(1), "test").inputFiles()[0]
+
+    with shared_folder.releasing_stages(spark):
+        inside = [staged_file(), *run_together(spark, staged_file)]
+    assert not any(shared_folder.list_names(spark, path) for path in inside)
+    assert shared_folder.list_names(spark, staged_file())
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
