@@ -13,9 +13,8 @@ from colsieve.functions.cells import as_category, column, content_digest, group_
 from colsieve.operators.cleaning import TableSpec, drop_unlabelled, normalize_nulls
 from colsieve.operators.preparation import Preparation
 from colsieve.operators.profiling import column_gaps, with_class_shares
-from colsieve.shared_folder import stage
 from colsieve.sources.commits import Commits
-from colsieve.sources.workbooks import WorkbookTable, arriving_workbook_files, empty_workbook_files
+from colsieve.sources.workbooks import WorkbookTable, arriving_workbook_files
 from colsieve.streaming.runner import (
     CATCH_UP,
     StreamJob,
@@ -24,8 +23,11 @@ from colsieve.streaming.runner import (
     first_arrivals,
     keep_current,
     on_changes,
+    read_feed,
 )
 
+_DIGEST = "_digest binary"
+
 
 def ingest_workbooks(
     spark: SparkSession,
@@ -34,22 +36,21 @@ def ingest_workbooks(
     target: str,
     folder: str,
     trigger: Trigger = CATCH_UP,
-    files_per_batch: int = 100_000,
 ) -> StreamJob:
     """Load the spreadsheets that arrive in `source` into the `WorkbookTable` at `folder`/table."""
     table = WorkbookTable(spark, f"{folder}/table", schema, target)
-
-    def load(files: DataFrame, _batch_id: int) -> None:
-        table.load(files.union(empty_workbook_files(files.sparkSession, source)))
-
-    files = arriving_workbook_files(spark, source, files_per_batch)
-    return StreamJob(on_changes(files, load, folder, trigger), table.rows)
+    files = arriving_workbook_files(spark, source)
+    return StreamJob(on_changes(files, lambda new, _: table.load(new), folder, trigger), table.rows)
 
 
 def clean_records(
     feed: DataFrame, known: DataFrame, spec: TableSpec, folder: str, trigger: Trigger = CATCH_UP
 ) -> StreamJob:
-    """Append each labelled content once, unless the raw table `known` holds it already."""
+    """Append each labelled content once, unless the raw table `known` holds it already.
+
+    `known` is read at the first start only. Its digests then enter the deduplication state along
+    with the first micro-batch, so that no later one has to look at it.
+    """
     spec.check(known)
     columns = spec.data_columns(known)
 
@@ -58,11 +59,23 @@ def clean_records(
         rows = drop_unlabelled(normalize_nulls(content, spec.null_texts), spec.target)
         return rows.withColumn("_digest", content_digest(columns))
 
-    # Every micro-batch reads this side again, so it is cut down to its digests once.
-    known_digests = stage(labelled(known).select("_digest").distinct(), "known")
-    distinct = first_arrivals(labelled(feed), ["_digest"])
-    unknown = distinct.join(known_digests, "_digest", "left_anti")
-    return append_rows(unknown.drop("_digest"), folder, trigger)
+    spark, arriving = feed.sparkSession, labelled(feed)
+    seeds, table = Commits(spark, f"{folder}/known"), Commits(spark, f"{folder}/table")
+    if not seeds.folders():
+        seeds.append(labelled(known).select("_digest"))
+    seeding = read_feed(spark, seeds.latest(), _DIGEST, bytes_per_batch=None)
+
+    def store(firsts: DataFrame, batch_id: int) -> None:
+        rows = drop_unlabelled(firsts, spec.target)
+        if batch_id == 0:
+            # Within a batch, a delivery may come before the seed that equals it.
+            digests = firsts.sparkSession.read.schema(_DIGEST).parquet(seeds.latest())
+            rows = rows.join(digests.distinct(), "_digest", "left_anti")
+        table.append(rows.drop("_digest"), batch_id)
+
+    distinct = first_arrivals(arriving.unionByName(seeding, allowMissingColumns=True), ["_digest"])
+    query = on_changes(distinct, store, folder, trigger)
+    return StreamJob(query, lambda: table.read(arriving.drop("_digest").schema))
 
 
 def class_distribution(

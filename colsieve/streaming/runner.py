@@ -45,11 +45,14 @@ class StreamJob(NamedTuple):
 
 
 def read_feed(
-    spark: SparkSession, path: str, schema: StructType | str, bytes_per_batch: int = 64 * 2**30
+    spark: SparkSession,
+    path: str,
+    schema: StructType | str,
+    bytes_per_batch: int | None = 64 * 2**30,
 ) -> DataFrame:
     """The Parquet files under `path` as a stream, however old their timestamps are."""
-    reader = spark.readStream.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge="36500d")
-    return reader.schema(schema).parquet(path)
+    limit = {"maxBytesPerTrigger": bytes_per_batch} if bytes_per_batch else {}
+    return spark.readStream.options(**limit, maxFileAge="36500d").schema(schema).parquet(path)
 
 
 def first_arrivals(stream: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -65,14 +65,18 @@ def assert_matches(result, data_dir, statement):
     assert_same_table(result.select(expected.column_names).toArrow(), expected)
 
 
-def test_cleaning(spark, data_dir, trickle):
-    known = catalog.table(spark, data_dir, "death_records")
+def test_cleaning_reads_the_registry_in_its_first_batch_only(spark, data_dir, trickle):
+    known, jobs = catalog.table(spark, data_dir, "death_records"), []
 
     def start(feed, folder):
-        return records.clean_records(feed, known, RECORDS, folder)
+        unreadable = known.where("raise_error('read again') IS NULL")
+        jobs.append(records.clean_records(feed, unreadable if jobs else known, RECORDS, folder))
+        return jobs[-1]
 
     result = trickle("record_deliveries", start)
     assert_matches(result, data_dir, streams_sql.NEW_CLEAN_RECORDS)
+    deliveries, seeds = jobs[-1].query.lastProgress.sources
+    assert deliveries.numInputRows > 0 == seeds.numInputRows
 
 
 def test_class_distribution(data_dir, trickle):
@@ -151,15 +155,13 @@ def test_watched_folder_loads_each_file_once(spark, tmp_path):
     def arrive(**contents):
         for name, content in contents.items():
             (inbox / f"{name}.xlsx").write_bytes(content)
-        job = records.ingest_workbooks(
-            spark, str(inbox), schema, "class", str(folder), files_per_batch=2
-        )
+        job = records.ingest_workbooks(spark, str(inbox), schema, "class", str(folder))
         return job.finish().count()
 
     # The cut-off and the empty file are made up for this test.
     assert arrive(first=good, cut=good[:100], second=good) == 2
     forget_last_batch(folder)
-    assert arrive(third=good) == 3
+    assert arrive(_third=good) == 3
     assert arrive(empty=b"") == 3
     quarantine = WorkbookTable(spark, str(folder / "table"), schema, "class").quarantine()
     assert tuples(quarantine, "file_name", "status") == [
@@ -168,6 +170,23 @@ def test_watched_folder_loads_each_file_once(spark, tmp_path):
     ]
 
 
+def test_running_watcher_picks_up_later_files(spark, tmp_path):
+    inbox, schema = tmp_path / "inbox", StructType.fromDDL("class string")
+    inbox.mkdir()
+    often = {"processingTime": "200 milliseconds"}
+    job = records.ingest_workbooks(spark, str(inbox), schema, "class", str(tmp_path / "job"), often)
+    try:
+        for number in (1, 2):
+            (tmp_path / "upload").write_bytes(workbook([["class"], ["A"]]))
+            (tmp_path / "upload").rename(inbox / f"{number}.xlsx")
+            # The first wait may end with a trigger that had listed the folder just before.
+            job.query.processAllAvailable()
+            job.query.processAllAvailable()
+            assert job.result().count() == number
+    finally:
+        job.query.stop()
+
+
 def test_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
