@@ -30,7 +30,7 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> None:
     search = SearchSettings(*(getattr(options, field.name) for field in fields(SearchSettings)))
     scoring = {
         "network": {"scorer": NetworkScorer(seed=search.seed)},
-        "network-per-run": {"scorer_for_run": lambda run: NetworkScorer(seed=search.seed + run)},
+        "network-per-run": {"scorer_for_run": NetworkScorer(seed=search.seed).for_run},
         "centroid": {"scorer": CentroidScorer()},
     }[options.scorer]
     settings = StudySettings(
@@ -43,7 +43,8 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> None:
     results["ranking.csv"].show(_SHOWN_ROWS, truncate=False)
     results["class_report"].show(_SHOWN_ROWS, truncate=False)
     results["summary"].show(truncate=False, vertical=True)
-    print(f"All results are in {Commits(spark, options.output).latest()}")
+    print(f"All results are in {options.output}")
+    print(f"This run's edition stays in {Commits(spark, options.output).latest()}")
 
 
 def _classify(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -97,9 +98,10 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("--fit-on-train", action="store_true", help="fit fills on train rows only")
     study.add_argument("--state", help="a folder in which the search saves and finds its progress")
     search = study.add_argument_group("search settings")
+    kinds = {int: {"type": int}, bool: {"action": argparse.BooleanOptionalAction}}
     for field in fields(SearchSettings):
-        flag, kind = f"--{field.name.replace('_', '-')}", int if field.type is int else float
-        search.add_argument(flag, type=kind, default=field.default, help="default: %(default)s")
+        flag, kind = f"--{field.name.replace('_', '-')}", kinds.get(field.type, {"type": float})
+        search.add_argument(flag, **kind, default=field.default, help="default: %(default)s")
 
     classify = commands.add_parser("classify", help="label records with a study's classifier")
     classify.set_defaults(command=_classify)

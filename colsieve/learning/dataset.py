@@ -4,36 +4,30 @@ Prepared rows have a `split_name`, a class code `label`, and a vector `features`
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+import operator
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from colsieve.bounded import collect_at_most
 from colsieve.functions.vectors import is_finite_vector
 from colsieve.operators.splitting import SPLITS
 
-# A block's activations fit a core's cache at this many cases.
-BLOCK_ROWS = 1808
+# The cases in a block. Powers of two are slower, since their matrix rows collide in the cache.
+BLOCK_ROWS = 528
 
-# A cached partition holds at most this much, and is not worth a task below this many rows.
-PARTITION_BYTES = 128 * 2**20
-MIN_PARTITION_ROWS = 8192
-
-# The largest training set that may be broadcast, measured as doubles.
-BROADCAST_BYTES = 64 * 2**20
+# A cached partition holds about this much at most.
+PARTITION_BYTES = 512 * 2**20
 
 # The most partial sums that meet in one place.
 FAN_IN = 32
 
-_PARTIAL_SUM = StructType().add("branch", "long").add("total", "binary")
-
 
 class Block(NamedTuple):
     """Some cases of one split. `inputs` has a row per feature and a last row of ones."""
@@ -74,7 +68,6 @@ class TrainingSet:
         n_classes: int,
         held_out: str = "val",
         partitions: int | None = None,
-        broadcast_bytes: int = BROADCAST_BYTES,
     ):
         split_name = F.col("split_name")
         self.rows = rows.where(split_name.isin("train", held_out)).select(
@@ -84,8 +77,7 @@ class TrainingSet:
         self.n_features = n_features
         self.n_classes = n_classes
         self._partitions = partitions
-        self._broadcast_bytes = broadcast_bytes
-        self._cached: dict[str, DataFrame | Broadcast] = {}
+        self._cached: dict[str, DataFrame | RDD] = {}
 
     def __enter__(self) -> "TrainingSet":
         return self
@@ -131,22 +123,17 @@ class TrainingSet:
         """Whether any held-out row belongs to a class that has train rows."""
         return bool(self.class_sizes[1] @ self.class_weights > 0)
 
-    @property
-    def n_bytes(self) -> int:
-        """The size of all blocks together."""
-        return int(self.class_sizes.sum()) * (self.n_features + 2) * 8
-
-    @property
-    def fits_broadcast(self) -> bool:
-        """Whether the rows are few enough for every executor to hold them all."""
-        return self.n_bytes <= self._broadcast_bytes
-
-    @property
-    def partitions(self) -> int:
-        """The number of tasks in a pass over the rows."""
-        worthwhile = math.ceil(self.class_sizes.sum() / MIN_PARTITION_ROWS)
-        busy = min(self.spark.sparkContext.defaultParallelism, worthwhile)
-        return self._partitions or max(1, busy, math.ceil(self.n_bytes / PARTITION_BYTES))
+    @cached_property
+    def spread_rows(self) -> DataFrame:
+        """The rows, shuffled only if their partitions would leave cores idle or be too large."""
+        if self._partitions:
+            return self.rows.repartition(self._partitions)
+        n_rows = int(self.class_sizes.sum())
+        busy = min(self.spark.sparkContext.defaultParallelism, math.ceil(n_rows / BLOCK_ROWS))
+        wanted = max(1, busy, math.ceil(n_rows * (self.n_features + 2) * 8 / PARTITION_BYTES))
+        sizes = self.rows.groupBy(F.spark_partition_id()).count()
+        largest = sizes.agg(F.max("count")).first()[0] or 0
+        return self.rows if largest <= 1.5 * n_rows / wanted else self.rows.repartition(wanted)
 
     def fingerprint(self) -> str:
         """A checksum of the rows that ignores their order."""
@@ -154,87 +141,50 @@ class TrainingSet:
         size, checksum = self.rows.agg(F.count("*"), F.sum(row_hash)).first()
         return f"{size} rows, {self.n_features} features, {self.n_classes} classes, {checksum}"
 
-    def cached(self, name: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def cached(self, name: str, derive: Callable[[DataFrame], DataFrame | RDD]):
         """A form of the evenly spread rows, derived once and kept until the `with` block ends."""
         if name not in self._cached:
-            self._cached[name] = derive(self.rows.repartition(self.partitions)).persist()
+            self._cached[name] = derive(self.spread_rows).persist(StorageLevel.MEMORY_AND_DISK)
         return self._cached[name]
 
     def sum_over_blocks(
-        self,
-        measure: Callable[[Iterable[Block]], np.ndarray],
-        precision: str = "float64",
-        held_out_only: bool = False,
+        self, measure: Callable[..., np.ndarray], *arguments, held_out_only: bool = False
     ) -> np.ndarray:
-        """One pass: `measure` each partition's blocks, and add the flattened results in a tree.
+        """One pass: take `measure(blocks, *arguments)` in each partition, and add up in a tree.
 
-        Blocks are cached in the given `precision`, so single precision halves what a pass reads.
+        The blocks are an RDD because training makes thousands of passes, and one that needs no
+        query plan starts in half the time.
         """
-        height = self.n_features + 1
-
-        def measure_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = measure(_unpack(batches, height, precision)).astype(np.float64)
-            branch = TaskContext.get().partitionId() // FAN_IN
-            yield pa.record_batch({"branch": [branch], "total": [total.tobytes()]})
-
-        def add_branch(partials: pa.Table) -> pa.Table:
-            total = _add(partials["total"].to_pylist())
-            branch = partials["branch"][0].as_py() // FAN_IN
-            return pa.table({"branch": [branch], "total": [total.tobytes()]})
-
         wanted = "held_out" if held_out_only else "true"
-        blocks = self.cached(
-            f"{precision} blocks where {wanted}", lambda rows: _pack(rows.where(wanted), precision)
-        )
-        partials = blocks.mapInArrow(measure_partition, _PARTIAL_SUM)
-        n_partials = self.partitions
-        while n_partials > FAN_IN:
-            n_partials = math.ceil(n_partials / FAN_IN)
-            partials = partials.groupBy("branch").applyInArrow(add_branch, _PARTIAL_SUM)
-        totals = [row.total for row in partials.collect()]
-        return _add(totals) if totals else measure([]).ravel()
-
-    def broadcast_blocks(self) -> Broadcast:
-        """All blocks as one broadcast value of plain tuples; refused unless `fits_broadcast`."""
-        if not self.fits_broadcast:
-            raise ValueError(f"{self.n_bytes} bytes of training rows are too many to broadcast")
-        if "broadcast" not in self._cached:
-            blocks = [tuple(block) for block in _cut_into_blocks(self.rows.toArrow().to_batches())]
-            self._cached["broadcast"] = self.spark.sparkContext.broadcast(blocks)
-        return self._cached["broadcast"]
-
-
-def _cut_into_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
-    for batch in batches:
-        is_held_out = batch["held_out"].to_numpy(zero_copy_only=False)
-        for held_out in (False, True):
-            cases = batch.filter(pa.array(is_held_out == held_out))
-            for start in range(0, len(cases), BLOCK_ROWS):
-                part = cases.slice(start, BLOCK_ROWS)
-                labels = part["label"].to_numpy().astype(np.int64)
-                yield Block(held_out, labels, input_matrix(part["features"]))
-
-
-def _pack(rows: DataFrame, precision: str) -> DataFrame:
-    """One row per block. Its bytes cross to Python in every pass without any work per case."""
-
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for held_out, labels, inputs in _cut_into_blocks(batches):
-            packed = {"labels": [labels.tobytes()], "inputs": [inputs.astype(precision).tobytes()]}
-            yield pa.record_batch({"held_out": [held_out], **packed})
-
-    return rows.mapInArrow(pack, "held_out boolean, labels binary, inputs binary")
-
-
-def _unpack(batches: Iterable[pa.RecordBatch], height: int, precision: str) -> Iterator[Block]:
-    for batch in batches:
-        for held_out, labels, inputs in zip(*batch.columns):
-            yield Block(
-                held_out.as_py(),
-                np.frombuffer(labels.as_buffer(), np.int64),
-                np.frombuffer(inputs.as_buffer(), precision).reshape(height, -1),
-            )
-
-
-def _add(partials: Iterable[bytes]) -> np.ndarray:
-    return sum(np.frombuffer(partial) for partial in partials)
+        blocks = self.cached(f"blocks where {wanted}", lambda rows: _pack(rows.where(wanted)))
+        partitions = blocks.getNumPartitions()
+        if not partitions:
+            return measure([], *arguments)
+        sent = self.spark.sparkContext.broadcast(arguments)
+        try:
+            sums = blocks.mapPartitions(lambda own: [measure(map(Block._make, own), *sent.value)])
+            return sums.treeReduce(operator.add, max(1, math.ceil(math.log(partitions, FAN_IN))))
+        finally:
+            sent.destroy()
+
+
+def _pack(rows: DataFrame) -> RDD:
+    """The fields of a `Block` per element, which reach Python without any work per case."""
+
+    def as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_held_out = batch["held_out"].to_numpy(zero_copy_only=False)
+            for held_out in (False, True):
+                cases = batch.filter(pa.array(is_held_out == held_out))
+                for start in range(0, len(cases), BLOCK_ROWS):
+                    part = cases.slice(start, BLOCK_ROWS)
+                    labels = part["label"].to_numpy().astype(np.int64).tobytes()
+                    inputs = input_matrix(part["features"]).tobytes()
+                    yield pa.record_batch([[held_out], [labels], [inputs]], Block._fields)
+
+    def as_arrays(row: Row) -> tuple:
+        labels = np.frombuffer(row.labels, np.int64)
+        return row.held_out, labels, np.frombuffer(row.inputs).reshape(-1, len(labels))
+
+    packed = rows.mapInArrow(as_bytes, "held_out boolean, labels binary, inputs binary")
+    return packed.rdd.map(as_arrays)

@@ -2,10 +2,22 @@
 
 The stages pass MLlib vectors in `features` and class codes in `label`, so they mix with MLlib's
 own. Those that train use the rows' `split_name`, or split the rows themselves if there is none.
+A fitted pipeline is saved and loaded like any `PipelineModel`.
 """
 
+import json
+
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasFeaturesCol, HasPredictionCol
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+)
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +35,38 @@ from colsieve.operators.preparation import Preparation, clean_table, fit_prepara
 from colsieve.operators.splitting import stable_split
 
 
-class PreparationModel(Model):
+class PreparationModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """Turns raw rows into their identity, `label` and `features`. It drops no row."""
 
-    def __init__(self, preparation: Preparation):
+    def __init__(self, preparation: Preparation | None = None):
         super().__init__()
         self.preparation = preparation
 
+    def write(self) -> DefaultParamsWriter:
+        return _PreparationWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _PreparationReader(cls)
+
     def _transform(self, dataset: DataFrame) -> DataFrame:
         prepared = self.preparation.transform(dataset, self.preparation.spec.identity)
         return _with_vectors(prepared.drop("n_unknown"))
 
 
+class _PreparationWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.preparation.save(f"{path}/preparation")
+
+
+class _PreparationReader(DefaultParamsReader):
+    def load(self, path: str) -> PreparationModel:
+        model = super().load(path)
+        model.preparation = Preparation.load(self.sparkSession, f"{path}/preparation")
+        return model
+
+
 class TablePreparer(Estimator):
     """Fits fills, codes and ranges on the clean rows of a raw table."""
 
@@ -46,15 +78,25 @@ class TablePreparer(Estimator):
         return PreparationModel(fit_preparation(clean_table(dataset, self.spec)))
 
 
-class SubsetModel(Model):
-    """Cuts `features` down to the best mask of a search."""
+class SubsetModel(Model, HasFeaturesCol, DefaultParamsReadable, DefaultParamsWritable):
+    """Cuts `featuresCol` down to the best mask of a search."""
+
+    searchJson = Param(Params._dummy(), "searchJson", "the search as JSON", TypeConverters.toString)
 
-    def __init__(self, search: Search):
+    def __init__(self, search: Search | None = None):
         super().__init__()
-        self.search = search
+        if search:
+            self._set(searchJson=json.dumps(search.as_document()))
+
+    @property
+    def search(self) -> Search:
+        """The runs and scores behind the mask."""
+        return Search.from_document(json.loads(self.getOrDefault(self.searchJson)))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        return _with_vectors(project_subset(_with_arrays(dataset), self.search.best.mask))
+        name = self.getFeaturesCol()
+        cut = project_subset(_with_arrays(dataset, name), self.search.best.mask, name)
+        return _with_vectors(cut, name)
 
 
 class GeneticSelector(Estimator):
@@ -72,16 +114,32 @@ class GeneticSelector(Estimator):
             return SubsetModel(search_subsets(data, self.scorer, self.settings))
 
 
-class NetworkModel(Model):
-    """Puts `logits` and a `prediction` in the place of `features`."""
+class NetworkModel(
+    Model, HasFeaturesCol, HasPredictionCol, DefaultParamsReadable, DefaultParamsWritable
+):
+    """Adds `logits` and `predictionCol` to rows with a vector in `featuresCol`."""
 
-    def __init__(self, network: Network):
+    mask = Param(Params._dummy(), "mask", "the features in use", TypeConverters.toString)
+    numClasses = Param(Params._dummy(), "numClasses", "the number of classes", TypeConverters.toInt)
+    weights = Param(Params._dummy(), "weights", "all layers' weights", TypeConverters.toListFloat)
+
+    def __init__(self, network: Network | None = None):
         super().__init__()
-        self.network = network
+        if network:
+            self._set(mask=network.mask, numClasses=network.n_classes, weights=network.weights)
+
+    @property
+    def network(self) -> Network:
+        """The trained network."""
+        mask, n_classes, weights = map(self.getOrDefault, ("mask", "numClasses", "weights"))
+        return Network(mask, n_classes, np.array(weights))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        outputs = apply_networks(_with_arrays(dataset), {0: self.network}).drop("network_id")
-        return outputs.withColumn("prediction", predicted_label(F.col("logits")).cast("double"))
+        features = vector_to_array(self.getFeaturesCol()).alias("features")
+        rows = dataset.select(F.struct("*").alias("row"), features)
+        outputs = apply_networks(rows, {0: self.network})
+        prediction = predicted_label(F.col("logits")).cast("double")
+        return outputs.select("row.*", "logits").withColumn(self.getPredictionCol(), prediction)
 
 
 class NetworkClassifier(Estimator):
@@ -109,9 +167,9 @@ def _training_set(dataset: DataFrame) -> TrainingSet:
     return TrainingSet(usable_rows(rows, n_features, n_classes), n_features, n_classes)
 
 
-def _with_arrays(dataset: DataFrame) -> DataFrame:
-    return dataset.withColumn("features", vector_to_array("features"))
+def _with_arrays(dataset: DataFrame, name: str = "features") -> DataFrame:
+    return dataset.withColumn(name, vector_to_array(name))
 
 
-def _with_vectors(dataset: DataFrame) -> DataFrame:
-    return dataset.withColumn("features", array_to_vector("features"))
+def _with_vectors(dataset: DataFrame, name: str = "features") -> DataFrame:
+    return dataset.withColumn(name, array_to_vector(name))

@@ -1,7 +1,8 @@
 """The classifier's arithmetic on one block of rows: three dense layers with ReLU between them.
 
 Blocks hold a row per feature and a column per case. A layer is one matrix whose last column is
-the bias, so every layer's input ends in a row of ones.
+the bias, so every layer's input ends in a row of ones. Layers may be stacks of such matrices, one
+per network; results are then stacked in the same way.
 """
 
 import zlib
@@ -43,14 +44,9 @@ class Network:
         """The rows of a block that the first layer takes: its features, and the row of ones."""
         return [*positions_of(self.mask), len(self.mask)]
 
-    def layers(self, dtype: type = np.float64) -> list[np.ndarray]:
+    def layers(self) -> list[np.ndarray]:
         """The layer matrices, each with a row per unit."""
-        weights, layers = self.weights.astype(dtype, copy=False), []
-        for inputs, units in layer_sizes(self.mask.count("1"), self.n_classes):
-            size = units * (inputs + 1)
-            layers.append(weights[:size].reshape(units, inputs + 1))
-            weights = weights[size:]
-        return layers
+        return split_layers(self.weights, self.mask.count("1"), self.n_classes)
 
 
 def layer_sizes(n_inputs, n_classes: int) -> list[tuple]:
@@ -58,48 +54,60 @@ def layer_sizes(n_inputs, n_classes: int) -> list[tuple]:
     return list(zip((n_inputs, *HIDDEN_UNITS), (*HIDDEN_UNITS, n_classes)))
 
 
+def split_layers(weights: np.ndarray, n_inputs: int, n_classes: int) -> list[np.ndarray]:
+    """Weight vectors as layers."""
+    layers = []
+    for inputs, units in layer_sizes(n_inputs, n_classes):
+        size = units * (inputs + 1)
+        layers.append(weights[..., :size].reshape(*weights.shape[:-1], units, inputs + 1))
+        weights = weights[..., size:]
+    return layers
+
+
 def logits(layers: list[np.ndarray], inputs: np.ndarray) -> np.ndarray:
     """The outputs for a block, with a row per class."""
     # Unlike a matrix product, this adds up in the same order for every class, so that classes
     # with equal weights tie exactly.
-    return np.einsum("ku,un->kn", layers[-1], _layer_inputs(layers, inputs)[-1])
+    return np.einsum("...ku,...un->...kn", layers[-1], _layer_inputs(layers, inputs)[-1])
 
 
-def loss(layers: list[np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> float:
+def loss(layers: list[np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """The summed softmax log loss of a block. `targets` holds each case's weight at its class."""
     return _loss_and_error(layers[-1] @ _layer_inputs(layers, inputs)[-1], targets)[0]
 
 
 def loss_and_gradient(
     layers: list[np.ndarray], inputs: np.ndarray, targets: np.ndarray
-) -> tuple[float, np.ndarray]:
+) -> tuple[np.ndarray, np.ndarray]:
     """The `loss` of a block and its gradient, in the order of `Network.weights`."""
     seen = _layer_inputs(layers, inputs)
     total, error = _loss_and_error(layers[-1] @ seen[-1], targets)
     gradients = []
     for layer, layer_input in zip(reversed(layers), reversed(seen)):
-        gradients.append(error @ layer_input.T)
+        gradients.append((error @ layer_input.mT).reshape(*total.shape, -1))
         if layer_input is not inputs:
-            error = layer[:, :-1].T @ error
-            error *= layer_input[:-1] > 0
-    return total, np.concatenate(gradients[::-1], axis=None)
+            error = layer[..., :-1].mT @ error
+            error *= layer_input[..., :-1, :] > 0
+    return total, np.concatenate(gradients[::-1], axis=-1)
 
 
 def _layer_inputs(layers: list[np.ndarray], inputs: np.ndarray) -> list[np.ndarray]:
     seen = [inputs]
     zeros = np.zeros(inputs.shape[1], inputs.dtype)
     for layer in layers[:-1]:
-        output = np.empty((len(layer) + 1, inputs.shape[1]), inputs.dtype)
-        np.matmul(layer, seen[-1], out=output[:-1])
-        output[-1] = 1
+        *stack, units, _ = layer.shape
+        output = np.empty((*stack, units + 1, inputs.shape[1]), inputs.dtype)
+        np.matmul(layer, seen[-1], out=output[..., :-1, :])
+        output[..., -1, :] = 1
         seen.append(np.maximum(output, zeros, out=output))
     return seen
 
 
-def _loss_and_error(outputs: np.ndarray, targets: np.ndarray) -> tuple[float, np.ndarray]:
-    outputs -= outputs.max(axis=0)
+def _loss_and_error(outputs: np.ndarray, targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    outputs -= outputs.max(axis=-2, keepdims=True)
     error = np.exp(outputs)
-    mass, case_weights = error.sum(axis=0), targets.sum(axis=0)
-    error *= case_weights / mass
+    mass, case_weights = error.sum(axis=-2), targets.sum(axis=0)
+    error *= (case_weights / mass)[..., None, :]
     error -= targets
-    return float(case_weights @ np.log(mass)) - float(np.vdot(outputs, targets)), error
+    at_targets = outputs.reshape(*mass.shape[:-1], -1) @ targets.ravel()
+    return np.subtract(np.log(mass) @ case_weights, at_targets, dtype=np.float64), error

@@ -2,11 +2,12 @@
 
 A scorer is any callable that takes a `TrainingSet` and a batch of non-empty masks, and returns
 each mask's macro-F1 on the held-out rows. It gets a whole batch so that masks can share their
-passes over the rows.
+passes over the rows. One that has a `scorer_id`, a text that names all it depends on, can be used
+in a search that saves its progress.
 """
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import batched
 
@@ -22,14 +23,14 @@ from colsieve.functions.randomness import DEFAULT_SEED
 from colsieve.learning.dataset import Block, TrainingSet
 from colsieve.learning.network import Network
 from colsieve.learning.tallies import macro_f1_of, tally
-from colsieve.learning.training import TrainingSettings, train_many
+from colsieve.learning.training import TrainingSettings, train_over_rows
 from colsieve.operators.metrics import macro_f1
 from colsieve.session import run_together
 
 Scorer = Callable[[TrainingSet, Sequence[str]], Sequence[float]]
 
-# The networks in training at one time hold no more weights than this, however wide the table.
-_WEIGHTS_AT_ONCE = 4_000_000
+# The networks held at one time have no more weights than this, however wide the table.
+_WEIGHTS_AT_ONCE = 16_000_000
 
 # Distances are taken for this many pairs of a mask and a class at a time.
 _PAIRS_AT_ONCE = 128
@@ -42,14 +43,23 @@ class NetworkScorer:
     training: TrainingSettings = TrainingSettings(precision="float32")
     seed: int = DEFAULT_SEED
 
-    def __call__(self, data: TrainingSet, masks: Sequence[str]) -> list[float]:
+    scorer_id = property(repr)
+
+    def for_run(self, number: int) -> "NetworkScorer":
+        """A scorer with other starting weights for each run; see `search_separately`."""
+        return replace(self, seed=self.seed << 32 | number)
+
+    def __call__(
+        self, data: TrainingSet, masks: Sequence[str], seeds: Sequence[int] | None = None
+    ) -> list[float]:
+        """`seeds`, one per mask, let several scorers' networks train in the same passes."""
         if not data.can_validate:
             return [0.0] * len(masks)
         largest = len(Network.random("1" * data.n_features, data.n_classes, self.seed).weights)
-        scores = []
-        for group in batched(masks, max(1, _WEIGHTS_AT_ONCE // largest)):
-            starts = [Network.random(mask, data.n_classes, self.seed) for mask in group]
-            scores += [fit.val_f1 for fit in train_many(data, starts, self.training)]
+        seeded, scores = zip(masks, seeds or [self.seed] * len(masks)), []
+        for group in batched(seeded, max(1, _WEIGHTS_AT_ONCE // largest)):
+            starts = [Network.random(mask, data.n_classes, seed) for mask, seed in group]
+            scores += [fit.val_f1 for fit in train_over_rows(data, starts, self.training)]
         return scores
 
 
@@ -62,6 +72,8 @@ class CentroidScorer:
 
     tolerance: float = 1e-9
 
+    scorer_id = property(repr)
+
     def __call__(self, data: TrainingSet, masks: Sequence[str]) -> list[float]:
         if not data.can_validate:
             return [0.0] * len(masks)
@@ -81,8 +93,7 @@ class CentroidScorer:
                         total += tally(block.labels, predictions, n_classes)
             return totals
 
-        tallies = data.sum_over_blocks(tally_masks, held_out_only=True)
-        return [macro_f1_of(totals) for totals in tallies.reshape(len(masks), 2, n_classes)]
+        return list(map(macro_f1_of, data.sum_over_blocks(tally_masks, held_out_only=True)))
 
 
 @dataclass(frozen=True, repr=False)
@@ -95,20 +106,22 @@ class EstimatorScorer:
     classifier: Estimator
     at_once: int = 8
 
+    scorer_id = property(repr)
+
     def __call__(self, data: TrainingSet, masks: Sequence[str]) -> list[float]:
         if not data.can_validate:
             return [0.0] * len(masks)
         weight = F.get(F.lit(data.class_weights.tolist()), "label").alias("weight")
         columns = ["held_out", "label", weight, array_to_vector("features").alias("all")]
         vectors = data.cached("vectors", lambda rows: rows.select(columns))
-        fits = [partial(self._score, vectors, mask, data.n_classes) for mask in masks]
+        fits = [partial(self._score, vectors, mask) for mask in masks]
         return run_together(data.spark, *fits, at_once=self.at_once)
 
     def __repr__(self) -> str:
         settings = {param.name: value for param, value in self.classifier.extractParamMap().items()}
         return f"EstimatorScorer({type(self.classifier).__name__}, {sorted(settings.items())})"
 
-    def _score(self, vectors: DataFrame, mask: str, n_classes: int) -> float:
+    def _score(self, vectors: DataFrame, mask: str) -> float:
         slicer = VectorSlicer(inputCol="all", outputCol="features", indices=positions_of(mask))
         cases, held_out = slicer.transform(vectors), F.col("held_out")
         columns = {
@@ -117,4 +130,4 @@ class EstimatorScorer:
             if self.classifier.hasParam(f"{role}Col")
         }
         model = self.classifier.fit(cases.where(~held_out), columns)
-        return macro_f1(model.transform(cases.where(held_out)), [], n_classes).first().macro_f1
+        return macro_f1(model.transform(cases.where(held_out)), []).first().macro_f1

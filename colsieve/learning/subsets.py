@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from functools import partial
 from itertools import batched
 
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from colsieve.bounded import collect_at_most, in_batches, local_table
 from colsieve.functions.masks import fitness_of, is_mask, mask_of, positions_of
 from colsieve.functions.randomness import DEFAULT_SEED, random_bits
 from colsieve.learning.dataset import TrainingSet
-from colsieve.learning.scorers import Scorer
+from colsieve.learning.scorers import NetworkScorer, Scorer
 from colsieve.shared_folder import fresh_folder, stage
 from colsieve.sources.commits import Commits
 from colsieve.sources.stores import ScoreStore
@@ -19,20 +20,39 @@ from colsieve.sources.stores import ScoreStore
 SCORE_SCHEMA = "mask_key string, n_selected int, f1 double, fitness double"
 
 # The most masks that a scorer gets at once.
-MASKS_PER_BATCH = 512
+MASKS_PER_BATCH = 4096
 
 
-def score_masks(data: TrainingSet, masks: Iterable[str], scorer: Scorer) -> dict[str, float]:
-    """The F1 of each distinct mask. A mask without ones scores 0 and never reaches the scorer."""
-    scores = dict.fromkeys(masks, 0.0)
-    for batch in batched([mask for mask in scores if "1" in mask], MASKS_PER_BATCH):
-        for mask, f1 in zip(batch, scorer(data, batch), strict=True):
+def score_requests(data: TrainingSet, requests: Sequence[tuple[Scorer, str]]) -> list[float]:
+    """The F1 for each pair of a scorer and a mask, from as few calls as possible.
+
+    Network scorers that differ only in their seed share a call, and so their passes. A mask without
+    ones scores 0 and never reaches its scorer.
+    """
+    calls: dict[object, list[int]] = {}
+    for number, (scorer, mask) in enumerate(requests):
+        if "1" in mask:
+            alike = scorer.training if type(scorer) is NetworkScorer else id(scorer)
+            calls.setdefault(alike, []).append(number)
+    scores = [0.0] * len(requests)
+    for numbers in (batch for call in calls.values() for batch in batched(call, MASKS_PER_BATCH)):
+        scorers, masks = zip(*(requests[number] for number in numbers))
+        scorer = scorers[0]
+        if type(scorer) is NetworkScorer:
+            scorer = partial(scorer, seeds=[each.seed for each in scorers])
+        for number, mask, f1 in zip(numbers, masks, scorer(data, masks), strict=True):
             if not math.isfinite(f1):
                 raise ValueError(f"the scorer gave {f1} for mask {mask}")
-            scores[mask] = float(f1)
+            scores[number] = float(f1)
     return scores
 
 
+def score_masks(data: TrainingSet, masks: Iterable[str], scorer: Scorer) -> dict[str, float]:
+    """The F1 of each distinct mask."""
+    distinct = dict.fromkeys(masks)
+    return dict(zip(distinct, score_requests(data, [(scorer, mask) for mask in distinct])))
+
+
 def score_subsets(data: TrainingSet, subsets: DataFrame, scorer: Scorer) -> DataFrame:
     """Score each distinct valid `mask_key` of a table, giving the columns of `SCORE_SCHEMA`.
 
@@ -137,7 +157,7 @@ def ranking_cutoffs(
     return local_table(validation.spark, cuts, schema)
 
 
-def project_subset(rows: DataFrame, mask: str) -> DataFrame:
-    """Cut the vector `features` down to the selected features, in their order."""
-    selected = F.array([F.get("features", position) for position in positions_of(mask)])
-    return rows.withColumn("features", selected.cast("array<double>"))
+def project_subset(rows: DataFrame, mask: str, vector: str = "features") -> DataFrame:
+    """Cut a vector column down to the selected features, in their order."""
+    selected = F.array([F.get(vector, position) for position in positions_of(mask)])
+    return rows.withColumn(vector, selected.cast("array<double>"))

@@ -1,29 +1,35 @@
 """Training class-weighted networks by full-batch Adam, with early stopping.
 
-A full-batch gradient is a sum over rows, so it splits over partitions without approximation.
-`train_over_rows` works that way, for a table of any size. A search, though, trains thousands of
-networks: `train_many` deals the networks out to the tasks if the rows pass the size check for a
-broadcast, and trains them over the partitioned rows if not.
+A full-batch gradient is a sum over rows, so it splits over partitions without approximation. All
+networks in training share each pass. Only their weights go out, and only sums come back.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
-from itertools import batched
+from itertools import batched, islice
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 from colsieve.learning.dataset import BLOCK_ROWS, Block, TrainingSet
-from colsieve.learning.network import Network, logits, loss, loss_and_gradient
+from colsieve.learning.network import (
+    Network,
+    layer_sizes,
+    logits,
+    loss,
+    loss_and_gradient,
+    split_layers,
+)
 from colsieve.learning.tallies import macro_f1_of, tally
 
 # Adam's decay rates for the gradient and its square, and its guard against division by zero.
 BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
 
 # Networks share a pass over the rows while together they have at most this many weights.
-WEIGHTS_PER_PASS = 400_000
+WEIGHTS_PER_PASS = 2_000_000
+
+# The activations of this many pairs of a network and a case fit a core's cache.
+_CASES_PER_STACK = 4 * BLOCK_ROWS
 
 # What a pass measures per network: its train loss, its held-out loss, then its gradient.
 _TRAIN_LOSS, _VAL_LOSS, _GRADIENT = 0, 1, 2
@@ -33,7 +39,7 @@ _TRAIN_LOSS, _VAL_LOSS, _GRADIENT = 0, 1, 2
 class TrainingSettings:
     """Training ends after `max_epochs`, or `patience` epochs without a lower validation loss.
 
-    `precision` applies within a block; sums over blocks and the weights are always doubles.
+    `precision` applies to what tasks compute and send; the weights are always kept as doubles.
     "float32" is twice as fast, but lets the order of the rows show in the last digits.
     """
 
@@ -72,61 +78,42 @@ class Fit(NamedTuple):
 def train_over_rows(
     data: TrainingSet, starts: Sequence[Network], settings: TrainingSettings = TrainingSettings()
 ) -> list[Fit]:
-    """Train networks from their starting weights, with one Spark job per epoch for all of them."""
-    largest = max((len(start.weights) for start in starts), default=1)
-    fits = []
-    for group in batched(starts, max(1, WEIGHTS_PER_PASS // largest)):
-        descents = [_Descent(start, settings) for start in group]
-        while live := [descent for descent in descents if not descent.finished]:
-            measured = _measure_all(data, [descent.network for descent in live], settings.precision)
-            for descent, sums in zip(live, measured):
-                descent.advance(sums)
-        best = [descent.best for descent in descents]
-        tallies = data.sum_over_blocks(partial(_tally, best), settings.precision)
-        fits += map(_Descent.fit, descents, tallies.reshape(len(group), 2, -1))
-    return fits
+    """Train networks from their starting weights, with one Spark job per epoch for all of them.
 
+    If they are more than a pass takes, each that stops makes room for the next at once.
+    """
+    if not starts:
+        return []
+    positions = np.unique(np.concatenate([start.positions for start in starts]))
+    sizes = layer_sizes(len(positions) - 1, data.n_classes)
+    room = max(1, WEIGHTS_PER_PASS // sum(units * (inputs + 1) for inputs, units in sizes))
+    waiting, live, ended = enumerate(starts), {}, {}
+    while len(ended) < len(starts):
+        for number, start in islice(waiting, room - len(live)):
+            live[number] = _Descent(start, positions, settings)
+        weights = np.array([descent.weights for descent in live.values()], settings.precision)
+        measured = data.sum_over_blocks(_measure, weights, positions, data.loss_weights)
+        for (number, descent), sums in zip(list(live.items()), measured.astype(np.float64)):
+            descent.advance(sums)
+            if descent.finished:
+                ended[number] = live.pop(number).result()
 
-def train_many(
-    data: TrainingSet, starts: Sequence[Network], settings: TrainingSettings = TrainingSettings()
-) -> list[Fit]:
-    """`train_over_rows` for many networks, in a single job if the rows can be broadcast."""
-    if not starts or not data.fits_broadcast:
-        return train_over_rows(data, starts, settings)
-    shared, loss_weights = data.broadcast_blocks(), data.loss_weights
-
-    def train_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = [Block(*block) for block in shared.value]
-        for number in (number for batch in batches for number in batch["id"].to_pylist()):
-            descent = _Descent(starts[number], settings)
-            cases = list(_merged(blocks, descent.network, loss_weights, settings.precision))
-            while not descent.finished:
-                descent.advance(_measure(descent.network.layers(settings.precision), cases))
-            best, losses, f1 = descent.fit(_tally([descent.best], blocks)[0])
-            packed = {"weights": [best.weights.tobytes()], "losses": [losses.tobytes()]}
-            yield pa.record_batch({"id": [number], **packed, "f1": [f1]})
-
-    tasks = min(len(starts), 4 * data.spark.sparkContext.defaultParallelism)
-    trained = data.spark.range(len(starts), numPartitions=tasks).mapInArrow(
-        train_share, "id long, weights binary, losses binary, f1 double"
-    )
-    return [
-        Fit(
-            replace(starts[row.id], weights=np.frombuffer(row.weights)),
-            np.frombuffer(row.losses).reshape(-1, 2),
-            row.f1,
-        )
-        for row in sorted(trained.collect())
-    ]
+    fits = []
+    for group in batched(map(ended.pop, range(len(starts))), room):
+        weights = np.array([_widened(network, positions)[0] for network, _ in group])
+        tallies = data.sum_over_blocks(_tally, weights, positions, data.n_classes)
+        fits += [Fit(*result, macro_f1_of(totals)) for result, totals in zip(group, tallies)]
+    return fits
 
 
 class _Descent:
     """One network's way downhill: Adam's moments, its losses, and its best weights so far."""
 
-    def __init__(self, start: Network, settings: TrainingSettings):
-        self.network = self.best = start
+    def __init__(self, start: Network, positions: np.ndarray, settings: TrainingSettings):
+        self.weights, self._is_own = _widened(start, positions)
         self.settings = settings
         self.finished = False
+        self._start, self._best = start, self.weights
         self._losses: list[tuple[float, float]] = []
         self._train_loss = None
         self._best_epoch, self._best_loss = 0, np.inf
@@ -141,17 +128,17 @@ class _Descent:
             self._end_epoch(sums[_VAL_LOSS])
         if not self.finished:
             self._train_loss = sums[_TRAIN_LOSS]
-            self._step(sums[_GRADIENT:])
+            self._step(sums[_GRADIENT:] * self._is_own)
 
-    def fit(self, tallies: np.ndarray) -> Fit:
-        """The result, given the held-out tallies of the best weights."""
-        return Fit(self.best, np.array(self._losses), macro_f1_of(tallies))
+    def result(self) -> tuple[Network, np.ndarray]:
+        """The network of the best epoch, and all epochs' losses."""
+        return replace(self._start, weights=self._best[self._is_own]), np.array(self._losses)
 
     def _end_epoch(self, val_loss: float) -> None:
         self._losses.append((self._train_loss, val_loss))
         epoch = len(self._losses)
         if val_loss < self._best_loss:
-            self.best, self._best_epoch, self._best_loss = self.network, epoch, val_loss
+            self._best, self._best_epoch, self._best_loss = self.weights, epoch, val_loss
         last_epoch = min(self.settings.max_epochs, self._best_epoch + self.settings.patience)
         self.finished = epoch >= last_epoch
 
@@ -161,71 +148,57 @@ class _Descent:
         self._mean_square = BETA_2 * self._mean_square + (1 - BETA_2) * gradient**2
         spread = np.sqrt(self._mean_square / (1 - BETA_2**epoch)) + EPSILON
         step = self.settings.learning_rate / (1 - BETA_1**epoch) * self._mean / spread
-        self.network = replace(self.network, weights=self.network.weights - step)
-
-
-def _weighted(blocks: Iterable[Block], loss_weights: np.ndarray, precision: str) -> Iterator[tuple]:
-    """Each block as `held_out`, `inputs`, and `targets` that make its summed loss a mean's part."""
-    for held_out, labels, inputs in blocks:
-        targets = np.zeros((loss_weights.shape[1], len(labels)), precision)
-        targets[labels, np.arange(len(labels))] = loss_weights[int(held_out), labels]
-        yield held_out, inputs, targets
+        self.weights = self.weights - step
 
 
-def _merged(
-    blocks: Sequence[Block], network: Network, loss_weights: np.ndarray, precision: str
-) -> Iterator[tuple]:
-    """`_weighted` for one network, with the cases that it cannot tell apart merged into one.
+def _widened(network: Network, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The weights, with zeros for the `positions` that the network lacks, and which are its own.
 
-    Merging leaves loss and gradient as they are, and often shrinks a small subset's cases many
-    times over. It also sorts them, so that scores do not depend on the table's layout.
+    Networks over different features thus get one shape, and can be computed as a stack.
     """
-    for held_out in {block.held_out for block in blocks}:
-        split = [block for block in blocks if block.held_out == held_out]
-        labels = np.concatenate([block.labels for block in split])
-        inputs = np.hstack([block.inputs[network.positions] for block in split], dtype=precision)
-        as_bytes = np.ascontiguousarray(inputs.T).view(f"V{inputs[:, 0].nbytes}").ravel()
-        _, distinct, case = np.unique(as_bytes, return_index=True, return_inverse=True)
-        counts = np.zeros((network.n_classes, len(distinct)))
-        np.add.at(counts, (labels, case), 1)
-        targets = counts * loss_weights[int(held_out), :, None]
-        for start in range(0, len(distinct), BLOCK_ROWS):
-            part = slice(start, start + BLOCK_ROWS)
-            yield held_out, inputs.take(distinct[part], axis=1), targets[:, part].astype(precision)
-
-
-def _measure(layers: list[np.ndarray], cases: Iterable[tuple]) -> np.ndarray:
-    sums = np.zeros(_GRADIENT + sum(layer.size for layer in layers))
-    for held_out, inputs, targets in cases:
-        if held_out:
-            sums[_VAL_LOSS] += loss(layers, inputs, targets)
-        else:
-            train_loss, gradient = loss_and_gradient(layers, inputs, targets)
-            sums[_TRAIN_LOSS] += train_loss
-            sums[_GRADIENT:] += gradient
-    return sums
-
-
-def _measure_all(data: TrainingSet, networks: list[Network], precision: str) -> list[np.ndarray]:
-    loss_weights = data.loss_weights
-    ends = np.cumsum([_GRADIENT + len(network.weights) for network in networks])
-
-    def measure(blocks: Iterable[Block]) -> np.ndarray:
-        total = np.zeros(ends[-1])
-        parts = np.split(total, ends[:-1])
-        models = [(network.layers(precision), network.positions) for network in networks]
-        for held_out, inputs, targets in _weighted(blocks, loss_weights, precision):
-            for part, (layers, positions) in zip(parts, models):
-                part += _measure(layers, [(held_out, inputs[positions], targets)])
-        return total
-
-    return np.split(data.sum_over_blocks(measure, precision), ends[:-1])
-
-
-def _tally(networks: Sequence[Network], blocks: Iterable[Block]) -> np.ndarray:
-    totals = np.zeros((len(networks), 2, networks[0].n_classes))
+    first, *later = network.layers()
+    is_input = np.tile(np.isin(positions, network.positions), len(first))
+    is_own = np.append(is_input, np.ones(sum(layer.size for layer in later), bool))
+    weights = np.zeros(len(is_own))
+    weights[is_own] = network.weights
+    return weights, is_own
+
+
+def _stacks(layers: list[np.ndarray], block: Block) -> Iterator[tuple[slice, list[np.ndarray]]]:
+    height = _CASES_PER_STACK // len(block.labels)
+    for start in range(0, len(layers[0]), height):
+        part = slice(start, start + height)
+        yield part, [layer[part] for layer in layers]
+
+
+def _measure(
+    blocks: Iterable[Block], weights: np.ndarray, positions: np.ndarray, loss_weights: np.ndarray
+) -> np.ndarray:
+    n_classes = loss_weights.shape[1]
+    layers = split_layers(weights, len(positions) - 1, n_classes)
+    sums = np.zeros((len(weights), _GRADIENT + weights.shape[1]))
+    for block in blocks:
+        inputs, labels = block.inputs[positions].astype(weights.dtype, copy=False), block.labels
+        targets = np.zeros((n_classes, len(labels)), weights.dtype)
+        targets[labels, np.arange(len(labels))] = loss_weights[int(block.held_out), labels]
+        for part, stack in _stacks(layers, block):
+            if block.held_out:
+                sums[part, _VAL_LOSS] += loss(stack, inputs, targets)
+            else:
+                train_loss, gradient = loss_and_gradient(stack, inputs, targets)
+                sums[part, _TRAIN_LOSS] += train_loss
+                sums[part, _GRADIENT:] += gradient
+    return sums.astype(weights.dtype, copy=False)
+
+
+def _tally(
+    blocks: Iterable[Block], weights: np.ndarray, positions: np.ndarray, n_classes: int
+) -> np.ndarray:
+    layers = split_layers(weights, len(positions) - 1, n_classes)
+    totals = np.zeros((len(weights), 2, n_classes))
     for block in (block for block in blocks if block.held_out):
-        for total, network in zip(totals, networks):
-            outputs = logits(network.layers(), block.inputs[network.positions])
-            total += tally(block.labels, outputs.argmax(axis=0), network.n_classes)
+        inputs = block.inputs[positions]
+        for part, stack in _stacks(layers, block):
+            for total, predictions in zip(totals[part], logits(stack, inputs).argmax(axis=1)):
+                total += tally(block.labels, predictions, n_classes)
     return totals

@@ -85,11 +85,18 @@ def class_tallies(cases: DataFrame, by: Sequence[str], sums: Sequence[str] = ())
     )
 
 
-def macro_f1(cases: DataFrame, by: Sequence[str], n_classes: int) -> DataFrame:
-    """Per group: `n_rows`, and the mean `macro_f1` of the `n_classes` that occur in it.
+def macro_f1(cases: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per group: `n_rows`, and the mean `macro_f1` of the `n_classes` that occur in it."""
+    groups = class_tallies(cases, by).groupBy(*by)
+    return groups.agg(
+        F.coalesce(F.sum("support"), F.lit(0)).alias("n_rows"),
+        F.count("*").cast("int").alias("n_classes"),
+        F.coalesce(F.avg(_f1()), F.lit(0.0)).alias("macro_f1"),
+    )
 
-    This is a single aggregation with two counters per class, so it also runs on a stream.
-    """
+
+def running_macro_f1(cases: DataFrame, by: Sequence[str], n_classes: int) -> DataFrame:
+    """`macro_f1` for a stream: a single aggregation, whose state is two counters per class."""
     scores = []
     for code in range(n_classes):
         is_true, is_predicted = F.col("label") == code, F.col("prediction") == code

@@ -30,7 +30,7 @@ def macro_f1(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The mean covers only the classes that occur in the split as a label or a prediction.
     """
-    return metrics.macro_f1(_cases(spark, data_dir), MODEL_SPLIT, N_CLASSES)
+    return metrics.macro_f1(_cases(spark, data_dir), MODEL_SPLIT)
 
 
 def class_report(spark: SparkSession, data_dir: str) -> DataFrame:

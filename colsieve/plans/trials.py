@@ -7,8 +7,8 @@ from colsieve import study
 from colsieve.operators import sampling, trials
 from colsieve.operators.trials import RUN, TRIAL
 from colsieve.plans.catalog import N_FEATURES, feature_names, table, usable_trials
-from colsieve.shared_folder import fresh_folder
-from colsieve.sources.outputs import in_rank_order, publish
+from colsieve.shared_folder import fresh_folder, output_folder
+from colsieve.sources.outputs import in_rank_order, publish_in_place
 from colsieve.sources.stores import ScoreStore
 
 STUDY = ["study_id"]
@@ -65,29 +65,31 @@ def fitness_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.select("study_id", "runs", "mean_fitness", "std_fitness")
 
 
-def write_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish each study's feature ranking as CSV; what independent runs agree on, matters.
 
-    Returns the rows as read back: one per study and feature, those never chosen too.
+    Returns the rows as read back: one per study and feature, those never chosen too. They lie in
+    `ranking.csv` under `output`, where a rerun replaces them.
     """
     ranking = trials.rank_features(winners(spark, data_dir), STUDY, feature_names(spark, data_dir))
     tables = {"ranking.csv": in_rank_order(ranking, STUDY)}
-    return publish(fresh_folder(spark, "ranking"), tables)["ranking.csv"]
+    return publish_in_place(output or output_folder(spark, "ranking"), tables)["ranking.csv"]
 
 
-def write_study_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def write_study_summary(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish one line per study: its runs, its best subset by name, and its fitness figures."""
     summary = trials.summarize_studies(winners(spark, data_dir), feature_names(spark, data_dir))
-    return publish(fresh_folder(spark, "summary"), {"summary": summary})["summary"]
+    output = output or output_folder(spark, "summary")
+    return publish_in_place(output, {"summary": summary})["summary"]
 
 
-def consolidate_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+def consolidate_studies(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish every finished study's summary, ranking and convergence curve together.
 
-    Returns the summaries as read back, one per study.
+    Returns the summaries as read back, one per study. A rerun replaces the tables under `output`.
     """
     log, features = table(spark, data_dir, "subset_trials"), feature_names(spark, data_dir)
-    return study.consolidate(log, features, fresh_folder(spark, "studies"))["summary"]
+    return study.consolidate(log, features, output or output_folder(spark, "studies"))["summary"]
 
 
 def merge_scores(spark: SparkSession, data_dir: str) -> DataFrame:

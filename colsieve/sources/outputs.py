@@ -1,14 +1,19 @@
 """Published results. Each run writes a new edition, which replaces the last for all readers."""
 
+import fnmatch
 from collections.abc import Mapping, Sequence
 from functools import partial
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyarrow import fs
+from pyspark.sql import DataFrame, Row
 
+from colsieve.bounded import local_table
 from colsieve.session import run_together
-from colsieve.shared_folder import write_and_read
+from colsieve.shared_folder import fresh_folder, full_uri, list_names, write_and_read
 from colsieve.sources.commits import Commits
 from colsieve.sources.delimited import read_csv, write_csv
+from colsieve.sources.folders import open_location
 
 
 def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -34,6 +39,35 @@ def publish(path: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         return write_tables(folder, tables)
 
 
+def publish_in_place(path: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """`publish`, and then `mirror` the new edition."""
+    published = publish(path, tables)
+    mirror(path, published)
+    return published
+
+
+def mirror(path: str, edition: Mapping[str, DataFrame]) -> None:
+    """Keep each table of an edition, as read back, at `path`/NAME, where any tool can read it.
+
+    Tasks copy its files to numbered names there, in the place of the last edition's. Nothing is
+    deleted: numbers that only a larger edition needed get a file without rows. Unlike an edition,
+    the copy is not all-or-nothing, but running again completes it.
+    """
+    spark = next(iter(edition.values())).sparkSession
+    copies = []
+    for name, table in edition.items():
+        folder = full_uri(spark, f"{path}/{name}")
+        kind = "csv" if name.endswith(".csv") else "parquet"
+        earlier = fnmatch.filter(list_names(spark, folder), f"rows-{'[0-9]' * 6}.{kind}")
+        sources = sorted(table.inputFiles())
+        files = {f"rows-{number:06d}.{kind}": source for number, source in enumerate(sources)}
+        if unused := set(earlier) - set(files):
+            (blank,) = write_tables(fresh_folder(spark, "blank"), {name: table.limit(0)}).values()
+            files |= dict.fromkeys(unused, blank.inputFiles()[0])
+        copies += [(full_uri(spark, unquote(source)), folder, own) for own, source in files.items()]
+    local_table(spark, copies, "source string, folder string, name string").foreach(_copy)
+
+
 def publish_training_table(
     path: str, rows: DataFrame, dictionaries: Mapping[str, DataFrame]
 ) -> DataFrame:
@@ -55,3 +89,10 @@ def in_rank_order(ranking: DataFrame, by: Sequence[str]) -> DataFrame:
     """Arrange rankings so that each is written to one file, from its first rank to its last."""
     together = ranking.repartition(*by) if by else ranking.repartition(1)
     return together.sortWithinPartitions(*by, "rank_no")
+
+
+def _copy(file: Row) -> None:
+    (origin, source), (destination, folder) = map(open_location, (file.source, file.folder))
+    destination.create_dir(folder)
+    target = f"{folder}/{file.name}"
+    fs.copy_files(source, target, origin, destination, use_threads=False)

@@ -26,9 +26,13 @@ def predict_classes(
     classes: Sequence[str],
     folder: str,
     trigger: Trigger = CATCH_UP,
+    max_networks: int = 4096,
 ) -> StreamJob:
-    """Append every sound network's prediction for every arriving row that has a usable vector."""
-    outputs = apply_stored_networks(rows, networks, n_features, len(classes))
+    """Append every sound network's prediction for every arriving row that has a usable vector.
+
+    The networks travel with the query, so more than `max_networks` are refused.
+    """
+    outputs = apply_stored_networks(rows, networks, n_features, len(classes), max_networks)
     return append_rows(name_predictions(outputs, classes), folder, trigger)
 
 
@@ -38,7 +42,7 @@ def macro_f1(
     """Keep the macro-F1 of each `model_id` and `split_name` over all its cases so far."""
     by = ["model_id", "split_name"]
     cases = metrics.usable_outputs(outputs, n_classes).select(*by, "case_id", "label", "prediction")
-    scores = metrics.macro_f1(first_arrivals(cases, ["model_id", "case_id"]), by, n_classes)
+    scores = metrics.running_macro_f1(first_arrivals(cases, ["model_id", "case_id"]), by, n_classes)
     return keep_current(scores, by, folder, trigger)
 
 

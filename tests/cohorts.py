@@ -33,6 +33,18 @@ def as_rows(spark: SparkSession, splits, labels, features) -> DataFrame:
     return local_table(spark, cells, SCHEMA)
 
 
+def record_passes(data, monkeypatch) -> list[int]:
+    """A list that gets the number of networks in each pass over a training set."""
+    passes, sum_over_blocks = [], data.sum_over_blocks
+
+    def recorded(measure, weights, *others):
+        passes.append(len(weights))
+        return sum_over_blocks(measure, weights, *others)
+
+    monkeypatch.setattr(data, "sum_over_blocks", recorded)
+    return passes
+
+
 class Trained(NamedTuple):
     """The train and validation loss per epoch, and the best epoch's validation predictions."""
 

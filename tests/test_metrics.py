@@ -33,7 +33,9 @@ def test_report_covers_unseen_classes(cases):
 
 
 def test_macro_f1_skips_unseen_classes_but_the_report_does_not(cases):
-    assert tuples(metrics.macro_f1(cases, [], 3)) == [(4, 2, approx(11 / 15))]
+    for rows, expected in ((cases, (4, 2, approx(11 / 15))), (cases.limit(0), (0, 0, 0))):
+        assert tuples(metrics.macro_f1(rows, [])) == [expected]
+        assert tuples(metrics.running_macro_f1(rows, [], 3)) == [expected]
     averages = metrics.report_averages(cases, [], 3).first()
     assert (averages.macro_f1, averages.weighted_f1) == approx((22 / 45, 11 / 15))
     assert averages.accuracy == averages.weighted_recall == 0.75
@@ -80,3 +82,8 @@ def test_collapse_is_judged_against_the_train_majority(spark):
         (1, 1, 2, 1, 1.0, True, approx(1 / 3), approx(1 / 3)),
         (2, 1, 2, 2, 0.0, False, 1.0, 0.0),
     ]
+
+
+def test_macro_f1_of_very_many_classes(spark):
+    cases = spark.range(100_000).selectExpr("int(id) AS label", "int(id - id % 2) AS prediction")
+    assert tuples(metrics.macro_f1(cases, [])) == [(100_000, 100_000, approx(1 / 3))]

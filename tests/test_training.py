@@ -14,8 +14,16 @@ from colsieve.learning import dataset, inference, network, training
 from colsieve.learning.continuation import continue_networks
 from colsieve.learning.dataset import TrainingSet, usable_rows
 from colsieve.learning.network import Network
-from colsieve.learning.training import TrainingSettings, train_many, train_over_rows
-from tests.cohorts import N_CLASSES, N_FEATURES, SCHEMA, as_rows, planted_cohort, train_by_hand
+from colsieve.learning.training import TrainingSettings, train_over_rows
+from tests.cohorts import (
+    N_CLASSES,
+    N_FEATURES,
+    SCHEMA,
+    as_rows,
+    planted_cohort,
+    record_passes,
+    train_by_hand,
+)
 from tests.helpers import count_shuffles, macro_f1, plan_of, tuples
 
 SHORT = TrainingSettings(max_epochs=5)
@@ -59,18 +67,10 @@ def test_starting_weights_have_the_right_shape_and_bounds():
         Network.random("000000", N_CLASSES, seed=1)
 
 
-@pytest.mark.parametrize(
-    ("train", "options"),
-    [
-        (train_over_rows, {"partitions": 1}),
-        (train_over_rows, {"partitions": 7}),
-        (train_many, {}),
-        (train_many, {"broadcast_bytes": 1000}),
-    ],
-)
-def test_every_way_of_training_matches_training_in_one_piece(rows, stored, train, options):
-    with training_set(rows, **options) as data:
-        fits = train(data, STARTS, SHORT)
+@pytest.mark.parametrize("partitions", [1, 7, None])
+def test_training_on_any_partitions_matches_training_in_one_piece(rows, stored, partitions):
+    with training_set(rows, partitions=partitions) as data:
+        fits = train_over_rows(data, STARTS, SHORT)
     for fit, start in zip(fits, stored.collect(), strict=True):
         expected = train_by_hand(start.asDict(), *planted_cohort(), max_epochs=5)
         assert_allclose(fit.losses, expected.curve, rtol=1e-10)
@@ -81,7 +81,7 @@ def test_every_way_of_training_matches_training_in_one_piece(rows, stored, train
 
 def test_partial_sums_meet_in_a_tree_and_networks_in_batches(rows, monkeypatch):
     with training_set(rows) as data:
-        expected = train_many(data, STARTS, TrainingSettings(max_epochs=2))
+        expected = train_over_rows(data, STARTS, TrainingSettings(max_epochs=2))
     monkeypatch.setattr(dataset, "FAN_IN", 2)
     monkeypatch.setattr(training, "WEIGHTS_PER_PASS", 1)
     with training_set(rows, partitions=5) as data:
@@ -90,16 +90,37 @@ def test_partial_sums_meet_in_a_tree_and_networks_in_batches(rows, monkeypatch):
         assert_allclose(fit.network.weights, other.network.weights, atol=1e-10)
 
 
-def test_oversized_rows_are_never_broadcast(rows):
-    with pytest.raises(ValueError, match="too many"):
-        training_set(rows, broadcast_bytes=1000).broadcast_blocks()
+def test_a_network_that_stops_makes_room_for_the_next(rows, monkeypatch):
+    hasty = TrainingSettings(max_epochs=20, learning_rate=0.3, patience=2)
+    starts = [Network.random("111111", N_CLASSES, seed) for seed in range(5)]
+    monkeypatch.setattr(training, "WEIGHTS_PER_PASS", 2 * len(starts[0].weights))
+    with training_set(rows, partitions=1) as data:
+        passes = record_passes(data, monkeypatch)
+        epochs = [len(fit.losses) for fit in train_over_rows(data, starts, hasty)]
+    in_training = passes[:-3]
+    assert len(set(epochs)) > 1 and sum(in_training) == sum(epochs) + len(starts)
+    assert in_training == sorted(in_training, reverse=True) and in_training[0] == 2
+
+
+def test_rows_are_packed_once_and_shuffled_only_if_unevenly_spread(spark, rows, tmp_path):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    with training_set(rows) as data:
+        for precision in ("float32", "float64"):
+            train_over_rows(data, STARTS, TrainingSettings(max_epochs=1, precision=precision))
+        assert len(set(cached()) - before) == 1
+    cores = spark.sparkContext.defaultParallelism
+    for files, shuffles in {1: 1, cores: 0}.items():
+        rows.repartition(files).write.parquet(str(tmp_path / f"{files}"))
+        data = training_set(spark.read.parquet(str(tmp_path / f"{files}")))
+        assert count_shuffles(plan_of(data.spread_rows)) == shuffles
 
 
 def test_training_stops_early_and_keeps_the_best_epoch(rows):
     hasty = TrainingSettings(learning_rate=0.3, patience=3)
     with training_set(rows) as data:
-        (fit,) = train_many(data, STARTS[:1], hasty)
-        (until_best,) = train_many(data, STARTS[:1], replace(hasty, max_epochs=fit.best_epoch))
+        (fit,) = train_over_rows(data, STARTS[:1], hasty)
+        (until_best,) = train_over_rows(data, STARTS[:1], replace(hasty, max_epochs=fit.best_epoch))
     assert len(fit.losses) == fit.best_epoch + 3 < 150
     assert (fit.network.weights == until_best.network.weights).all()
 
@@ -111,14 +132,14 @@ def test_test_rows_and_unselected_features_have_no_influence(spark, rows):
     fits = []
     for variant in (rows, as_rows(spark, splits, labels, features).repartition(3)):
         with training_set(variant) as data:
-            fits += train_many(data, STARTS[1:], SHORT)
+            fits += train_over_rows(data, STARTS[1:], SHORT)
     assert_allclose(fits[0].network.weights, fits[1].network.weights, atol=1e-10)
 
 
 def test_single_precision_stays_close(rows):
     with training_set(rows) as data:
-        (exact,) = train_many(data, STARTS[:1])
-        (quick,) = train_many(data, STARTS[:1], TrainingSettings(precision="float32"))
+        (exact,) = train_over_rows(data, STARTS[:1])
+        (quick,) = train_over_rows(data, STARTS[:1], TrainingSettings(precision="float32"))
     assert_allclose(quick.losses, exact.losses, rtol=1e-3)
 
 
@@ -154,16 +175,15 @@ def test_cache_is_released(spark, rows):
 @pytest.mark.parametrize("condition", ["split_name = 'train'", "split_name = 'val'", "false"])
 def test_missing_splits_end_training_cleanly(rows, stored, tmp_path, condition):
     with training_set(rows.where(condition)) as data:
-        for train in (train_many, train_over_rows):
-            (fit,) = train(data, STARTS[:1], TrainingSettings(patience=2))
-            assert (fit.best_epoch, len(fit.losses)) == (1, 3)
+        (fit,) = train_over_rows(data, STARTS[:1], TrainingSettings(patience=2))
+        assert (fit.best_epoch, len(fit.losses)) == (1, 3)
         assert continue_networks(data, stored, str(tmp_path)).curves.count() == 0
 
 
 def test_continued_networks_are_saved_with_their_best_weights(rows, stored, tmp_path):
     with training_set(rows) as data:
         continued = continue_networks(data, stored, str(tmp_path), SHORT)
-        expected = train_many(data, STARTS, SHORT)
+        expected = train_over_rows(data, STARTS, SHORT)
     (saved,) = inference.sound_networks(continued.networks, N_FEATURES, N_CLASSES)
     for number, fit in enumerate(expected):
         assert_allclose(saved[number].weights, fit.network.weights, atol=1e-10)
@@ -174,7 +194,7 @@ def test_continued_networks_are_saved_with_their_best_weights(rows, stored, tmp_
 def test_training_refuses_labels_that_are_no_class(spark, label):
     rows = local_table(spark, [(1, "train", label, [0.5] * N_FEATURES)], SCHEMA)
     with pytest.raises(ValueError, match="no class code"):
-        train_many(training_set(rows), STARTS)
+        train_over_rows(training_set(rows), STARTS)
 
 
 def test_damaged_rows_are_not_usable(spark):
@@ -209,6 +229,13 @@ def test_networks_beyond_one_batch_are_applied_too_without_a_shuffle(rows, store
     )
     assert tuples(at_once) == tuples(one_by_one) and at_once.count() == 2 * rows.count()
     assert count_shuffles(plan_of(at_once)) == 0
+    assert "MapInArrow" not in plan_of(one_by_one)
+
+
+def test_a_stream_refuses_more_networks_than_one_batch(spark, stored, tmp_path):
+    stream = spark.readStream.schema(SCHEMA).parquet(str(tmp_path))
+    with pytest.raises(ValueError, match="more than 1 networks"):
+        inference.apply_stored_networks(stream, stored, N_FEATURES, N_CLASSES, batch_size=1)
 
 
 def test_classes_with_equal_weights_tie_and_the_first_wins(rows):

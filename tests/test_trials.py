@@ -9,7 +9,10 @@ from colsieve import study
 from colsieve.bounded import local_table
 from colsieve.functions.masks import fitness_of
 from colsieve.operators import trials
+from colsieve.plans import trials as jobs
+from colsieve.shared_folder import output_folder
 from colsieve.sources.commits import Commits
+from colsieve.sources.outputs import publish_in_place
 from tests.helpers import plan_of, tuples
 
 SCHEMA = "study_id long, run_id long, trial_no int, generation int, mask_key string, f1 double"
@@ -118,3 +121,22 @@ def test_consolidation_publishes_and_a_rerun_replaces(spark, tmp_path):
     for header, *rows in lines:
         assert header == "study_id,feature_idx,feature_name,n_winners,selection_frequency,rank_no"
         assert [row[-1] for row in rows] == ["1", "2", "3"] * (len(rows) // 3)
+
+
+def test_plain_readers_see_only_the_latest_result_at_a_stable_path(spark, tmp_path):
+    log, output = local_table(spark, LOG, SCHEMA), tmp_path / "the results"
+    larger = spark.range(100, numPartitions=5)
+    publish_in_place(str(output), {"ranking.csv": larger, "summary": larger})
+    (output / "summary" / "_notes").write_text("not the library's")
+    study.consolidate(log, FEATURES, str(output))
+    latest = study.consolidate(log.where("study_id = 2"), FEATURES, str(output))
+    ranking = spark.read.csv(str(output / "ranking.csv"), header=True, inferSchema=True)
+    assert tuples(ranking) == tuples(latest["ranking.csv"]) and ranking.count() == 3
+    assert tuples(spark.read.parquet(str(output / "summary"))) == tuples(latest["summary"])
+    assert (output / "summary" / "_notes").read_text() == "not the library's"
+
+
+def test_ranking_job_always_publishes_to_the_same_place(spark, data_dir):
+    sizes = [jobs.write_ranking(spark, data_dir).count() for _ in range(2)]
+    written = spark.read.csv(f"{output_folder(spark, 'ranking')}/ranking.csv", header=True)
+    assert sizes == [written.count()] * 2
