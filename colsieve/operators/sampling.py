@@ -2,14 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from colsieve.bounded import collect_at_most, local_table
 from colsieve.functions.randomness import DEFAULT_SEED, uniform
 from colsieve.operators.categories import MAX_CLASSES
 from colsieve.operators.running import accumulate, with_position
-from colsieve.operators.skew import with_group_totals
+from colsieve.operators.skew import lane_of
 
 
 def with_probability(
@@ -17,16 +17,23 @@ def with_probability(
 ) -> DataFrame:
     """Add `probability`: a row's lead over its group's lowest score, as a share of all leads.
 
-    If a whole group ties, its rows are equally likely. The leads are summed in a pass of their
-    own, since `sum - n * lowest` loses all precision when scores nearly tie. `spread_by` splits
-    a large group as in `with_group_totals`.
+    If a whole group ties, its rows are equally likely. `spread_by` deals a large group into lanes,
+    as in `with_group_totals`. Leads are summed over each lane's own lowest score and then shifted,
+    since `sum - n * lowest` loses all precision when scores nearly tie.
     """
-    lead = F.col(score) - F.col("_lowest")
-    based = with_group_totals(rows, by, {"_lowest": F.min(score)}, spread_by)
-    totals = {"_leads": F.sum(lead), "_size": F.count("*")}
-    probability = F.coalesce(F.try_divide(lead, "_leads"), 1 / F.col("_size"))
-    totalled = with_group_totals(based, by, totals, spread_by)
-    return totalled.select(*rows.columns, probability.alias("probability"))
+    lane, group = [*by, "_lane"], Window.partitionBy(*by)
+    dealt = rows.withColumn("_lane", lane_of(spread_by))
+    based = dealt.withColumn("_low", F.min(score).over(Window.partitionBy(*lane)))
+    lanes = based.groupBy(*lane, "_low").agg(
+        F.count("*").alias("_size"), F.sum(F.col(score) - F.col("_low")).alias("_leads")
+    )
+    shifted = F.col("_leads") + F.col("_size") * (F.col("_low") - F.col("_lowest"))
+    totals = lanes.withColumn("_lowest", F.min("_low").over(group)).withColumns(
+        {"_leads": F.sum(shifted).over(group), "_size": F.sum("_size").over(group)}
+    )
+    share = F.try_divide(F.col(score) - F.col("_lowest"), "_leads")
+    probability = F.coalesce(share, 1 / F.col("_size"))
+    return dealt.join(totals, lane).select(*rows.columns, probability.alias("probability"))
 
 
 def roulette_sample(

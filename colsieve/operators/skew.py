@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The most lanes, and so the most tasks, over which the rows of one key are spread.
-LANES = 8192
+LANES = 2**13
 
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
@@ -15,6 +15,12 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def lane_of(spread_by: Column) -> Column:
+    """One of `LANES`, the same for rows with equal values."""
+    # Unlike `pmod`, this cannot be null, so joins add no filter that hinders reusing a shuffle.
+    return F.xxhash64(spread_by).bitwiseAND(LANES - 1)
+
+
 def with_group_totals(
     rows: DataFrame,
     by: Sequence[str],
@@ -28,7 +34,7 @@ def with_group_totals(
     in which it has rows. Keys must not be null; without keys the whole table is one group.
     Only the groups whose totals meet the condition `having` are returned.
     """
-    dealt = rows.withColumn("_lane", F.pmod(F.xxhash64(spread_by), F.lit(LANES)))
+    dealt = rows.withColumn("_lane", lane_of(spread_by))
     aggregates = [total.alias(name) for name, total in totals.items()]
     per_group = dealt.groupBy(*by).agg(*aggregates, F.collect_set("_lane").alias("_lane"))
     per_lane = per_group.where(having).withColumn("_lane", F.explode("_lane"))

@@ -9,7 +9,7 @@ from colsieve.bounded import local_table
 from colsieve.operators import sampling
 from colsieve.plans import trials
 from colsieve.plans.trials_sql import WINNING
-from tests.helpers import run_sql, tuples
+from tests.helpers import count_shuffles, plan_of, run_sql, tuples
 
 
 def scored(spark, scores):
@@ -44,6 +44,15 @@ def test_spin_takes_the_first_row_that_reaches_it(spark, scores, taken):
     assert [row[-1] for row in tuples(drawn)] == taken
 
 
+def test_chances_of_the_log_take_one_scan_and_one_join(spark, data_dir):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_of(trials.score_weights(spark, data_dir))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert (plan.count("FileScan"), plan.count("Join "), count_shuffles(plan)) == (1, 1, 5)
+
+
 def test_empty_wheel_gives_no_draws(spark):
     assert sampling.roulette_sample(scored(spark, []), ["id"], "score").count() == 0
 
