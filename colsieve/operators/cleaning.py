@@ -88,15 +88,15 @@ def drop_duplicate_rows(
 ) -> DataFrame:
     """Of rows equal in all but their identity, keep the one with the lowest identity.
 
-    Returns the identity and the `keep` columns, by default all. The others still tell rows apart;
-    where they are the majority, they cross the shuffle only as a 16-byte digest. Copies are merged
+    Returns the identity and the `keep` columns, by default all. The others still tell rows apart,
+    by their `content_digest`, as columns that are not returned do everywhere. Copies are merged
     within each task first, so a row with very many copies costs no more than any other.
     `count_as` names a column for how many rows each stands for.
     """
     content = [name for name in rows.columns if name not in identity]
     keep = content if keep is None else keep
     others = [name for name in content if name not in keep]
-    if len(others) > len(keep):
+    if others:
         rows, content = rows.withColumn("_others", content_digest(others)), [*keep, "_others"]
     merged = rows.groupBy([column(name) for name in content]).agg(
         _lowest(identity).alias("_identity"), F.count("*").alias("_copies")

@@ -87,6 +87,8 @@ class Preparation:
         or no number. Nothing is clipped. A missing or unseen class gives a null label, and the
         target need not be there at all.
         """
+        if clashes := {"label", "n_unknown", "features"}.intersection(map(str.lower, keep)):
+            raise ValueError(f"rename {sorted(clashes)}: prepared rows use the name themselves")
         inputs = {f"_x{fit.feature_idx}": fit for fit in self._kept}
         cells = self._filled_cells(normalize_nulls(rows, self.spec.null_texts), keep, inputs)
         texts = {name: fit.name for name, fit in inputs.items() if fit.kind == "categorical"}
@@ -100,11 +102,20 @@ class Preparation:
         )
 
     def as_columns(self, prepared: DataFrame) -> DataFrame:
-        """Spread `features` into a column per candidate; dropped candidates are null."""
+        """Spread `features` into a column per candidate; dropped candidates are null.
+
+        A candidate named like another column, such as `label`, gets `_feature` added to its name.
+        """
         others = [name for name in prepared.columns if name != "features"]
         null = F.lit(None).cast("double")
         values = [F.get("features", fit.feature_idx) if fit.kept else null for fit in self.columns]
         names = [fit.name for fit in self.columns]
+        reserved = {name.lower() for name in others}
+        for position, name in enumerate(names):
+            if name.lower() in reserved:
+                while name.lower() in {*reserved, *map(str.lower, names)}:
+                    name += "_feature"
+                names[position] = name
         return prepared.select(*map(column, others), *values).toDF(*others, *names)
 
     def column_table(self) -> DataFrame:
@@ -146,13 +157,15 @@ class Preparation:
         # The vector is scaled as a whole. An expression per feature would swell the stage's
         # generated method beyond what the JVM compiles, and run several times slower.
         lows = _doubles(fit.min_value for fit in self._kept)
-        spans = _doubles((fit.max_value - fit.min_value) or 1 for fit in self._kept)
+        spans = _doubles((fit.max_value or 0) - (fit.min_value or 0) or 1 for fit in self._kept)
         return F.transform(vector, lambda value, i: (value - lows[i]) / spans[i])
 
     def _scaled_fills(self) -> Column:
         codes = self.dictionary.mode_codes()
         return _doubles(
             scaled(codes.get(fit.name, fit.fill_number), fit.min_value, fit.max_value)
+            if fit.min_value is not None
+            else None
             for fit in self._kept
         )
 
@@ -197,12 +210,15 @@ def clean_table(raw: DataFrame, spec: TableSpec) -> CleanTable:
 def fit_preparation(
     table: CleanTable, on: DataFrame | None = None, broadcast_bytes: int = BROADCAST_BYTES
 ) -> Preparation:
-    """Drop sparse candidates and fit the others, on all clean rows or just `on` some of them."""
+    """Drop sparse candidates and fit the others, on all clean rows or just `on` some of them.
+
+    Without any row, no candidate is sparse. All are then kept, have no statistics, and give nulls.
+    """
     rows, n_rows, n_filled = table.rows, sum(table.class_sizes.values()), table.n_filled
     if on is not None and n_filled:
         gaps = column_gaps(on, list(n_filled)).collect()
         rows, n_rows, n_filled = on, gaps[0].n_rows, {gap.column_name: gap.n_filled for gap in gaps}
-    kept = [name for name, n in n_filled.items() if n and not is_too_sparse(n, n_rows)]
+    kept = [name for name, n in n_filled.items() if not is_too_sparse(n, n_rows)]
     numeric = [name for name in kept if name in table.numeric]
     categorical = [name for name in kept if name not in table.numeric]
     numbers, dictionary = run_together(
@@ -210,11 +226,11 @@ def fit_preparation(
         lambda: number_stats(rows, numeric),
         lambda: fit_dictionary(rows, categorical, broadcast_bytes),
     )
-    stats = {**numbers, **dictionary.stats}
+    stats = {**numbers, **dictionary.stats} if n_rows else {}
     columns = []
     for name, n in n_filled.items():
         fit = ColumnFit(name, "numeric" if name in table.numeric else "categorical", n_rows - n)
-        columns.append(_keep(fit, kept.index(name), stats[name]) if name in kept else fit)
+        columns.append(_keep(fit, kept.index(name), stats.get(name)) if name in kept else fit)
     return Preparation(table.spec, columns, list(table.class_sizes), dictionary)
 
 
@@ -246,8 +262,9 @@ def prepare_and_split(
     return preparation.transform(rows, [*spec.key, "split_name"]).drop("n_unknown"), preparation
 
 
-def _doubles(values: Iterable[float]) -> Column:
-    return F.lit([float(value) for value in values]).cast("array<double>")
+def _doubles(values: Iterable[float | None]) -> Column:
+    numbers = [None if value is None else float(value) for value in values]
+    return F.lit(numbers).cast("array<double>")
 
 
 def _holds_numbers(rows: DataFrame, name: str) -> bool:
@@ -259,8 +276,10 @@ def _kinds(rows: DataFrame, columns: Sequence[str]) -> dict[str, Row]:
     return {row.column_name: row for row in found}
 
 
-def _keep(fit: ColumnFit, feature_idx: int, stats: NumberStats | CategoryStats) -> ColumnFit:
+def _keep(fit: ColumnFit, feature_idx: int, stats: NumberStats | CategoryStats | None) -> ColumnFit:
     kept = replace(fit, kept=True, feature_idx=feature_idx)
+    if stats is None:
+        return kept
     if isinstance(stats, NumberStats):
         return replace(
             kept, fill_number=stats.median, min_value=stats.minimum, max_value=stats.maximum

@@ -18,6 +18,7 @@ from colsieve.operators.preparation import (
     prepare,
     prepare_and_split,
 )
+from colsieve.operators.profiling import table_shape
 from colsieve.plans import preparation as jobs
 from colsieve.plans.preparation_sql import FEATURE_VALUES
 from tests.helpers import assert_same_table, count_shuffles, plan_of, run_sql, tuples
@@ -169,8 +170,23 @@ def test_awkward_names_and_types(spark):
 
 
 def test_table_without_labelled_rows_prepares_to_nothing(patients):
-    rows, preparation = prepare_and_split(patients.where("class IS NULL"), SPEC)
-    assert (rows.count(), preparation.features, preparation.classes) == (0, [], [])
+    unlabelled = patients.where("class IS NULL")
+    rows, preparation = prepare_and_split(unlabelled, SPEC)
+    assert (rows.count(), preparation.classes) == (0, [])
+    assert preparation.features == SPEC.candidates(patients)
+    assert len(preparation.features) == table_shape(unlabelled, SPEC).first().n_features
+    assert set(preparation.transform(patients, []).first().features) == {None}
+
+
+def test_a_feature_may_be_named_label(spark):
+    schema = "id int, label int, label_feature int, class string"
+    raw = local_table(spark, [(1, 5, 3, "a"), (2, 4, 7, "b")], schema)
+    rows, preparation = prepare(raw, TableSpec("class", ["id"]))
+    spread = preparation.as_columns(rows)
+    assert spread.columns == ["id", "label", "label_feature_feature", "label_feature"]
+    assert tuples(spread, *spread.columns) == [(1, 0, 1.0, 0.0), (2, 1, 0.0, 1.0)]
+    with pytest.raises(ValueError, match="rename"):
+        preparation.transform(raw, keep=["label"])
 
 
 def test_transform_with_small_dictionaries_is_a_plain_scan(spark, tmp_path):
