@@ -13,7 +13,7 @@ from colsieve.llm.queries import mix_corpus, pack_corpus
 from colsieve.llm.rows import unused_name
 from colsieve.llm.span_dedup import remove_repeated_spans
 from colsieve.operators.skew import use_all_cores
-from colsieve.shared_folder import scratch, stage
+from colsieve.shared_folder import fresh_folder, releasing_stages, stage, write_and_read
 
 
 def keep_sound_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     *earlier, (last_name, last) = STAGES
-    with scratch(spark, "corpus") as keep:
-        for _, apply in earlier:
-            docs = keep(apply(spark, docs, sf_dir))
-        return stage(last(spark, docs, sf_dir), last_name)
+    with releasing_stages(spark):
+        for name, apply in earlier:
+            docs = stage(apply(spark, docs, sf_dir), name)
+        return write_and_read(last(spark, docs, sf_dir), fresh_folder(spark, last_name))
