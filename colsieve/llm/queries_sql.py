@@ -2,9 +2,9 @@
 
 HIGHEST_INNER_PRODUCTS = """
     WITH vectors AS (
-        SELECT vec_id, list_transform(embedding, x -> floor(1024 * x::DOUBLE)) AS vector
+        SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
         FROM embeddings
-        WHERE len(list_filter(embedding, x -> isfinite(x))) = len(embedding)
+        WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
     ),
     scored AS (
         SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.vector, c.vector)::BIGINT AS score
@@ -61,7 +61,7 @@ SURFACE_COUNTS = r"""
             coalesce(text, '') AS whole,
             regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
             list_filter(
-                string_split(whole, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')
+                string_split(whole, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')
             ) AS lines
         FROM documents
     ),

@@ -9,7 +9,7 @@ import corpus_pipeline
 from colsieve.shared_folder import stage
 from tests.helpers import plan_of, tuples
 from tests.llm.corpora import assert_extras_survive, documents, odd_documents, prose
-from tests.llm.test_packing import assert_gapless, ids_of
+from tests.llm.plain import assert_gapless, ids_of
 
 NAMES, STAGES = zip(*corpus_pipeline.STAGES)
 

@@ -23,7 +23,7 @@ from tests.llm.corpora import (
     odd_rows,
     prose,
 )
-from tests.llm.test_texts import counts_by_hand
+from tests.llm.plain import counts_by_hand
 
 
 @pytest.fixture(scope="module")

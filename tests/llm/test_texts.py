@@ -11,21 +11,12 @@ from pyspark.sql import functions as F
 from colsieve.llm.measures import character_class, class_counts, surface_counts
 from colsieve.llm.texts import Words, character_ngrams, chunks, per_text
 from tests.llm.corpora import words_of
+from tests.llm.plain import counts_by_hand
 
 PIECES = st.sampled_from(["a", "b a ", "a b c d e ", " ", "\n", "\r", "\v", "#", "é", "🙂", "\x85"])
 TEXTS = st.lists(st.none() | st.text() | st.lists(PIECES).map("".join), min_size=1, max_size=6)
 
 
-def counts_by_hand(text: str | None) -> list[int]:
-    words = words_of(text)
-    lines = [line for line in (text or "").split("\n") if words_of(line)]
-    windows = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
-    seen = Counter(windows)
-    covered = {i + j for i, window in enumerate(windows) if seen[window] > 1 for j in range(5)}
-    symbols = sum(character in "#*$%&|<>" for character in text or "")
-    return [len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)]
-
-
 @settings(deadline=None, max_examples=300)
 @given(TEXTS)
 def test_words_and_surface_counts(texts):

@@ -71,7 +71,7 @@ def test_empty_sides_and_a_lone_row(spark):
 
 
 def test_quantizing_rounds_down_and_refuses_damaged_vectors(spark):
-    vectors = [[0.5, -0.0001, 1.0], [], None, [1.0, None], [np.nan], [np.inf], [-np.inf]]
+    vectors = [[0.5, -0.0001, 1.0, 1e38], [], None, [1.0, None], [np.nan], [np.inf], [-np.inf]]
     rows = local_table(spark, enumerate(vectors), "id int, embedding array<float>")
     found = [row[1] for row in tuples(rows.select("id", quantize("embedding", 1024)))]
-    assert found == [[512, -1, 1024], [], *[None] * 5]
+    assert found == [[512, -1, 1024, HIGHEST], [], *[None] * 5]
