@@ -1,9 +1,11 @@
 """Every stage's decisions take effect, and the stages fit together."""
 
+import os
 import random
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 import corpus_pipeline
 from colsieve.shared_folder import stage
@@ -50,6 +52,22 @@ def test_odd_rows_keep_their_columns_and_texts_are_read_once(spark, apply):
     assert plan_of(result).count("ArrowEvalPython") <= 1
 
 
+@pytest.mark.parametrize("apply", STAGES, ids=NAMES)
+def test_a_task_that_dies_halfway_changes_nothing(spark, apply):
+    def unreliable(batches):
+        task = TaskContext.get()
+        for batch in batches:
+            yield batch[:1]
+            if task.partitionId() == 0 and task.attemptNumber() == 0:
+                os._exit(1)
+            yield batch[1:]
+
+    chance = random.Random(23)
+    docs = documents(spark, [prose(chance, 60) for _ in range(30)] * 2)
+    disturbed = apply(spark, docs.mapInArrow(unreliable, docs.schema), "")
+    assert tuples(disturbed) == tuples(apply(spark, docs, ""))
+
+
 @pytest.mark.parametrize("apply", STAGES, ids=NAMES)
 def test_empty_table(spark, apply):
     assert apply(spark, documents(spark, []), "").collect() == []
