@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from colsieve.functions.randomness import DEFAULT_SEED
-from colsieve.llm.examples import sample_labels, sample_per_group
+from colsieve.llm.examples import sample_labels, sample_per_group, sample_rows
 from colsieve.llm.quality_views import TEXT_FEATURES, text_features
 from colsieve.shared_folder import scratch, stage
 
@@ -125,7 +125,7 @@ def fit_quality_classifier(
     with scratch(views.sparkSession, "co-training") as keep:
         chosen = F.broadcast(keep(chosen.withColumnRenamed("id", "doc_id")))
         labelled = views.join(chosen, "doc_id").withColumn("group", F.lit(0))
-        known = _draw(labelled, settings.max_labelled, seed)
+        known = _collect(sample_rows(labelled, "key", settings.max_labelled, seed))
         calibrating = known["key"].to_numpy() % _CALIBRATE_EVERY == 0
         held, fitting = known.filter(calibrating), known.filter(~calibrating)
         examples = dict.fromkeys(VIEWS, fitting)
@@ -137,7 +137,7 @@ def fit_quality_classifier(
         both_classes = len(pc.unique(fitting["label"])) == 2
         for exchange in range(settings.exchanges if both_classes else 0):
             confident = _confident(unlabelled, model, settings.confidence)
-            sure = _draw(confident, budget, seed + 1 + exchange)
+            sure = _collect(sample_per_group(confident, "group", "key", budget, seed + exchange))
             for teacher, learner in enumerate(reversed(VIEWS)):
                 taken = np.concatenate([examples[learner]["key"], held["key"]])
                 news = (sure["group"].to_numpy() // 2 == teacher) & ~np.isin(sure["key"], taken)
@@ -184,11 +184,9 @@ def _confident(unlabelled: DataFrame, model: QualityModel, confidence: float) ->
     )
 
 
-def _draw(rows: DataFrame, total: int, seed: int) -> pa.Table:
-    """Collect a bounded sample with equal parts for each `group`."""
-    rows = rows.select("group", "key", "label", *VIEWS)
-    sample = sample_per_group(rows, "group", F.col("key"), total, seed).toArrow()
-    return sample.cast(_EXAMPLES).sort_by([("group", "ascending"), ("key", "ascending")])
+def _collect(sample: DataFrame) -> pa.Table:
+    table = sample.select(_EXAMPLES.names).toArrow().cast(_EXAMPLES)
+    return table.sort_by([("group", "ascending"), ("key", "ascending")])
 
 
 def _matrix(examples: pa.Table, view: str) -> np.ndarray:

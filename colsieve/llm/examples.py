@@ -10,19 +10,29 @@ from colsieve.functions.randomness import uniform
 MAX_GROUPS = 2000
 
 
-def sample_per_group(rows: DataFrame, by: str, key: Column, total: int, seed: int) -> DataFrame:
-    """A seeded sample in which each value of `by` gets an equal part of `total`, or one row.
+def sample_rows(rows: DataFrame, key: str, total: int, seed: int) -> DataFrame:
+    """A seeded sample of `total` rows, or of all. Of rows with equal keys only the greatest counts.
 
-    Of rows with equal keys only the greatest counts, and rows without a group are left out. Each
-    group is first thinned to little more than its part, so no task ever holds a large group.
+    The rows are first thinned to little more than that, so no task ever holds many more.
     """
-    drawn = rows.where(F.isnotnull(by)).withColumn("_draw", uniform(seed, f"sample {total}", key))
+    drawn = _with_draws(rows, key, total, seed)
+    (size,) = drawn.agg(F.approx_count_distinct("_draw")).first()
+    thinned = drawn.where(F.col("_draw") < _rate(total, size)).groupBy("_draw")
+    return thinned.agg(_greatest(rows)).orderBy("_draw").limit(total).select("_row.*")
+
+
+def sample_per_group(rows: DataFrame, by: str, key: str, total: int, seed: int) -> DataFrame:
+    """Like `sample_rows`, but each value of `by` gets an equal part of `total`, or one row.
+
+    Rows without a group are left out.
+    """
+    drawn = _with_draws(rows.where(F.isnotnull(by)), key, total, seed)
     counted = drawn.groupBy(by).agg(F.approx_count_distinct("_draw"))
     sizes = collect_at_most(counted, MAX_GROUPS, f"values of {by}")
     quota = max(total // max(len(sizes), 1), 1)
     rates = local_table(
         rows.sparkSession,
-        [(group, (1.25 * quota + 20) / size) for group, size in sizes],
+        [(group, _rate(quota, size)) for group, size in sizes],
         StructType([rows.schema[by], StructField("_rate", DoubleType())]),
     )
     place = F.row_number().over(Window.partitionBy(by).orderBy("_draw"))
@@ -30,7 +40,7 @@ def sample_per_group(rows: DataFrame, by: str, key: Column, total: int, seed: in
         drawn.join(F.broadcast(rates), by)
         .where(F.col("_draw") < F.col("_rate"))
         .groupBy(by, "_draw")
-        .agg(F.max(F.struct(*rows.columns)).alias("_row"))
+        .agg(_greatest(rows))
         .withColumn("_place", place)
         .where(F.col("_place") <= quota)
         .select("_row.*")
@@ -46,6 +56,17 @@ def sample_labels(labels: DataFrame, doc_id: str, label: str, limit: int, seed:
     usable = labels.select(F.col(doc_id).alias("id"), F.col(label).try_cast("int").alias("label"))
     usable = usable.where(F.isnotnull("id") & F.col("label").isin(0, 1))
     settled = usable.groupBy("id").agg(F.max("label").alias("label"))
-    return sample_per_group(
-        settled.withColumn("_all", F.lit(0)), "_all", F.col("id"), limit, seed
-    ).drop("_all")
+    return sample_rows(settled, "id", limit, seed)
+
+
+def _with_draws(rows: DataFrame, key: str, total: int, seed: int) -> DataFrame:
+    return rows.withColumn("_draw", uniform(seed, f"sample {total}", key))
+
+
+def _rate(wanted: int, size: int) -> float:
+    """Enough to leave the wanted number, although `size` is an estimate and draws vary."""
+    return (1.25 * wanted + 20) / max(size, 1)
+
+
+def _greatest(rows: DataFrame) -> Column:
+    return F.max(F.struct(*rows.columns)).alias("_row")

@@ -77,8 +77,8 @@ def fit_language_id(
         F.make_valid_utf8(text).alias("text"), F.col(lang).cast("string").alias("lang")
     ).where(_has_letter("text"))
     with scratch(docs.sparkSession, "language-id") as keep:
-        examples = keep(sample_per_group(tagged, "lang", F.col("text"), max_examples, seed))
-        chosen = sample_per_group(examples, "lang", F.col("text"), landmarks, seed + 1)
+        examples = keep(sample_per_group(tagged, "lang", "text", max_examples, seed))
+        chosen = sample_per_group(examples, "lang", "text", landmarks, seed + 1)
         packed = per_text(_packed_spectra, "binary", "text", max_rows=_BATCH_ROWS)
         chosen = sorted(chosen.select("lang", packed).collect())
         languages = sorted({language for language, _ in chosen})
