@@ -34,6 +34,8 @@ ORDERS = range(4, 8)
 HASH_BITS = 22
 _BUCKET_MASK = 2**HASH_BITS - 1
 _TRAINING_TASKS = 12
+# With more, MLlib would shuffle the gradients in every iteration, which a sample is not worth.
+_REGRESSION_TASKS = 4
 
 
 @dataclass
@@ -122,7 +124,8 @@ def fit_toxicity(
             return ToxicityModel(features, np.zeros(0), np.log((toxic + 0.1) / (count - toxic + 1)))
         regression = LogisticRegression(regParam=ridge / count, standardization=False, maxIter=60)
         schema = StructType().add("label", IntegerType()).add("features", VectorUDT())
-        fitted = regression.fit(keep(map_texts(examples, features.scaled, schema)))
+        vectors = keep(map_texts(examples, features.scaled, schema))
+        fitted = regression.fit(vectors.coalesce(_REGRESSION_TASKS))
     weights = fitted.coefficients.toArray() * features.ratios
     return ToxicityModel(features, weights, fitted.intercept)
 
