@@ -117,7 +117,8 @@ def drop_near_duplicates(
     """Keep one row, with the least id, of each class of `jaccard_join`. Columns stay as they are.
 
     Of rows without words, one stays per id. Texts that are known to be connected are not compared,
-    so a group of near copies costs time in proportion to its size.
+    so a group of near copies costs time in proportion to its size. Only a text that comes close to
+    a group without joining it has to be compared with all of it.
     """
     classes = _classes(docs, forest, doc_id, text, _connecting_links)
     rows = wrap(docs, order=row_identity(doc_id, text), key=_text_key(doc_id, text))
