@@ -33,6 +33,7 @@ ORDERS = range(4, 8)
 # N-grams are hashed into 2**22 buckets, which bounds the model and all that is collected.
 HASH_BITS = 22
 _BUCKET_MASK = 2**HASH_BITS - 1
+_BUCKETS_PER_BATCH = 2**16
 _TRAINING_TASKS = 12
 # With more, MLlib would shuffle the gradients in every iteration, which a sample is not worth.
 _REGRESSION_TASKS = 4
@@ -136,16 +137,19 @@ def _count_ngrams(examples: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2**HASH_BITS, 2), np.int32)
         for batch in batches:
-            for part in chunks(batch["text"], CHUNK_BYTES):
+            for part in chunks(batch["text"], CHUNK_BYTES // len(ORDERS)):
                 grams = character_ngrams(batch["text"][part], ORDERS, HASH_BITS)
                 cells = distinct(np.concatenate(list(grams)))
                 labels = batch["label"][part].to_numpy()[cells >> HASH_BITS]
                 np.add.at(counts.ravel(), 2 * (cells & _BUCKET_MASK) + labels, np.int32(1))
-        seen = np.flatnonzero(counts[:, 0] | counts[:, 1])
-        yield pa.record_batch({"bucket": seen, "clean": counts[seen, 0], "toxic": counts[seen, 1]})
-
-    counted = examples.mapInArrow(count, "bucket long, clean int, toxic int").groupBy("bucket")
-    return counted.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
+        for start in range(0, len(counts), _BUCKETS_PER_BATCH):
+            seen = start + np.flatnonzero(counts[start : start + _BUCKETS_PER_BATCH].any(axis=1))
+            yield pa.record_batch([seen, *counts[seen].T], ["bucket", "clean", "toxic"])
+
+    # A task gives each bucket once, so aggregating before the shuffle would only fill its memory.
+    counted = examples.mapInArrow(count, "bucket long, clean int, toxic int")
+    buckets = counted.repartition("bucket").groupBy("bucket")
+    return buckets.agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
 
 
 def _telling_features(counts: DataFrame, min_evidence: float) -> _Features:
