@@ -273,9 +273,11 @@ def _other_blocks(
     levels = F.explode(F.sequence("depth", F.lit(forest.depths[0])))
     prefix = F.col("label").substr(F.lit(1), forest.prefix_bytes(F.col("level"))).alias("prefix")
     climbed = entries.join(placed, "key").withColumn("level", levels)
-    nodes = keep(climbed.select(prefix, "key", "block", "group"))
-    groups = {"main": F.min("group"), "last": F.max("group")}
-    mixed = keep(with_group_totals(nodes, ["prefix"], groups, F.col("key"), having="main < last"))
+    stops = (F.col("level") == F.col("depth")).alias("stops")
+    nodes = keep(climbed.select(prefix, "key", "block", "group", stops))
+    # If all texts under a prefix climb further, they meet under a shorter one anyway.
+    groups = {"main": F.min("group"), "last": F.max("group"), "needed": F.bool_or("stops")}
+    mixed = with_group_totals(nodes, ["prefix"], groups, F.col("key"), "needed AND main < last")
     is_outside = F.col("group") != F.col("main")
     blocks = {
         "all": F.collect_set("block"),
@@ -283,7 +285,7 @@ def _other_blocks(
     }
     wanted = F.when(is_outside, F.col("all")).otherwise(F.col("outside"))
     return (
-        with_group_totals(mixed, ["prefix"], blocks, F.col("key"))
+        with_group_totals(keep(mixed), ["prefix"], blocks, F.col("key"))
         .withColumn("other", F.explode(wanted))
         .where(F.col("other") != F.col("block"))
         .groupBy("key")
