@@ -1,9 +1,9 @@
-"""Profiles of the raw death records. All rows count, copies and unlabelled ones too."""
+"""Profiles of the raw death records. Unless a job says otherwise, all rows count, copies too."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from colsieve.operators import profiling, sketches
+from colsieve.operators import leakage, profiling, sketches
 from colsieve.operators.cleaning import normalize_nulls
 from colsieve.plans.catalog import (
     CATEGORICAL_FEATURES,
@@ -66,6 +66,15 @@ def missing_profile_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def find_leaking_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each column alone tells the diagnosis of the clean records, to check the deny-list.
+
+    Returns a ranked row per column. One whose `accuracy` is far above the `majority_share`, and
+    that is not `deny_listed`, deserves a look before any model is trained on it.
+    """
+    return leakage.rank_leaking_columns(table(spark, data_dir, "death_records"), RECORDS)
+
+
 def approx_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Numeric fill values from a single scan, where exact medians would take several.
 

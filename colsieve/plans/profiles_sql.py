@@ -1,6 +1,6 @@
 """The exact results of `profiles` in DuckDB's SQL."""
 
-from colsieve.plans.catalog import RECORD_COLUMNS
+from colsieve.plans.catalog import DENY_LIST, RECORD_COLUMNS, TARGET
 from colsieve.plans.records_sql import CANDIDATES, CLEANING, cells_of
 
 RAW_CELLS = f"""{CLEANING},
@@ -71,3 +71,35 @@ SELECT state AS estado, column_name, count(*) AS n_rows, count(*) - count(txt) A
     100 * n_missing / n_rows AS missing_pct
 FROM cells GROUP BY state, column_name HAVING n_missing > 0
 """
+
+_DOUBLES = tuple(name for name, kind in RECORD_COLUMNS.items() if kind == "double")
+
+# Each label of a value is tried against all the value's labels, with one of its own rows left out.
+LEAKING_COLUMNS = f"""{CLEANING},
+cells AS ({cells_of("clean", f"{TARGET} AS label", RECORD_COLUMNS)}),
+counts AS (
+    SELECT column_name, label, count(*) AS n,
+        if(txt = '-0.0' AND column_name IN {_DOUBLES}, '0.0', txt) AS value
+    FROM cells WHERE column_name <> '{TARGET}' GROUP BY ALL
+),
+majority AS (
+    SELECT {TARGET} AS label, count(*) AS n FROM clean GROUP BY 1 ORDER BY 2 DESC, 1 LIMIT 1
+),
+guesses AS (
+    SELECT own.column_name, own.value, own.label, own.n,
+        first(other.label ORDER BY other.n - (other.label = own.label)::INT DESC, other.label)
+            FILTER (other.label <> own.label OR other.n > 1) AS guess
+    FROM counts own JOIN counts other
+        ON own.column_name = other.column_name AND own.value IS NOT DISTINCT FROM other.value
+    GROUP BY ALL
+),
+totals AS (
+    SELECT column_name, count(DISTINCT [value]) AS n_distinct, sum(n) AS n_rows,
+        sum(if(label = coalesce(guess, (SELECT label FROM majority)), n, 0))::BIGINT AS n_right
+    FROM guesses GROUP BY column_name
+)
+SELECT column_name, column_name IN {DENY_LIST} AS deny_listed, n_distinct, n_right,
+    n_right / n_rows AS accuracy, (SELECT n FROM majority) / n_rows AS majority_share,
+    row_number() OVER (ORDER BY n_right DESC, column_name)::INT AS rank_no
+FROM totals
+"""
