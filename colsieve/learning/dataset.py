@@ -37,15 +37,18 @@ class Block(NamedTuple):
     inputs: np.ndarray
 
 
-def usable_rows(rows: DataFrame, n_features: int, n_classes: int) -> DataFrame:
-    """Keep the rows with a known split, a known label and a full vector of finite features."""
+def sound_cases(rows: DataFrame, n_features: int, n_classes: int) -> DataFrame:
+    """Keep the rows with a known label and a full vector of finite features."""
     return rows.where(
-        F.col("split_name").isin(*SPLITS)
-        & F.col("label").between(0, n_classes - 1)
-        & is_finite_vector(F.col("features"), n_features)
+        F.col("label").between(0, n_classes - 1) & is_finite_vector(F.col("features"), n_features)
     ).withColumn("label", F.col("label").cast("int"))
 
 
+def usable_rows(rows: DataFrame, n_features: int, n_classes: int) -> DataFrame:
+    """Keep the `sound_cases` that have a known split."""
+    return sound_cases(rows.where(F.col("split_name").isin(*SPLITS)), n_features, n_classes)
+
+
 def input_matrix(vectors: pa.Array) -> np.ndarray:
     """Arrow vectors of equal length as the `inputs` of a block."""
     features = vectors.flatten().to_numpy().reshape(len(vectors), -1)

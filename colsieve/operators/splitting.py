@@ -1,4 +1,4 @@
-"""Splitting labelled rows 70/15/15 into train, validation and test sets."""
+"""Splitting labelled rows into train, validation and test sets: 70/15/15, or by rotating folds."""
 
 from collections.abc import Mapping, Sequence
 
@@ -10,12 +10,16 @@ from colsieve.bounded import local_table
 from colsieve.functions.cells import column
 from colsieve.functions.randomness import DEFAULT_SEED, random_bits, uniform
 from colsieve.operators.categories import class_sizes
+from colsieve.operators.running import accumulate
 
 SPLITS = ("train", "val", "test")
 
 # The train set takes this many percent; validation and test halve the rest.
 TRAIN_PERCENT = 70
 
+# The leading 16 bits of the rows' draws cut a class into blocks, which are dealt side by side.
+_DEALING_BLOCK_BITS = 48
+
 
 def split_quotas(sizes: Sequence[int]) -> list[tuple[int, int, int]]:
     """How many rows each class gives to the train, validation and test set.
@@ -83,6 +87,32 @@ def stable_split(rows: DataFrame, key: Sequence[str], seed: int = DEFAULT_SEED)
     return rows.withColumn("split_name", split_name)
 
 
+def stratified_folds(
+    rows: DataFrame, label: str, key: Sequence[str], n_folds: int, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """Add `fold_no` by dealing each class's rows, in random order, to folds 1, 2, ... in turn.
+
+    The order follows from the seed and each row's unique `key`. No task gets a whole class.
+    """
+    if "fold_no" in rows.columns:
+        raise ValueError("the table already has a column 'fold_no'; rename or drop it first")
+    drawn = rows.select(
+        F.struct("*").alias("row"),
+        column(label).alias("class"),
+        random_bits(seed, "folds", *map(column, key)).alias("draw"),
+    )
+    counted = accumulate(drawn, ["class"], "draw", F.lit(1), F.sum, _DEALING_BLOCK_BITS)
+    fold_no = (F.col("through") - 1) % n_folds + 1
+    return counted.select("row.*", fold_no.cast("int").alias("fold_no"))
+
+
+def split_by_fold(rows: DataFrame, test_fold: int, n_folds: int) -> DataFrame:
+    """Add `split_name`: one fold tests, the next validates, and the others train."""
+    fold_no, val_fold = F.col("fold_no"), test_fold % n_folds + 1
+    held_out = F.when(fold_no == test_fold, "test").when(fold_no == val_fold, "val")
+    return rows.withColumn("split_name", held_out.otherwise("train"))
+
+
 def summarize_splits(rows: DataFrame) -> DataFrame:
     """Per `label` and `feature_idx`: each set's row count, and the feature's mean in each set."""
     cells = rows.select("label", "split_name", F.posexplode("features").alias("feature_idx", "x"))
