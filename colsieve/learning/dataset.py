@@ -3,15 +3,17 @@
 Prepared rows have a `split_name`, a class code `label`, and a vector `features`.
 """
 
+import gc
 import math
 import operator
+import pickle
 from collections.abc import Callable, Iterator
-from functools import cached_property
+from functools import cached_property, partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -28,6 +30,9 @@ PARTITION_BYTES = 512 * 2**20
 # The most partial sums that meet in one place.
 FAN_IN = 32
 
+# A worker that tracks more objects than this has just imported its libraries.
+_LIBRARY_OBJECTS = 20_000
+
 
 class Block(NamedTuple):
     """Some cases of one split. `inputs` has a row per feature and a last row of ones."""
@@ -81,6 +86,7 @@ class TrainingSet:
         self.n_classes = n_classes
         self._partitions = partitions
         self._cached: dict[str, DataFrame | RDD] = {}
+        self._last_task: dict[Callable, bytes] = {}
 
     def __enter__(self) -> "TrainingSet":
         return self
@@ -156,21 +162,33 @@ class TrainingSet:
         """One pass: take `measure(blocks, *arguments)` in each partition, and add up in a tree.
 
         The blocks are an RDD because training makes thousands of passes, and one that needs no
-        query plan starts in half the time.
+        query plan starts in half the time. A `measure` that is used pass after pass is pickled only
+        once, so whatever changes between passes belongs in `arguments`.
         """
         wanted = "held_out" if held_out_only else "true"
         blocks = self.cached(f"blocks where {wanted}", lambda rows: _pack(rows.where(wanted)))
         partitions = blocks.getNumPartitions()
         if not partitions:
             return measure([], *arguments)
-        sent = self.spark.sparkContext.broadcast(arguments)
+        if measure not in self._last_task:
+            self._last_task = {measure: cloudpickle.dumps(partial(_measure_partition, measure))}
+        task, sent = self._last_task[measure], self.spark.sparkContext.broadcast(arguments)
         try:
-            sums = blocks.mapPartitions(lambda own: [measure(map(Block._make, own), *sent.value)])
+            sums = blocks.mapPartitions(lambda own: [pickle.loads(task)(own, sent.value)])
             return sums.treeReduce(operator.add, max(1, math.ceil(math.log(partitions, FAN_IN))))
         finally:
             sent.destroy()
 
 
+def _measure_partition(measure: Callable, blocks: Iterator[tuple], arguments: tuple) -> np.ndarray:
+    # A worker collects all garbage after every task. Going through its libraries' objects takes
+    # longer than a small pass, so they are set aside once.
+    if len(gc.get_objects()) > _LIBRARY_OBJECTS:
+        gc.collect()
+        gc.freeze()
+    return measure(map(Block._make, blocks), *arguments)
+
+
 def _pack(rows: DataFrame) -> RDD:
     """The fields of a `Block` per element, which reach Python without any work per case."""
 
