@@ -7,6 +7,8 @@
 4. Texts with candidates are dealt into blocks of bounded size, neighbours together. Two blocks
    that share a prefix form a tile, whose texts are compared exactly by matrix products.
 5. A tile reports link counts and its own components, so links are never listed pair by pair.
+6. A crowd of near copies that fills several blocks is first compared with its centre. The texts
+   close to that, its core, are provably all linked, so no tile has to compare two of them.
 
 See Bawa, Condie and Ganesan, "LSH Forest: Self-Tuning Indexes for Similarity Search", 2005.
 """
@@ -24,9 +26,9 @@ from pyspark.sql import functions as F
 from colsieve.functions.randomness import DEFAULT_SEED
 from colsieve.llm.components import connected_components
 from colsieve.llm.rows import row_identity, unwrap, wrap
-from colsieve.llm.shingles import minhash, shingles_of, similar_pairs
-from colsieve.llm.texts import map_texts
-from colsieve.operators.skew import salted_lookup, with_group_totals
+from colsieve.llm.shingles import centre_of, in_core, minhash, shingles_of, similar_pairs
+from colsieve.llm.texts import map_texts, per_text
+from colsieve.operators.skew import LANES, salted_lookup, with_group_totals
 from colsieve.shared_folder import scratch, stage
 
 MAX_DEPTH = 16
@@ -98,8 +100,8 @@ def jaccard_join(
     A text without words, null included, has no links. One shorter than a shingle is linked only to
     the same words. Repeated rows are copies of each other. Null ids name a class only if it has no
     other, and an empty table gives an empty one. Exact copies cost time in proportion to their
-    number; counting the links within a group of different near copies takes quadratic time,
-    which is spread over tiles.
+    number, and so do near copies that stay within half the allowed distance of their group's common
+    wording. Each one that strays further is compared with its whole group, spread over tiles.
     """
     rows = wrap(docs, id=F.col(doc_id), key=_text_key(doc_id, text))
     classes = _classes(docs, forest, doc_id, text, _all_links)
@@ -150,7 +152,7 @@ def _classes(
         signed = keep(map_texts(keyed, partial(_sign, forest), schema))
         entries = keep(_trie_entries(signed, forest))
         merged = keyed.groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("rows"))
-        placed = keep(merged.join(_place(entries, forest), "key"))
+        placed = keep(merged.join(_deal(_homes(entries, forest), forest), "key"))
         verified = find_links(entries, placed, forest, keep)
 
         facts = signed.select("key", "id", F.lit(1).alias("rows"))
@@ -215,35 +217,84 @@ def _trie_entries(signed: DataFrame, forest: Forest) -> DataFrame:
     return tries.mapInArrow(with_neighbours, entries.schema)
 
 
-def _place(entries: DataFrame, forest: Forest) -> DataFrame:
-    """Each text that shares a leaf, with the depth it climbs to, its block, and the blocks `near`.
+def _homes(entries: DataFrame, forest: Forest) -> DataFrame:
+    """Each text that shares a leaf, with the `depth` that it climbs to, and its `home`.
 
     Near copies nearly all share a leaf with the least of their group, which makes that text their
-    home. A home's blocks form a binary tree, in which a block is near itself, its parent and its
-    children. Where a text lives affects only how many tiles there are.
+    home. Where a text lives affects only how many tiles there are.
     """
     totals = {"members": F.count("*"), "least": F.min("key")}
     leaves = with_group_totals(entries, ["label"], totals, F.col("key"), having="members > 1")
     crowded_first = F.struct(-F.floor(F.log(16.0, "members")), "least")
-    texts = leaves.groupBy("key").agg(
-        F.min(crowded_first)["least"].alias("home"),
+    return leaves.groupBy("key").agg(
+        F.xxhash64(F.min(crowded_first)["least"]).alias("home"),
         forest.depth_for(F.max("members") - 1).alias("depth"),
         F.max("shingles").alias("shingles"),
     )
+
+
+def _deal(texts: DataFrame, forest: Forest) -> DataFrame:
+    """Add the number of `blocks` of each text's home, its own `block`, and the blocks `near` it.
+
+    A home's blocks form a binary tree, in which a block is near itself, its parent and its
+    children. The tree's root is the `first_block`.
+    """
     load = F.greatest(F.count("*") / forest.block_texts, F.sum("shingles") / forest.block_shingles)
     homes = with_group_totals(texts, ["home"], {"blocks": F.ceil(load)}, F.col("key"))
     own = F.pmod(F.xxhash64("key"), F.col("blocks"))
     near = F.array_distinct(F.array(own, F.shiftright(own, 1), 2 * own, 2 * own + 1))
     near = F.filter(near, lambda number: number < F.col("blocks"))
     near = F.transform(near, lambda number: F.xxhash64("home", number))
-    return homes.select("key", "depth", F.xxhash64("home", own).alias("block"), near.alias("near"))
+    block = F.xxhash64("home", own)
+    return homes.withColumns({"block": block, "near": near, "first_block": own == 0})
 
 
 def _all_links(entries: DataFrame, placed: DataFrame, forest: Forest, keep: Callable) -> DataFrame:
-    """Verify every candidate, each in exactly one tile."""
-    others = _other_blocks(entries, placed.withColumn("group", F.col("block")), forest, keep)
-    partners = F.array_append(F.coalesce("others", F.array()), F.col("block"))
-    return keep(_verify(placed.join(others, "key", "left"), partners, forest))
+    """Verify every candidate exactly once: as a pair within a core, or else in one tile."""
+    crowds = keep(_with_cores(placed.where("blocks > 1"), forest))
+    # A core moves into a home of its own, and the rest of its crowd closes up into fewer blocks.
+    crowds = _deal(crowds.withColumn("home", F.xxhash64("home", "in_core")), forest)
+    few = placed.where("blocks = 1").drop("text").withColumn("in_core", F.lit(False))
+    circle = F.when(F.col("in_core"), F.col("home")).otherwise(F.col("block")).alias("circle")
+    seats = keep(crowds.unionByName(few).select("key", "rows", "depth", "block", "in_core", circle))
+
+    cores_first = F.struct((~F.col("in_core")).alias("loose"), "circle")
+    others = _other_blocks(entries, seats.withColumn("group", cores_first), forest, keep)
+    partners = F.coalesce("others", F.array())
+    partners = F.when(F.col("in_core"), partners).otherwise(F.concat(partners, F.array("block")))
+    texts = placed.select("key", "text").join(seats, "key").join(others, "key", "left")
+
+    totals = {"total": F.sum("rows"), "root": F.min("key")}
+    cores = with_group_totals(seats.where("in_core"), ["circle"], totals, F.col("key"))
+    within_cores = cores.selectExpr("key", "total - rows AS links", "root")
+    return keep(_verify(texts, partners, forest).union(within_cores))
+
+
+def _with_cores(crowds: DataFrame, forest: Forest) -> DataFrame:
+    """Whether each text is `in_core`. A home's centre comes from its first block.
+
+    Any centre would give right results; a good one gives a large core.
+    """
+
+    def find_centre(block: pa.Table) -> pa.Table:
+        centre = centre_of(block["text"].combine_chunks(), forest.shingle_words)
+        return block.select(["home", "blocks"])[:1].append_column("centre", pa.array([centre]))
+
+    lanes = F.least("blocks", F.lit(LANES))
+    centres = (
+        crowds.where("first_block")
+        .select("home", "blocks", F.make_valid_utf8("text").alias("text"))
+        .groupBy("home")
+        .applyInArrow(find_centre, "home long, blocks long, centre binary")
+        .select("home", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"), "centre")
+    )
+    is_close = partial(in_core, width=forest.shingle_words, threshold=forest.threshold)
+    return (
+        crowds.withColumn("lane", F.pmod(F.xxhash64("key"), lanes))
+        .join(centres, ["home", "lane"], "left")
+        .withColumn("in_core", per_text(is_close, "boolean", "text", "centre"))
+        .select("key", "rows", "home", "depth", "shingles", "in_core")
+    )
 
 
 def _connecting_links(
@@ -252,7 +303,7 @@ def _connecting_links(
     """Verify near blocks first, and then only the candidates that are still not connected."""
     first = keep(_verify(placed, F.col("near"), forest))
     grouped = placed.join(_roots(first, keep), "key", "left")
-    grouped = grouped.withColumn("group", F.coalesce("root", "key"))
+    grouped = grouped.withColumns({"group": F.coalesce("root", "key"), "circle": F.col("block")})
     others = _other_blocks(entries, grouped, forest, keep)
     return first.union(keep(_verify(placed.join(others, "key"), F.col("others"), forest)))
 
@@ -265,7 +316,9 @@ def _roots(verified: DataFrame, keep: Callable) -> DataFrame:
 def _other_blocks(
     entries: DataFrame, placed: DataFrame, forest: Forest, keep: Callable
 ) -> DataFrame:
-    """Per text, the blocks besides its own in which it may have a candidate from another `group`.
+    """Per text, the blocks beyond its `circle` that may hold a candidate from another `group`.
+
+    A circle consists of whole blocks, and the caller finds the links within it.
 
     The least group under a prefix is its main one, whose members need not meet each other. Groups
     are named by hashes, so among components that is most likely the largest.
@@ -274,22 +327,20 @@ def _other_blocks(
     prefix = F.col("label").substr(F.lit(1), forest.prefix_bytes(F.col("level"))).alias("prefix")
     climbed = entries.join(placed, "key").withColumn("level", levels)
     stops = (F.col("level") == F.col("depth")).alias("stops")
-    nodes = keep(climbed.select(prefix, "key", "block", "group", stops))
+    nodes = keep(climbed.select(prefix, "key", "block", "circle", "group", stops))
     # If all texts under a prefix climb further, they meet under a shorter one anyway.
     groups = {"main": F.min("group"), "last": F.max("group"), "needed": F.bool_or("stops")}
     mixed = with_group_totals(nodes, ["prefix"], groups, F.col("key"), "needed AND main < last")
     is_outside = F.col("group") != F.col("main")
-    blocks = {
-        "all": F.collect_set("block"),
-        "outside": F.collect_set(F.when(is_outside, F.col("block"))),
-    }
+    seat = F.struct("block", "circle")
+    blocks = {"all": F.collect_set(seat), "outside": F.collect_set(F.when(is_outside, seat))}
     wanted = F.when(is_outside, F.col("all")).otherwise(F.col("outside"))
     return (
         with_group_totals(keep(mixed), ["prefix"], blocks, F.col("key"))
         .withColumn("other", F.explode(wanted))
-        .where(F.col("other") != F.col("block"))
+        .where(F.col("other.circle") != F.col("circle"))
         .groupBy("key")
-        .agg(F.collect_set("other").alias("others"))
+        .agg(F.collect_set("other.block").alias("others"))
     )
 
 

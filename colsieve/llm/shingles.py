@@ -60,5 +60,37 @@ def similar_pairs(
         present[owners[part], columns[part] - start] = 1
         common += (present[left] @ present[right].T).astype(np.int64)
     union = sizes[left, None] + sizes[right] - common
-    least = Fraction(threshold).limit_denominator(10**6)
+    least = _as_fraction(threshold)
     return common * least.denominator >= union * least.numerator
+
+
+def centre_of(texts: pa.Array, width: int) -> bytes:
+    """The hashes of the shingles that more than half of the texts hold."""
+    shingles, holders = np.unique(np.concatenate(_shingle_sets(texts, width)), return_counts=True)
+    return shingles[2 * holders > len(texts)].tobytes()
+
+
+def in_core(texts: pa.Array, centres: pa.Array, width: int, threshold: float) -> pa.Array:
+    """Whether each text is so close to its centre that any two such texts are similar enough.
+
+    If two texts lack m and m' of a centre's c shingles, and have e and e' others, their similarity
+    is at least (c - m - m') / (c + e + e'). That reaches the threshold t if, for each of them,
+    m + t e is at most (1 - t) c / 2. A null centre is empty.
+    """
+    least, verdicts = _as_fraction(threshold), []
+    for own, hashes in zip(_shingle_sets(texts, width), centres.to_pylist()):
+        centre = np.frombuffer(hashes or b"", np.uint64)
+        common = len(np.intersect1d(own, centre, assume_unique=True))
+        drift = len(centre) - common + least * (len(own) - common)
+        verdicts.append(common > 0 and 2 * drift <= (1 - least) * len(centre))
+    return pa.array(verdicts, pa.bool_())
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    owners, shingles = shingles_of(texts, width)
+    starts = np.searchsorted(owners, np.arange(1, len(texts)))
+    return [distinct(own) for own in np.split(shingles, starts)]
+
+
+def _as_fraction(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(10**6)
