@@ -5,6 +5,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,8 +23,10 @@ from colsieve.llm.texts import (
 from colsieve.shared_folder import stage
 
 RESULT = "text string, removed_sentences long, removed_words long"
-_ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?"))
-_CLOSES_QUOTE = np.isin(np.arange(256), list(b"\"')]"))
+# A full stop, exclamation or question mark of Latin, East Asian, Indic or Arabic script, and then
+# anything but letters and digits.
+_SENTENCE_END = r"[.!?。！？।؟][^\pL\pN]*$"
+_IS_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 
 
 @dataclass(frozen=True)
@@ -52,9 +55,10 @@ def remove_repeated_spans(
 ) -> DataFrame:
     """Add each text without its repeats, as a struct with the fields of `RESULT`.
 
-    A sentence ends at a line break, or at a word that ends in `.`, `!` or `?`. It is removed if it
-    lies in a long enough run that also stands earlier in the corpus, be it in the same document.
-    Runs are compared by a 128-bit hash of their words, so white space does not matter.
+    A sentence ends at a line break, or at a word that ends in `.`, `!` or `?`, whatever quotes,
+    brackets or markup follow. It is removed, always whole, if it lies in a long enough run that
+    also stands earlier in the corpus, be it in the same document. Runs are compared by a 128-bit
+    hash of their words, so white space does not matter.
 
     Documents count in the order of their ids, null ids last, and by a hash of the text among equal
     ids. Rows equal in id and text are one document, and all get its result. Null and empty texts
@@ -94,13 +98,11 @@ class _Spans:
 
     def __init__(self, texts: pa.Array, rule: SpanRule):
         self.words = words = Words(texts)
-        last, before_last = words.bytes[words.ends - 1], words.bytes[words.ends - 2]
-        ends_line = np.zeros(len(last) + 1, bool)
+        ends_line = np.zeros(len(words.ends) + 1, bool)
         ends_line[np.searchsorted(words.starts, np.flatnonzero(words.bytes == ord("\n")))] = True
         self.ends_line = ends_line[1:]
-        stops = _ENDS_SENTENCE[last] | _CLOSES_QUOTE[last] & _ENDS_SENTENCE[before_last]
         # The first word of each sentence, and then the number of words.
-        self.cuts = cuts = np.append(0, np.flatnonzero(stops | self.ends_line) + 1)
+        self.cuts = cuts = np.append(0, np.flatnonzero(_ends_sentence(words) | self.ends_line) + 1)
         self.owners = words.owners[cuts[:-1]]
 
         def words_later(count):
@@ -144,6 +146,14 @@ class _Spans:
         return words.bounds[owner], words.bounds[owner + 1] - 1
 
 
+def _ends_sentence(words: Words) -> np.ndarray:
+    """Whether each word closes a sentence. Most are ruled out by their last byte."""
+    stops = ~_IS_ALPHANUMERIC[words.bytes[words.ends - 1]]
+    matched = pc.match_substring_regex(words.strings().filter(stops), _SENTENCE_END)
+    stops[np.flatnonzero(stops)] = matched.to_numpy(zero_copy_only=False)
+    return stops
+
+
 def _hash_spans(rule: SpanRule, chunk: pa.RecordBatch) -> pa.RecordBatch:
     spans = _Spans(chunk["text"], rule)
     owners, hashes = owners_of(spans.offsets), spans.hashes()

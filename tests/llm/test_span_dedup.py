@@ -74,6 +74,20 @@ def test_passage_that_many_share_stays_once_and_lines_keep_their_breaks(spark):
     assert [row.text for row in deduplicated(spark, texts)] == [texts[0], *rests[1:]]
 
 
+def test_sentences_end_behind_quotes_markup_and_other_scripts_stops(spark):
+    chance, texts, rests = random.Random(25), [], []
+    for ending in (".**", ".”", '?")', "!»", "。", "।"):
+        passage, *own = (prose(chance, 45).replace(".", ending) for _ in range(5))
+        texts += [f"{own[0]} {passage} {own[1]}", f"{own[2]} {passage} {own[3]}"]
+        rests += [texts[-2], f"{own[2]} {own[3]}"]
+    assert [row.text for row in deduplicated(spark, texts)] == rests
+
+
+def test_a_dot_within_a_word_ends_no_sentence(spark):
+    texts = [f"See (v2.0), a.é and x.y, said {name}." for name in ("one", "another")]
+    assert [row.text for row in deduplicated(spark, texts, SpanRule(1, 1, 1))] == texts
+
+
 def test_short_stock_phrases_are_left_alone(spark):
     chance = random.Random(5)
     texts = [f"{prose(chance, 30)}  Yes. No. Read more.\r\n{prose(chance, 30)} " for _ in range(4)]
