@@ -7,6 +7,7 @@ import gc
 import math
 import operator
 import pickle
+import threading
 from collections.abc import Callable, Iterator
 from functools import cached_property, partial
 from typing import NamedTuple
@@ -66,7 +67,7 @@ class TrainingSet:
     """The train rows and one held-out split of usable rows. No other row can reach a model.
 
     Use it in a `with` block, which releases what it has cached. Cached blocks keep their lineage,
-    so those of a lost executor are computed again.
+    so those of a lost executor are computed again. Several threads may make passes at once.
     """
 
     def __init__(
@@ -86,6 +87,7 @@ class TrainingSet:
         self.n_classes = n_classes
         self._partitions = partitions
         self._cached: dict[str, DataFrame | RDD] = {}
+        self._caching = threading.RLock()
         self._last_task: dict[Callable, bytes] = {}
 
     def __enter__(self) -> "TrainingSet":
@@ -152,9 +154,10 @@ class TrainingSet:
 
     def cached(self, name: str, derive: Callable[[DataFrame], DataFrame | RDD]):
         """A form of the evenly spread rows, derived once and kept until the `with` block ends."""
-        if name not in self._cached:
-            self._cached[name] = derive(self.spread_rows).persist(StorageLevel.MEMORY_AND_DISK)
-        return self._cached[name]
+        with self._caching:
+            if name not in self._cached:
+                self._cached[name] = derive(self.spread_rows).persist(StorageLevel.MEMORY_AND_DISK)
+            return self._cached[name]
 
     def sum_over_blocks(
         self, measure: Callable[..., np.ndarray], *arguments, held_out_only: bool = False
@@ -170,9 +173,10 @@ class TrainingSet:
         partitions = blocks.getNumPartitions()
         if not partitions:
             return measure([], *arguments)
-        if measure not in self._last_task:
-            self._last_task = {measure: cloudpickle.dumps(partial(_measure_partition, measure))}
-        task, sent = self._last_task[measure], self.spark.sparkContext.broadcast(arguments)
+        if not (task := self._last_task.get(measure)):
+            task = cloudpickle.dumps(partial(_measure_partition, measure))
+            self._last_task = {measure: task}
+        sent = self.spark.sparkContext.broadcast(arguments)
         try:
             sums = blocks.mapPartitions(lambda own: [pickle.loads(task)(own, sent.value)])
             return sums.treeReduce(operator.add, max(1, math.ceil(math.log(partitions, FAN_IN))))

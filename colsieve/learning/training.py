@@ -1,12 +1,14 @@
 """Training class-weighted networks by full-batch Adam, with early stopping.
 
-A full-batch gradient is a sum over rows, so it splits over partitions without approximation. All
-networks in training share each pass. Only their weights go out, and only sums come back.
+A full-batch gradient is a sum over rows, so it splits over partitions without approximation. The
+networks of a pool share each pass. Only their weights go out, and only sums come back.
 """
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import batched, islice
+from functools import partial
+from itertools import batched, chain, islice
 from typing import NamedTuple
 
 import numpy as np
@@ -21,12 +23,20 @@ from colsieve.learning.network import (
     split_layers,
 )
 from colsieve.learning.tallies import macro_f1_of, tally
+from colsieve.session import run_together
 
 # Adam's decay rates for the gradient and its square, and its guard against division by zero.
 BETA_1, BETA_2, EPSILON = 0.9, 0.999, 1e-8
 
 # Networks share a pass over the rows while together they have at most this many weights.
-WEIGHTS_PER_PASS = 2_000_000
+WEIGHTS_PER_PASS = 1_000_000
+
+# Up to this many pools train side by side, so that executors compute for one while another's
+# weights are stepped and sent.
+POOLS = 3
+
+# With this many networks in a pass, reading the rows costs little beside the arithmetic.
+MIN_POOL = 100
 
 # The activations of this many pairs of a network and a case fit a core's cache.
 _CASES_PER_STACK = 4 * BLOCK_ROWS
@@ -78,13 +88,23 @@ class Fit(NamedTuple):
 def train_over_rows(
     data: TrainingSet, starts: Sequence[Network], settings: TrainingSettings = TrainingSettings()
 ) -> list[Fit]:
-    """Train networks from their starting weights, with one Spark job per epoch for all of them.
+    """Train networks from their starting weights, with one Spark job per epoch for a whole pool.
 
-    If they are more than a pass takes, each that stops makes room for the next at once.
+    If a pool has more networks than a pass takes, each that stops makes room for the next at once.
+    No fit depends on its pool.
     """
     if not starts:
         return []
     positions = np.unique(np.concatenate([start.positions for start in starts]))
+    n_pools = min(POOLS, max(1, len(starts) // MIN_POOL))
+    pools = batched(starts, math.ceil(len(starts) / n_pools))
+    trainings = [partial(_train_pool, data, pool, positions, settings) for pool in pools]
+    return list(chain.from_iterable(run_together(data.spark, *trainings)))
+
+
+def _train_pool(
+    data: TrainingSet, starts: Sequence[Network], positions: np.ndarray, settings: TrainingSettings
+) -> list[Fit]:
     sizes = layer_sizes(len(positions) - 1, data.n_classes)
     room = max(1, WEIGHTS_PER_PASS // sum(units * (inputs + 1) for inputs, units in sizes))
     waiting, live, ended = enumerate(starts), {}, {}

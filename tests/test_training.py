@@ -90,6 +90,22 @@ def test_partial_sums_meet_in_a_tree_and_networks_in_batches(rows, monkeypatch):
         assert_allclose(fit.network.weights, other.network.weights, atol=1e-10)
 
 
+def test_pools_share_one_cache_and_change_no_fit(spark, rows, monkeypatch):
+    starts = [Network.random(f"{number:06b}", N_CLASSES, seed=1) for number in range(1, 8)]
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    monkeypatch.setattr(training, "MIN_POOL", 2)
+    with training_set(rows, partitions=2) as data:
+        passes = record_passes(data, monkeypatch)
+        pooled = train_over_rows(data, starts, SHORT)
+        assert set(passes) == {3, 1} and len(set(cached()) - before) == 1
+        monkeypatch.setattr(training, "POOLS", 1)
+        together = train_over_rows(data, starts, SHORT)
+    for fit, other in zip(pooled, together, strict=True):
+        assert_allclose(fit.network.weights, other.network.weights, atol=1e-12)
+        assert (fit.network.mask, fit.val_f1) == (other.network.mask, other.val_f1)
+
+
 def test_a_network_that_stops_makes_room_for_the_next(rows, monkeypatch):
     hasty = TrainingSettings(max_epochs=20, learning_rate=0.3, patience=2)
     starts = [Network.random("111111", N_CLASSES, seed) for seed in range(5)]
