@@ -58,6 +58,31 @@ def test_gradient_matches_finite_differences():
     assert_allclose(gradient, slopes, atol=1e-7)
 
 
+def test_a_pass_multiplies_only_the_features_that_its_networks_take(monkeypatch):
+    generator, positions = np.random.default_rng(3), np.arange(41)
+    masks = [("0" * skipped + "1" * (1 + skipped % 3)).ljust(40, "0") for skipped in range(11)]
+    starts = [Network.random(mask, N_CLASSES, seed=1) for mask in masks]
+    labels = generator.integers(N_CLASSES, size=50)
+    inputs = np.vstack([generator.random((40, 50)), np.ones(50)])
+    weights, is_own = map(np.array, zip(*(training._widened(each, positions) for each in starts)))
+    takes = np.array([np.isin(positions, start.positions) for start in starts])
+    multiplied, matmul = set(), np.matmul
+
+    def recorded(left, right, **options):
+        multiplied.update(right.shape)
+        return matmul(left, right, **options)
+
+    monkeypatch.setattr(np, "matmul", recorded)
+    blocks = [dataset.Block(held_out, labels, inputs) for held_out in (False, True, False)]
+    sums = training._measure(blocks, weights, takes, positions, np.ones((2, N_CLASSES)))
+    assert multiplied and len(positions) not in multiplied
+    targets = np.eye(N_CLASSES)[:, labels]
+    for start, own, measured in zip(starts, is_own, sums, strict=True):
+        loss, gradient = network.loss_and_gradient(start.layers(), inputs[start.positions], targets)
+        assert_allclose(measured[:2], [2 * loss, loss], rtol=1e-12)
+        assert_allclose(measured[2:][own], 2 * gradient, atol=1e-12)
+
+
 def test_starting_weights_have_the_right_shape_and_bounds():
     layers = STARTS[0].layers()
     assert [layer.shape for layer in layers] == [(32, 7), (16, 33), (4, 17)]
