@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from colsieve.bounded import collect_at_most
@@ -184,32 +184,54 @@ class TrainingSet:
             sent.destroy()
 
 
-def _measure_partition(measure: Callable, blocks: Iterator[tuple], arguments: tuple) -> np.ndarray:
+def _measure_partition(measure: Callable, packed: Iterator[tuple], arguments: tuple) -> np.ndarray:
     # A worker collects all garbage after every task. Going through its libraries' objects takes
     # longer than a small pass, so they are set aside once.
     if len(gc.get_objects()) > _LIBRARY_OBJECTS:
         gc.collect()
         gc.freeze()
-    return measure(map(Block._make, blocks), *arguments)
+    return measure(_unpack(packed), *arguments)
 
 
 def _pack(rows: DataFrame) -> RDD:
-    """The fields of a `Block` per element, which reach Python without any work per case."""
+    """The cases of one split and batch per element, which reach Python without work per case."""
 
     def as_bytes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             is_held_out = batch["held_out"].to_numpy(zero_copy_only=False)
             for held_out in (False, True):
-                cases = batch.filter(pa.array(is_held_out == held_out))
-                for start in range(0, len(cases), BLOCK_ROWS):
-                    part = cases.slice(start, BLOCK_ROWS)
-                    labels = part["label"].to_numpy().astype(np.int64).tobytes()
-                    inputs = input_matrix(part["features"]).tobytes()
-                    yield pa.record_batch([[held_out], [labels], [inputs]], Block._fields)
-
-    def as_arrays(row: Row) -> tuple:
-        labels = np.frombuffer(row.labels, np.int64)
-        return row.held_out, labels, np.frombuffer(row.inputs).reshape(-1, len(labels))
-
-    packed = rows.mapInArrow(as_bytes, "held_out boolean, labels binary, inputs binary")
-    return packed.rdd.map(as_arrays)
+                if len(cases := batch.filter(pa.array(is_held_out == held_out))):
+                    labels = _narrowed(cases["label"].to_numpy())
+                    features = list(map(_coded, input_matrix(cases["features"])[:-1]))
+                    yield pa.record_batch({"cases": [pickle.dumps((held_out, labels, features))]})
+
+    return rows.mapInArrow(as_bytes, "cases binary").rdd.map(lambda row: pickle.loads(row.cases))
+
+
+def _narrowed(codes: np.ndarray) -> np.ndarray:
+    return codes.astype(np.min_scalar_type(codes.max()))
+
+
+def _coded(feature: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+    """A feature's distinct values and each case's code, or all its values if that is no larger.
+
+    Every pass moves the whole cache to Python, which can cost more than the arithmetic.
+    """
+    coded = pa.array(feature.view(np.int64)).dictionary_encode()
+    values, codes = coded.dictionary.to_numpy().view(float), _narrowed(coded.indices.to_numpy())
+    return (values, codes) if values.nbytes + codes.nbytes < feature.nbytes else (feature, None)
+
+
+def _unpack(packed: Iterator[tuple]) -> Iterator[Block]:
+    for held_out, narrow_labels, features in packed:
+        labels = narrow_labels.astype(np.int64)
+        inputs = np.empty((len(features) + 1, len(labels)))
+        inputs[-1] = 1
+        for row, (values, codes) in zip(inputs, features):
+            if codes is None:
+                row[:] = values
+            else:
+                values.take(codes, out=row, mode="clip")
+        for start in range(0, len(labels), BLOCK_ROWS):
+            part = slice(start, start + BLOCK_ROWS)
+            yield Block(held_out, labels[part], inputs[:, part])

@@ -1,6 +1,7 @@
 """The network's arithmetic, its distributed training, and its application."""
 
 import os
+import pickle
 from dataclasses import replace
 
 import numpy as np
@@ -157,6 +158,22 @@ def test_rows_are_packed_once_and_shuffled_only_if_unevenly_spread(spark, rows,
         assert count_shuffles(plan_of(data.spread_rows)) == shuffles
 
 
+def test_the_cache_is_smaller_than_the_vectors_and_gives_back_every_bit(spark):
+    splits, labels, features = planted_cohort()
+    features[:, 1:5] = features[:, 1:5].round(1) / 3
+    features[::2, 5] = -0.0
+    used = splits != "test"
+
+    def sum_bits(blocks):
+        return sum(block.inputs[:-1].view(np.int64) @ (block.labels + 1) for block in blocks)
+
+    with training_set(as_rows(spark, splits, labels, features), partitions=1) as data:
+        expected = features[used].T.view(np.int64) @ (labels[used] + 1)
+        assert data.sum_over_blocks(sum_bits).tolist() == expected.tolist()
+        (cache,) = data._cached.values()
+        assert len(pickle.dumps(cache.collect())) < features[used].nbytes / 2
+
+
 def test_training_stops_early_and_keeps_the_best_epoch(rows):
     hasty = TrainingSettings(learning_rate=0.3, patience=3)
     with training_set(rows) as data:
