@@ -174,6 +174,16 @@ def test_the_cache_is_smaller_than_the_vectors_and_gives_back_every_bit(spark):
         assert len(pickle.dumps(cache.collect())) < features[used].nbytes / 2
 
 
+@pytest.mark.parametrize("surplus", [1, 40])
+def test_a_pass_takes_one_task_per_core_however_the_rows_arrive(spark, surplus):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 2 * cores * dataset.BLOCK_ROWS, 1, cores + surplus).selectExpr(
+        "'train' AS split_name", "0 AS label", f"array_repeat(id / 7, {N_FEATURES}) AS features"
+    )
+    with training_set(rows) as data:
+        assert data.sum_over_blocks(lambda blocks: np.array(1)) == cores
+
+
 def test_training_stops_early_and_keeps_the_best_epoch(rows):
     hasty = TrainingSettings(learning_rate=0.3, patience=3)
     with training_set(rows) as data:
