@@ -38,6 +38,10 @@ _LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 # The characters that XML forbids or would alter; the file format spells them as _xHHHH_.
 _UNSAFE = r"[\x00-\x08\x0B-\x1F\x{FFFE}\x{FFFF}]"
 
+# A text with nothing to escape. Java looks listed characters up in a table, unlike ranges.
+_PLAIN_LATIN = "".join(rf"\x{code:02X}" for code in range(0x20, 0x100) if chr(code) not in "&<>_")
+_PLAIN = rf"\A[{_PLAIN_LATIN}\u0100-\uD7FF]*+\z"
+
 _BOOK = f"""<workbook xmlns="{_MAIN}" xmlns:r="{_LINK}"><workbookPr date1904="1"/>
 <sheets><sheet name="Sheet1" sheetId="1" r:id="worksheet"/></sheets></workbook>"""
 
@@ -77,9 +81,10 @@ def export_workbooks(
         yield pa.record_batch({"name": [name]})
 
     if size:
-        rendered = rows.select(_row([_cell(field) for field in rows.schema]).alias("xml"))
-        files = rendered.repartition(max(1, round(size / rows_per_file)))
-        files.mapInArrow(write, "name string").count()
+        # Rows are rendered after the shuffle, since their XML is several times their size.
+        files = rows.repartition(max(1, round(size / rows_per_file)))
+        rendered = files.select(_row([_cell(field) for field in rows.schema]).alias("xml"))
+        rendered.mapInArrow(write, "name string").count()
     else:
         _write_workbook(uri, name_of(0), header, [])
 
@@ -117,11 +122,14 @@ def _text_cell(text: Column) -> Column:
     for mark, entity in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;")):
         safe = F.replace(safe, F.lit(mark), F.lit(entity))
     pieces = F.transform(F.split(safe, f"(?={_UNSAFE})|(?<={_UNSAFE})"), spelled)
-    return _inline(F.when(text.rlike(_UNSAFE), F.array_join(pieces, "")).otherwise(safe))
+    escaped = F.when(text.rlike(_UNSAFE), F.array_join(pieces, "")).otherwise(safe)
+    preserve = ' xml:space="preserve"'
+    plain = F.when(text.contains(" "), _inline(text, preserve)).otherwise(_inline(text))
+    return F.when(~text.rlike(_PLAIN), _inline(escaped, preserve)).otherwise(plain)
 
 
-def _inline(escaped: Column) -> Column:
-    start = '<c t="inlineStr"><is><t xml:space="preserve">'
+def _inline(escaped: Column, attributes: str = "") -> Column:
+    start = f'<c t="inlineStr"><is><t{attributes}>'
     return F.concat(F.lit(start), escaped, F.lit("</t></is></c>"))
 
 
