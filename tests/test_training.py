@@ -3,6 +3,8 @@
 import os
 import pickle
 from dataclasses import replace
+from functools import partial
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -84,6 +86,46 @@ def test_a_pass_multiplies_only_the_features_that_its_networks_take(monkeypatch)
         assert_allclose(measured[2:][own], 2 * gradient, atol=1e-12)
 
 
+@pytest.mark.parametrize("n_classes", [2, 5, 40])
+@pytest.mark.parametrize("case_weight", [1e-12, 1, 1e12])
+@pytest.mark.parametrize(("precision", "tolerance"), [("float32", 1e-5), ("float64", 1e-13)])
+def test_no_error_is_clipped_on_its_way_back(n_classes, case_weight, precision, tolerance):
+    generator = np.random.default_rng(4)
+    layers = Network.random("111", n_classes, seed=1).layers()
+    layers[0][0] = layers[1][0] = 0
+    layers[0][1] *= 1e-6
+    seen = [np.vstack([generator.normal(size=(3, 50)), np.ones(50)])]
+    is_label = np.eye(n_classes)[:, generator.integers(n_classes, size=50)]
+    for layer in layers[:-1]:
+        seen.append(np.vstack([np.maximum(layer @ seen[-1], 0), np.ones(50)]))
+    odds = np.exp(layers[-1] @ seen[-1])
+    error, expected = odds / odds.sum(axis=0) - is_label, []
+    for layer, below in zip(layers[::-1], seen[::-1]):
+        expected.insert(0, error @ below.T)
+        error = (layer.T @ error * (below > 0))[:-1]
+    cases = (part.astype(precision) for part in (seen[0], case_weight * is_label))
+    _, gradient = network.loss_and_gradient([layer.astype(precision) for layer in layers], *cases)
+    assert_allclose(gradient / case_weight, np.concatenate(expected, axis=None), atol=tolerance)
+
+
+def test_eight_networks_take_each_step_together_and_relu_takes_one_each_way(monkeypatch):
+    weights, positions = np.tile(STARTS[0].weights, (8, 1)), np.arange(N_FEATURES + 1)
+    block = dataset.Block(False, np.zeros(50, int), np.ones((len(positions), 50)))
+    written = []
+
+    def recorded(step, *operands, out):
+        written.append(out.shape)
+        return step(*operands, out=out)
+
+    names = ("minimum", "maximum", "multiply")
+    steps = {name: partial(recorded, getattr(np, name)) for name in names}
+    steps["minimum"].reduce = np.minimum.reduce
+    monkeypatch.setattr(network, "np", SimpleNamespace(**vars(np) | steps))
+    takes = np.ones((8, len(positions)), bool)
+    training._measure([block], weights, takes, positions, np.ones((2, N_CLASSES)))
+    assert [written.count((8, units, 50)) for units in network.HIDDEN_UNITS] == [2, 2]
+
+
 def test_starting_weights_have_the_right_shape_and_bounds():
     layers = STARTS[0].layers()
     assert [layer.shape for layer in layers] == [(32, 7), (16, 33), (4, 17)]
