@@ -1,16 +1,24 @@
 """Rotating folds, and searches that never see the fold that tests them."""
 
+import threading
 from collections import Counter
+from functools import partial
 
+import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 from pytest import approx
 
+from colsieve.learning import folds
 from colsieve.learning.cross_validation import cross_validate
+from colsieve.learning.dataset import TrainingSet
+from colsieve.learning.network import Network
 from colsieve.learning.scorers import CentroidScorer
 from colsieve.learning.search import SearchSettings
-from colsieve.learning.training import TrainingSettings
+from colsieve.learning.training import TrainingSettings, train_over_rows
 from colsieve.operators.splitting import split_by_fold, stratified_folds
+from colsieve.session import run_together
 from tests.cohorts import N_CLASSES, N_FEATURES, as_rows, planted_cohort
 from tests.helpers import macro_f1, majority_f1, tuples
 
@@ -85,6 +93,59 @@ def test_a_fold_has_no_influence_on_its_own_turn(rows, results, tmp_path):
     assert after[:100] == before[:100] and after != before
 
 
+def test_the_turns_share_one_cache_and_their_passes(spark, rows, results, tmp_path, monkeypatch):
+    cached = spark.sparkContext._jsc.getPersistentRDDs
+    before, caches, tree_reduce, start = set(cached()), [], RDD.treeReduce, threading.Barrier(3)
+
+    def recorded(*arguments):
+        caches.append(len(set(cached()) - before))
+        return tree_reduce(*arguments)
+
+    def scorer(data, masks):
+        start.wait(60)
+        return CentroidScorer()(data, masks)
+
+    monkeypatch.setattr(RDD, "treeReduce", recorded)
+    monkeypatch.setattr(folds, "WAIT_SECONDS", 60)
+    validate(rows, tmp_path, scorer=scorer, settings=SearchSettings(runs=1, max_generations=1))
+    assert set(caches) == {1} and len(caches) <= QUICK["training"].max_epochs + 3
+    assert not set(cached()) - before
+
+
+def test_a_turn_trains_as_on_its_own_rows_even_while_another_is_idle(spark, rows, monkeypatch):
+    dealt = rows.withColumn("fold_no", (F.col("sample_id") % 4 + 1).cast("int"))
+    starts = [Network.random("1" * N_FEATURES, N_CLASSES, seed=1)]
+    short = TrainingSettings(max_epochs=2)
+    batch_size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    with TrainingSet(split_by_fold(dealt, 4, 4), N_FEATURES, N_CLASSES) as data:
+        (expected,) = train_over_rows(data, starts, short)
+    monkeypatch.setattr(folds, "_BATCHES_AT_ONCE", 2)
+    spark.conf.set(batch_size, 50)
+    try:
+        with folds.Folds(dealt, 4, N_FEATURES, N_CLASSES) as shared:
+            with shared.turn(1), shared.turn(4) as data:
+                (fit,) = train_over_rows(data, starts, short)
+    finally:
+        spark.conf.unset(batch_size)
+    np.testing.assert_allclose(fit.losses, expected.losses, rtol=1e-12)
+    assert fit.val_f1 == expected.val_f1
+
+
+def test_a_failed_pass_fails_every_turn_in_it(spark, rows, monkeypatch):
+    def lose_connection(*arguments):
+        raise ConnectionError
+
+    def expect_failure(data):
+        with pytest.raises(ConnectionError):
+            data.sum_over_blocks(len)
+
+    monkeypatch.setattr(folds, "add_up", lose_connection)
+    monkeypatch.setattr(folds, "WAIT_SECONDS", 60)
+    with folds.Folds(rows.withColumn("fold_no", F.lit(1)), 3, N_FEATURES, N_CLASSES) as shared:
+        with shared.turn(1) as first, shared.turn(2) as second:
+            run_together(spark, partial(expect_failure, first), partial(expect_failure, second))
+
+
 @pytest.mark.parametrize("size", [0, 2])
 def test_folds_may_stay_empty(rows, tmp_path, size):
     tables = validate(rows.where(F.col("sample_id") < size), tmp_path)
