@@ -5,6 +5,7 @@ import pickle
 from dataclasses import replace
 from functools import partial
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -126,6 +127,24 @@ def test_eight_networks_take_each_step_together_and_relu_takes_one_each_way(monk
     assert [written.count((8, units, 50)) for units in network.HIDDEN_UNITS] == [2, 2]
 
 
+def test_a_large_pool_is_laid_out_once_per_width_and_each_network_keeps_its_sums(monkeypatch):
+    generator, positions = np.random.default_rng(5), np.arange(N_FEATURES + 1)
+    starts = [Network.random(f"{1 + seed % 63:06b}", N_CLASSES, seed) for seed in range(301)]
+    weights, is_own = map(np.array, zip(*(training._widened(each, positions) for each in starts)))
+    takes = np.array([np.isin(positions, start.positions) for start in starts])
+    labels = generator.integers(N_CLASSES, size=20)
+    inputs = np.vstack([generator.random((N_FEATURES, 20)), np.ones(20)])
+    split_layers = Mock(wraps=training.split_layers)
+    monkeypatch.setattr(training, "split_layers", split_layers)
+    blocks = [dataset.Block(False, labels, inputs)]
+    sums = training._measure(blocks, weights, takes, positions, np.ones((2, N_CLASSES)))
+    assert split_layers.call_count <= 3 * N_FEATURES + 1
+    targets = np.eye(N_CLASSES)[:, labels]
+    for start, own, measured in zip(starts, is_own, sums, strict=True):
+        loss, gradient = network.loss_and_gradient(start.layers(), inputs[start.positions], targets)
+        assert_allclose([measured[0], *measured[2:][own]], [loss, *gradient], atol=1e-12)
+
+
 def test_starting_weights_have_the_right_shape_and_bounds():
     layers = STARTS[0].layers()
     assert [layer.shape for layer in layers] == [(32, 7), (16, 33), (4, 17)]
