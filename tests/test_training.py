@@ -18,6 +18,7 @@ from colsieve.learning import dataset, inference, network, training
 from colsieve.learning.continuation import continue_networks
 from colsieve.learning.dataset import TrainingSet, usable_rows
 from colsieve.learning.network import Network
+from colsieve.learning.scorers import NetworkScorer
 from colsieve.learning.training import TrainingSettings, train_over_rows
 from tests.cohorts import (
     N_CLASSES,
@@ -48,6 +49,17 @@ def training_set(rows, **options):
     return TrainingSet(rows, N_FEATURES, N_CLASSES, **options)
 
 
+def record_train_losses(monkeypatch):
+    losses, advance = [], training._Descent.advance
+
+    def recorded(descent, sums):
+        losses.append(sums[0])
+        advance(descent, sums)
+
+    monkeypatch.setattr(training._Descent, "advance", recorded)
+    return losses
+
+
 def test_gradient_matches_finite_differences():
     generator, start = np.random.default_rng(2), STARTS[1]
     inputs = np.vstack([generator.random((2, 20)), np.ones(20)])
@@ -265,6 +277,19 @@ def test_test_rows_and_unselected_features_have_no_influence(spark, rows):
     assert_allclose(fits[0].network.weights, fits[1].network.weights, atol=1e-10)
 
 
+def test_scoring_spares_the_train_loss_and_changes_no_fit(rows, monkeypatch):
+    with training_set(rows) as data:
+        fits = train_over_rows(data, STARTS, SHORT)
+        spared = train_over_rows(data, STARTS, SHORT, with_train_loss=False)
+        losses = record_train_losses(monkeypatch)
+        scores = NetworkScorer(SHORT, seed=1)(data, [start.mask for start in STARTS])
+    assert losses and np.isnan(losses).all()
+    assert scores == [fit.val_f1 for fit in fits]
+    for fit, other in zip(fits, spared, strict=True):
+        assert (fit.network.weights == other.network.weights).all()
+        assert (fit.losses[:, 1] == other.losses[:, 1]).all()
+
+
 def test_single_precision_stays_close(rows):
     with training_set(rows) as data:
         (exact,) = train_over_rows(data, STARTS[:1])
