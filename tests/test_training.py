@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from colsieve.bounded import local_table
-from colsieve.learning import dataset, inference, network, training
+from colsieve.learning import assessment, dataset, inference, network, training
 from colsieve.learning.continuation import continue_networks
 from colsieve.learning.dataset import TrainingSet, usable_rows
 from colsieve.learning.network import Network
@@ -290,6 +290,13 @@ def test_scoring_spares_the_train_loss_and_changes_no_fit(rows, monkeypatch):
         assert (fit.losses[:, 1] == other.losses[:, 1]).all()
 
 
+def test_repeats_run_every_epoch_but_spare_the_train_loss(rows, monkeypatch):
+    losses, masks = record_train_losses(monkeypatch), {"all": "1" * N_FEATURES}
+    with training_set(rows) as data:
+        assert assessment.score_stability(rows, data, masks, 3, SHORT).count() == 3
+    assert len(losses) == 3 * (SHORT.max_epochs + 1) and np.isnan(losses).all()
+
+
 def test_single_precision_stays_close(rows):
     with training_set(rows) as data:
         (exact,) = train_over_rows(data, STARTS[:1])
